@@ -41,17 +41,17 @@ def season_of_date(date) -> Column:
 def whole_number(text) -> Column:
     """A whole number >= 0 written as digits with an optional '.0', else null."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]+(\.0)?$"),
+    return F.when(t.rlike(r"^[0-9]+(\.0)?\z"),
                   F.regexp_extract(t, r"^([0-9]+)", 1).try_cast("int"))
 
 
 def day_first_date(text) -> Column:
     """Parse dd/MM/yyyy, or dd/MM/yy meaning 20yy; any other text gives null."""
     t = _col(text)
-    four = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), t)
-    two = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"),
+    four = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), t)
+    two = F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"),
                  F.concat(F.substring(t, 1, 6), F.lit("20"), F.substring(t, 7, 2)))
-    return F.try_to_date(F.coalesce(four, two), F.lit("dd/MM/yyyy"))
+    return F.try_to_date(F.coalesce(four, two), "dd/MM/yyyy")
 
 
 def goal_range(total_goals) -> Column:
@@ -63,4 +63,4 @@ def goal_range(total_goals) -> Column:
 def clip_round_goals(raw) -> Column:
     """Raw model goals clipped below at 0 and rounded half to even, as an int."""
     r = _col(raw)
-    return F.bround(F.greatest(r, F.lit(0.0)), 0).cast("int")
+    return F.when(r.isNotNull(), F.bround(F.greatest(r, F.lit(0.0)), 0).cast("int"))
