@@ -99,7 +99,7 @@ def write_team_snapshot(snapshot: DataFrame, model_dir: str) -> None:
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------
 
 # A recursive fold: each step applies a league's next match to a map of current ratings.
-_ELO = """,
+ELO_FOLD_CTES = """,
 ordered AS (
   SELECT match_id, league_id, kickoff, home_team_id AS h, away_team_id AS a, home_goals AS hg, away_goals AS ag,
          row_number() OVER (PARTITION BY league_id ORDER BY kickoff, match_id) AS seq
@@ -136,11 +136,11 @@ elo_team AS (
   SELECT match_id, league_id, kickoff, a, away_elo_before, away_elo_after FROM steps
 )"""
 
-ELO_RATINGS_SQL = with_fixture_ctes(_ELO + """
+ELO_RATINGS_SQL = with_fixture_ctes(ELO_FOLD_CTES + """
 SELECT match_id, league_id, home_elo_before, away_elo_before, home_elo_after, away_elo_after,
        elo_diff, home_win_prob FROM steps""")
 
-LATEST_ELO_SQL = with_fixture_ctes(_ELO + """,
+LATEST_ELO_SQL = with_fixture_ctes(ELO_FOLD_CTES + """,
 last AS (
   SELECT team_id, before, match_id FROM (
     SELECT *, row_number() OVER (PARTITION BY team_id ORDER BY kickoff DESC, match_id DESC) AS rn FROM elo_team)
@@ -149,7 +149,7 @@ last AS (
 SELECT t.team_id, coalesce(l.before, 1500.0) AS elo, l.match_id AS last_match_id
 FROM teams t LEFT JOIN last l ON l.team_id = t.team_id""")
 
-ELO_LEADERBOARD_SQL = with_fixture_ctes(_ELO + """,
+ELO_LEADERBOARD_SQL = with_fixture_ctes(ELO_FOLD_CTES + """,
 final AS (
   SELECT league_id, team_id, arg_max(after, (kickoff, match_id)) AS final_elo, CAST(count(*) AS INTEGER) AS matches
   FROM elo_team GROUP BY league_id, team_id
@@ -159,7 +159,7 @@ ranked AS (
 )
 SELECT league_id, CAST(rnk AS INTEGER) AS rank, team_id, final_elo, matches FROM ranked WHERE rnk <= 10""")
 
-ELO_DISTRIBUTION_SQL = with_fixture_ctes(_ELO + """
+ELO_DISTRIBUTION_SQL = with_fixture_ctes(ELO_FOLD_CTES + """
 SELECT league_id, count(*) AS matches, min(home_elo_before) AS min_elo, max(home_elo_before) AS max_elo,
        avg(home_elo_before) AS mean_elo, median(home_elo_before) AS median_elo
 FROM steps GROUP BY league_id""")

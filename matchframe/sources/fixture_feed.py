@@ -49,6 +49,17 @@ FIXTURE_BODY_SCHEMA = _struct(
 FETCH_ORDER = ("fetched_at", "fetch_id", "pos")
 
 
+def feed_as_of(feed: DataFrame, as_of=None) -> DataFrame:
+    """The feed as it was known at ``as_of`` (fetches up to that instant); all of it when None.
+
+    Replaying an earlier state lets fixture-scoring jobs be backtested: rounds
+    fetched before kick-off and not yet re-fetched are unplayed as of then.
+    """
+    if as_of is None:
+        return feed
+    return feed.filter(F.col("fetched_at") <= F.lit(as_of).cast("timestamp_ntz"))
+
+
 def fixture_objects(feed: DataFrame) -> DataFrame:
     """One row per fixture object per fetched body, with typed match fields.
 
