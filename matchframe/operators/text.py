@@ -46,8 +46,9 @@ def _entries(clean, rule):
     return F.transform(F.regexp_extract_all(clean, F.lit(entry_pat), 0), parse)
 
 
-def extract_headlines(pages: DataFrame, max_headlines: int = MAX_HEADLINES) -> DataFrame:
-    """First headline entries of every listing page by its source's markup rule."""
+def headline_arrays(pages: DataFrame, max_headlines: int = MAX_HEADLINES) -> DataFrame:
+    """Listing pages with their first headline entries as an array column ``headlines``
+    (title, link, date_text), in document order; one row per page, no shuffle."""
     listing = pages.filter(F.col("url").contains(LISTING_MARK))
     clean = without_scripts("html")
     by_source = None
@@ -56,15 +57,20 @@ def extract_headlines(pages: DataFrame, max_headlines: int = MAX_HEADLINES) -> D
         by_source = (F.when(F.col("source") == source, expr) if by_source is None
                      else by_source.when(F.col("source") == source, expr))
     kept = F.slice(F.filter(by_source, lambda s: s["has_link"]), 1, max_headlines)
-    rows = listing.select("page_id", "source", "team_name", "url", "fetched_at",
-                          F.posexplode(kept).alias("p", "e"))
-    return rows.select(
-        "page_id", (F.col("p") + 1).cast("int").alias("position"), "source", "team_name",
-        element_text(F.col("e.content")).alias("title"),
-        resolve_link(href_of(F.col("e.tag")), F.col("url")).alias("link"),
-        F.when(F.col("e.has_date"), element_text(F.col("e.date"))).alias("date_text"),
-        "fetched_at",
-    )
+    url = F.col("url")
+    items = F.transform(kept, lambda e: F.struct(
+        element_text(e["content"]).alias("title"),
+        resolve_link(href_of(e["tag"]), url).alias("link"),
+        F.when(e["has_date"], element_text(e["date"])).alias("date_text")))
+    return listing.select("page_id", "source", "team_name", "url", "fetched_at", items.alias("headlines"))
+
+
+def extract_headlines(pages: DataFrame, max_headlines: int = MAX_HEADLINES) -> DataFrame:
+    """First headline entries of every listing page by its source's markup rule."""
+    rows = headline_arrays(pages, max_headlines).select(
+        "page_id", "source", "team_name", "fetched_at", F.posexplode("headlines").alias("p", "h"))
+    return rows.select("page_id", (F.col("p") + 1).cast("int").alias("position"), "source", "team_name",
+                       "h.title", "h.link", "h.date_text", "fetched_at")
 
 
 ARTICLE_CONTAINER = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|\z)"
