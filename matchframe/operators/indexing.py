@@ -5,20 +5,41 @@ holds keys below those of partition p + 1.  Each row gets a partition-local
 increasing id; a per-partition count table (one row per partition, so its size
 is bounded by the partition count and safe to broadcast) gives each
 partition's offset, and the index is offset + position inside the partition.
+
+The tagged frame is read twice (counts, then tagging), and range bounds are
+sampled from an input whose row order after a shuffle is not fixed, so it is
+materialised once with a reliable checkpoint: both reads see the same rows,
+and a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``); when the session names none,
+    a folder below its warehouse location is set, as a local session needs."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_matchframe_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
+
+
 def with_ordered_index(df: DataFrame, order_cols, start: int = 0, name: str = "idx") -> DataFrame:
     """Add ``name`` = start + the row's position in ``order_cols`` order (ties in arbitrary order)."""
     order_cols = list(order_cols)
-    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     stats = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = stats.select(
         "_pid", "_first",
