@@ -189,3 +189,13 @@ def fixture_rejects(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     ok = (fx.join(known.withColumnRenamed("team_id", "home_team_id"), "home_team_id", "left_semi")
           .join(known.withColumnRenamed("team_id", "away_team_id"), "away_team_id", "left_semi"))
     return fx.join(ok.select("match_id"), "match_id", "left_anti")
+
+
+def unmatched_team_names(spark: SparkSession, root: str) -> DataFrame:
+    """Odds-provider names that found no canonical team, with their best score."""
+    return unmatched_names(resolve_team_names(spark, root))
+
+
+def odds_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many goal-feature rows found season-file odds: matches, with odds, match rate."""
+    return odds_match_rate(features_with_odds(spark, root))

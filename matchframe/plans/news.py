@@ -229,3 +229,8 @@ r AS (SELECT * FROM m WHERE fetched_at >= (SELECT max(fetched_at) FROM news_page
 SELECT player_id, CAST(row_number() OVER (PARTITION BY player_id ORDER BY fetched_at DESC, page_id DESC, position) AS INTEGER) AS rank,
   page_id, position, title, fetched_at
 FROM r"""
+
+
+def injury_news_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The injury-only view of the team news table."""
+    return injury_news(team_news(_pages(spark, root)))

@@ -235,3 +235,13 @@ INFER_NUMERIC_COLUMNS_SQL = "SELECT column_name, share AS numeric_share, share >
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE regexp_full_match(regexp_replace(\"{c}\", {_WS}, '', 'g'), "
     f"'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')) / count(*) AS share FROM season_rows"
     for c in ("source_file", *sf.TEXT_COLUMNS)) + ")"
+
+
+def season_ingest_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, rejected and removed as duplicates by the season-file ingestion."""
+    return sf.ingest_report(_rows(spark, root))
+
+
+def season_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined season rows with the reason each was rejected."""
+    return sf.rejected_rows(_rows(spark, root))

@@ -93,3 +93,10 @@ SELECT h.match_id,
 FROM side h JOIN side a ON a.match_id = h.match_id AND NOT a.is_home
 LEFT JOIN mu m ON m.match_id = h.match_id
 WHERE h.is_home AND h.n >= 1 AND a.n >= 1""")
+
+
+def current_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Each league's table over all played matches (the batch form of the live standings stream)."""
+    from matchframe.sources.fixture_feed import stored_matches
+    from matchframe.streaming.live_standings import league_tables
+    return league_tables(stored_matches(read_table(spark, root, "fixture_feed")))

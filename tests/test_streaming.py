@@ -79,3 +79,8 @@ REF = [
 @pytest.mark.parametrize("job,sql", REF, ids=[c[0].__name__ for c in REF])
 def test_stream_matches_reference(spark, root, duck, job, sql):
     assert assert_same(job(spark, root), duck, sql) > 0
+
+
+def test_current_standings_match_reference(spark, root, duck):
+    from matchframe.plans.table import current_standings
+    assert assert_same(current_standings(spark, root), duck, live_standings.STREAM_LIVE_STANDINGS_SQL) > 0
