@@ -48,3 +48,14 @@ def with_ordered_index(df: DataFrame, order_cols, start: int = 0, name: str = "i
     return (ranged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.lit(start) + F.col("_off") + F.col("_mid") - F.col("_first"))
             .drop("_pid", "_mid", "_first", "_off"))
+
+
+def shared(df: DataFrame) -> DataFrame:
+    """Materialise a frame that several branches of one job read (for example the played matches
+    behind form, head-to-head and Elo), so the raw feed is parsed once.
+
+    A reliable checkpoint in the session's checkpoint folder cuts the lineage: every branch reads
+    the same rows, and a lost executor re-reads them instead of re-parsing the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from matchframe.functions.football import outcome_letter
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.plans.form import FORM_TOTALS_SQL, ROLLING_FORM_SQL, form_totals, rolling_form
+from matchframe.operators.indexing import shared
+from matchframe.operators.quantiles import exact_quantiles
 from matchframe.plans.prematch import FORM_FEATURES, time_split
 from matchframe.sources.fixture_feed import played_matches
 from matchframe.sources.tables import read_table
@@ -41,14 +43,14 @@ def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, quartiles, extremes and variance of each form feature."""
-    long = _long(rolling_form(spark, root), FORM_FEATURES).filter(F.col("v").isNotNull())
+    long = shared(_long(rolling_form(spark, root), FORM_FEATURES).filter(F.col("v").isNotNull()))
     agg = long.groupBy("feature").agg(
         F.count(F.lit(1)).alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
-        F.max("v").alias("max"), F.var_samp("v").alias("variance"))
-    return agg.select("feature", "count", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max", "variance",
-                      (F.col("variance") < 0.01).alias("low_variance"))
+        F.min("v").alias("min"), F.max("v").alias("max"), F.var_samp("v").alias("variance"))
+    q = exact_quantiles(long, ["feature"], "v", [0.25, 0.5, 0.75])
+    return agg.join(q, "feature").select(
+        "feature", "count", "mean", "std", "min", F.col("q0").alias("q25"), F.col("q1").alias("median"),
+        F.col("q2").alias("q75"), "max", "variance", (F.col("variance") < 0.01).alias("low_variance"))
 
 
 def split_drift(spark: SparkSession, root: str) -> DataFrame:

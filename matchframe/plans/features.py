@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.football import outcome_letter
 from matchframe.operators.head_to_head import head_to_head_features
 from matchframe.operators.history import team_history, to_match_rows, venue_history
+from matchframe.operators.indexing import shared
 from matchframe.operators.odds import consensus_prices
 from matchframe.operators.standings import table_context, team_strength
 from matchframe.sources import season_files as sf
@@ -76,7 +77,7 @@ def features_basic(spark: SparkSession, root: str) -> DataFrame:
     """Per-league file of 13 features: venue-balanced form, home advantage, shot and discipline ratios.
 
     Kept where the home side has form points (the original gate)."""
-    w = wide_history(season_history_input(read_table(spark, root, "season_rows")))
+    w = wide_history(shared(season_history_input(read_table(spark, root, "season_rows"))))
     form = [f"{s}_{c}" for s in ("home", "away") for c in ("goals_scored_avg", "goals_conceded_avg", "win_rate",
                                                           "form_points")]
     w = w.withColumns({f"{s}_{c}": F.col(f"{s}_pool_{c}") for s in ("home", "away")
@@ -90,7 +91,7 @@ def features_basic(spark: SparkSession, root: str) -> DataFrame:
 def features_advanced(spark: SparkSession, root: str) -> DataFrame:
     """Per-league 52-feature file: match statistics and ratios, form, momentum and streaks,
     head-to-head, rest, running points and home-minus-away differences; gated on recent goals."""
-    w = wide_history(season_history_input(read_table(spark, root, "season_rows"))).withColumns(shot_ratios())
+    w = wide_history(shared(season_history_input(read_table(spark, root, "season_rows")))).withColumns(shot_ratios())
     side = lambda c: [f"home_{c}", f"away_{c}"]
     d = {
         "form_diff": F.col("home_form_points") - F.col("away_form_points"),
@@ -119,7 +120,7 @@ def features_advanced(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed_wide(spark, root):
-    return wide_history(played_matches(read_table(spark, root, "fixture_feed")))
+    return wide_history(shared(played_matches(read_table(spark, root, "fixture_feed"))))
 
 
 def features_form(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +184,7 @@ def odds_block(df: DataFrame) -> DataFrame:
 
 def _season_wide_with_odds(spark, root):
     rows = read_table(spark, root, "season_rows")
-    w = wide_history(season_history_input(rows))
+    w = wide_history(shared(season_history_input(rows)))
     return w.join(_season_odds(rows), ["match_date", "home_team", "away_team"], "left")
 
 
@@ -222,7 +223,7 @@ def features_production(spark: SparkSession, root: str) -> DataFrame:
 def features_rich(spark: SparkSession, root: str, min_history: int = 5) -> DataFrame:
     """Forty-four odds-independent features: table context, team strength, goal means, weighted form,
     venue means, rest and head-to-head share; both sides with five earlier games."""
-    played = played_matches(read_table(spark, root, "fixture_feed"))
+    played = shared(played_matches(read_table(spark, root, "fixture_feed")))
     tc = table_context(played).withColumnsRenamed({"home_ppg": "home_table_ppg", "away_ppg": "away_table_ppg"})
     w = wide_history(played).join(tc, "match_id", "left").join(team_strength(played), "match_id", "left")
     w = odds_block(w.withColumns({c: F.lit(None).cast("double") for c in (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.head_to_head import head_to_head, head_to_head_features
 from matchframe.operators.history import team_history, to_match_rows, venue_history
+from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.sources.fixture_feed import played_matches
 from matchframe.sources.tables import read_table
@@ -133,7 +134,7 @@ def head_to_head_report(spark: SparkSession, root: str) -> DataFrame:
 def features_cleaner(spark: SparkSession, root: str) -> DataFrame:
     """The cleaning job's eleven features: last-five points sum, goal means and win rate per side,
     head-to-head counts (null with no meeting); matches where both sides have an earlier match."""
-    played = load_played(spark, root)
+    played = shared(load_played(spark, root))
     hist = team_history(played)
     out = _sides(hist, {"form_points": "pts5", "goals_scored_avg": "avg_scored",
                         "goals_conceded_avg": "avg_conceded", "win_rate": "win_rate", "n": "n_all"})

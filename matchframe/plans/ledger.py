@@ -9,6 +9,7 @@ from matchframe.functions.football import clip_round_goals, outcome_letter
 from matchframe.operators import ledger as L
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.history import team_rows
+from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.plans.ratings import ELO_FOLD_CTES
 from matchframe.sources.fixture_feed import feed_as_of, played_matches, unplayed_fixtures
@@ -183,7 +184,7 @@ def matchup_insight(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     ``as_of`` replays the feed as known at that instant (see ``feed_as_of``).
     """
     feed = feed_as_of(read_table(spark, root, "fixture_feed"), as_of)
-    played = played_matches(feed)
+    played = shared(played_matches(feed))
     rated = elo_ratings(played)
     sides = F.array(
         F.struct(F.col("home_team_id").alias("team_id"), F.col("home_elo_before").alias("elo")),

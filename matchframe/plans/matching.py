@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.history import team_rows
+from matchframe.operators.indexing import shared
 from matchframe.operators.names import resolve_names
 from matchframe.operators.odds import consensus_prices, odds_features
 from matchframe.plans import store
@@ -149,7 +150,7 @@ def fixture_rating_features(spark: SparkSession, root: str, as_of=None) -> DataF
     Elo going into its latest match, last-five goal means, form and match count, with the Elo gap
     and expectation.  Fixtures with a team lacking any played match are left out (see rejects)."""
     feed = feed_as_of(read_table(spark, root, "fixture_feed"), as_of)
-    played = played_matches(feed)
+    played = shared(played_matches(feed))
     state = _team_state(played)
     fx = unplayed_fixtures(feed).select("match_id", "fixture_date", "league_id", "home_team_id", "away_team_id")
 

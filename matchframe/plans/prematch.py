@@ -15,7 +15,7 @@ from matchframe.functions.football import outcome_letter
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.head_to_head import head_to_head_features
 from matchframe.operators.history import team_history, to_match_rows
-from matchframe.operators.indexing import with_ordered_index
+from matchframe.operators.indexing import shared, with_ordered_index
 from matchframe.sources.fixture_feed import played_matches
 from matchframe.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def prematch_frame(played: DataFrame) -> DataFrame:
 
 
 def load_prematch(spark: SparkSession, root: str) -> DataFrame:
-    return prematch_frame(played_matches(read_table(spark, root, "fixture_feed")))
+    return prematch_frame(shared(played_matches(read_table(spark, root, "fixture_feed"))))
 
 
 def time_split(df: DataFrame, train_share: float = 0.8, order=("kickoff", "match_id")) -> DataFrame:

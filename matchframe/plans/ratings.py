@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.history import team_rows
+from matchframe.operators.indexing import shared
+from matchframe.operators.quantiles import exact_quantiles
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.sources.fixture_feed import played_matches
 from matchframe.sources.tables import read_table
@@ -63,11 +65,13 @@ def elo_leaderboard(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
 
 def elo_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, maximum, mean and median of pre-match home ratings per league."""
-    rated = rated_matches(spark, root)
-    return rated.groupBy("league_id").agg(
+    rated = shared(rated_matches(spark, root).select("league_id", "home_elo_before"))
+    basic = rated.groupBy("league_id").agg(
         F.count(F.lit(1)).alias("matches"), F.min("home_elo_before").alias("min_elo"),
-        F.max("home_elo_before").alias("max_elo"), F.avg("home_elo_before").alias("mean_elo"),
-        F.median("home_elo_before").alias("median_elo"))
+        F.max("home_elo_before").alias("max_elo"), F.avg("home_elo_before").alias("mean_elo"))
+    median = exact_quantiles(rated, ["league_id"], "home_elo_before", [0.5]).withColumnRenamed("q0", "median_elo")
+    return basic.join(median, "league_id").select("league_id", "matches", "min_elo", "max_elo", "mean_elo",
+                                                 "median_elo")
 
 
 def team_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from matchframe.functions.football import points
 from matchframe.operators import ml
 from matchframe.operators.elo import elo_ratings
+from matchframe.operators.indexing import shared
 from matchframe.operators.ledger import scoreline_columns
 from matchframe.plans import models
 from matchframe.plans.prematch import FEATURES, load_prematch
@@ -36,7 +37,7 @@ def _side_rows(matches: DataFrame, played: bool) -> DataFrame:
 def fixture_features(feed: DataFrame) -> DataFrame:
     """Pre-match features (training order and definitions) of every unplayed fixture whose two
     teams have played; one row per fixture."""
-    played = played_matches(feed)
+    played = shared(played_matches(feed))
     rated = elo_ratings(played).select("match_id", "home_elo_after", "away_elo_after")
     p = played.join(rated, "match_id")
     fx = unplayed_fixtures(feed).select("match_id", "kickoff", "match_date", "fixture_date", "league_id",

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchframe.operators import standings
+from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.sources.fixture_feed import played_matches
 from matchframe.sources.tables import read_table
 
 
 def _played(spark, root):
-    return played_matches(read_table(spark, root, "fixture_feed"))
+    return shared(played_matches(read_table(spark, root, "fixture_feed")))
 
 
 def standings_as_of(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoints that cut lineage inside one job are removed once their frames are released
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
