@@ -104,3 +104,22 @@ def stratified_split(df: DataFrame, label: str, train_share: float = 0.8, seed:
             .withColumn("part", F.when(F.col("_pos") - F.col("_start") < F.floor(F.col("_n") * train_share), "train")
                         .otherwise("test"))
             .drop("_h", "_pos", "_start", "_n"))
+
+
+# Columns never used as model inputs: results, half-time scores, identifiers and bookkeeping.
+DENY_COLUMNS = ("match_id", "home_goals", "away_goals", "total_goals", "goal_diff", "outcome", "result",
+                "ht_home_goals", "ht_away_goals", "home_halftime_goals", "away_halftime_goals", "part", "label",
+                "league_id", "season", "home_team_id", "away_team_id", "kickoff", "match_date", "fixture_date")
+
+
+def select_features(df: DataFrame, deny=DENY_COLUMNS, allow_post_match=False) -> tuple:
+    """Numeric columns not deny-listed, nulls filled with 0, in a fixed (sorted) order.
+
+    Same-match statistics (shots, fouls, corners, cards and ratios of them) are known only after the
+    match; they are left out unless ``allow_post_match`` asks for them.
+    """
+    post = ("shots", "fouls", "corners", "cards", "shot_accuracy", "discipline", "attack_power")
+    numeric = [f.name for f in df.schema.fields
+               if f.dataType.typeName() in ("integer", "long", "double", "float", "short", "decimal")]
+    keep = sorted(c for c in numeric if c not in deny and (allow_post_match or not any(p in c for p in post)))
+    return df.fillna(0, subset=keep), tuple(keep)

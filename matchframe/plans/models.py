@@ -436,3 +436,12 @@ def retrain_top_features(spark: SparkSession, root: str, top: int = 10) -> DataF
                               F.sum((F.col("actual") == F.col("predicted")).cast("long")).alias("c")).first()
         rows.append((name, len(t.features), int(r["n"]), int(r["c"]), r["c"] / r["n"] if r["n"] else 0.0))
     return spark.createDataFrame(rows, "model string, features int, test_rows bigint, correct bigint, accuracy double")
+
+
+def load_trained(spark: SparkSession, path: str, kinds: dict) -> tuple:
+    """Load models saved by ``save_trained``: ``kinds`` maps model name to its MLlib model class.
+    Returns (models, features, scaler, metrics)."""
+    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    loaded = {name: cls.load(f"{path}/{name}") for name, cls in kinds.items()}
+    scaler = {k: tuple(v) for k, v in meta["scaler"].items()}
+    return loaded, tuple(meta["features"]), scaler, meta["metrics"]

@@ -471,3 +471,38 @@ r AS (
 )
 SELECT CAST(rnk AS INTEGER) AS rank, match_id, fixture_date, home_team_id, stadium_lat, stadium_lon
 FROM r WHERE rnk <= 50""")
+
+
+def named_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Stored matches with both team names and the league name (inner joins to the dimensions)."""
+    m = _stored(spark, root)
+    teams = read_table(spark, root, "teams").select("team_id", "team_name")
+    leagues = read_table(spark, root, "leagues").select("league_id", "league_name")
+    return (m.join(leagues, "league_id")
+            .join(teams.select(F.col("team_id").alias("home_team_id"), F.col("team_name").alias("home_team")), "home_team_id")
+            .join(teams.select(F.col("team_id").alias("away_team_id"), F.col("team_name").alias("away_team")), "away_team_id")
+            .select("match_id", "fixture_date", "league_id", "league_name", "season", "home_team_id", "home_team",
+                    "away_team_id", "away_team", "home_goals", "away_goals", "outcome"))
+
+
+def season_matches(spark: SparkSession, root: str, league_id: int, season: int) -> DataFrame:
+    """One league-season of the store, in date order (the filters reach the aggregated store)."""
+    return (named_matches(spark, root).filter((F.col("league_id") == league_id) & (F.col("season") == season))
+            .orderBy("fixture_date", "match_id"))
+
+
+def union_leagues(frames: dict) -> DataFrame:
+    """Stack per-league frames by column name (gaps as nulls) with a league tag, in time order."""
+    out = None
+    for league, df in frames.items():
+        tagged = df.withColumn("league", F.lit(league))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    order = [c for c in ("match_date", "fixture_date", "kickoff") if c in out.columns]
+    return out.orderBy(*order) if order else out
+
+
+NAMED_MATCHES_SQL = with_fixture_ctes("""
+SELECT s.match_id, s.fixture_date, s.league_id, l.league_name, s.season, s.home_team_id, h.team_name AS home_team,
+  s.away_team_id, a.team_name AS away_team, s.home_goals, s.away_goals, s.outcome
+FROM stored s JOIN leagues l ON l.league_id = s.league_id JOIN teams h ON h.team_id = s.home_team_id
+JOIN teams a ON a.team_id = s.away_team_id""")

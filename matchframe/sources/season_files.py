@@ -10,7 +10,7 @@ Rows that fail are quarantined with a reason; among valid rows with the same
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
 
@@ -36,7 +36,7 @@ FILLED_COLUMNS = ("ht_home_goals", "ht_away_goals", *STAT_COLUMNS, *PRICE_COLUMN
 
 def read_season_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed season CSV files with the explicit all-text schema, tagging file and line."""
-    df = (spark.read.option("header", True).option("encoding", "latin1").schema(SEASON_CSV_SCHEMA).csv(path))
+    df = (spark.read.option("header", True).option("encoding", "iso-8859-1").schema(SEASON_CSV_SCHEMA).csv(path))
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
@@ -120,3 +120,60 @@ def ingest_report(rows: DataFrame) -> DataFrame:
 def write_season_matches(matches: DataFrame, path: str) -> None:
     """Write the match table, one folder per league code."""
     matches.write.mode("overwrite").partitionBy("league_code").parquet(path)
+
+
+# Header codes of the public football-data season CSVs and the landed column names they map to.
+SOURCE_CODES = {
+    "Div": "division", "Date": "date_text", "Time": "time_text", "HomeTeam": "home_team", "AwayTeam": "away_team",
+    "FTHG": "ft_home_goals", "FTAG": "ft_away_goals", "FTR": "ft_result", "HTHG": "ht_home_goals",
+    "HTAG": "ht_away_goals", "HTR": "ht_result", "Referee": "referee", "HS": "home_shots", "AS": "away_shots",
+    "HST": "home_shots_on_target", "AST": "away_shots_on_target", "HF": "home_fouls", "AF": "away_fouls",
+    "HC": "home_corners", "AC": "away_corners", "HY": "home_yellow_cards", "AY": "away_yellow_cards",
+    "HR": "home_red_cards", "AR": "away_red_cards",
+    "B365H": "b365_home", "B365D": "b365_draw", "B365A": "b365_away", "BWH": "bw_home", "BWD": "bw_draw",
+    "BWA": "bw_away", "IWH": "iw_home", "IWD": "iw_draw", "IWA": "iw_away", "PSH": "ps_home", "PSD": "ps_draw",
+    "PSA": "ps_away", "WHH": "wh_home", "WHD": "wh_draw", "WHA": "wh_away", "VCH": "vc_home", "VCD": "vc_draw",
+    "VCA": "vc_away", "B365>2.5": "b365_over_2_5", "B365<2.5": "b365_under_2_5",
+}
+
+
+def standardize_columns(df: DataFrame) -> DataFrame:
+    """Rename whichever source codes are present to the landed names; add absent columns as null text."""
+    renamed = df.withColumnsRenamed({c: SOURCE_CODES[c] for c in df.columns if c in SOURCE_CODES})
+    missing = {c: F.lit(None).cast("string") for c in TEXT_COLUMNS if c not in renamed.columns}
+    return renamed.withColumns(missing) if missing else renamed
+
+
+def read_season_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed ``{season}/{code}.csv`` files as season rows: every column text, codes standardised,
+    ``source_file`` as season/code, ``landed_at`` the file's modification time.
+
+    Files are grouped by header line (bookmakers and statistics come and go), each group is read
+    once with its own header, and the groups are stacked by column name.
+    """
+    pattern = f"{folder.rstrip('/')}/*/*.csv"
+    lines = spark.read.text(pattern).select("value", F.col("_metadata.file_path").alias("path"),
+                                            F.col("_metadata.file_block_start").alias("block"),
+                                            F.monotonically_increasing_id().alias("pos"))
+    headers = (lines.filter(F.col("block") == 0).groupBy("path")
+               .agg(F.min_by("value", "pos").alias("header")))
+    groups = headers.groupBy("header").agg(F.collect_list("path").alias("paths")).collect()
+    out = None
+    for g in groups:
+        part = (spark.read.option("header", True).option("encoding", "iso-8859-1").option("inferSchema", False)
+                .csv(g["paths"]))
+        part = part.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in part.columns],
+                           F.col("_metadata.file_path").alias("_path"),
+                           F.col("_metadata.file_modification_time").alias("_mtime"))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    std = standardize_columns(out)
+    source = F.regexp_extract("_path", r"([^/]+/[^/]+\.csv)$", 1)
+    w = Window.partitionBy("_path").orderBy(F.monotonically_increasing_id())
+    return std.select(source.alias("source_file"), F.row_number().over(w).cast("int").alias("line_no"),
+                      F.col("_mtime").cast("timestamp_ntz").alias("landed_at"), *TEXT_COLUMNS)
+
+
+def season_code(source_file) -> F.Column:
+    """Season start year of a landed file from its four-digit folder code (``2324`` is 2023)."""
+    code = F.regexp_extract(F.col(source_file) if isinstance(source_file, str) else source_file, r"(\d{2})(\d{2})/", 1)
+    return (F.lit(2000) + code.cast("int")).cast("int")

@@ -25,6 +25,7 @@ CASES = [
     (reports.lineup_coverage, reports.LINEUP_COVERAGE_SQL),
     (reports.matches_missing_lineups, reports.MATCHES_MISSING_LINEUPS_SQL),
     (reports.matches_missing_weather, reports.MATCHES_MISSING_WEATHER_SQL),
+    (reports.named_matches, reports.NAMED_MATCHES_SQL),
 ]
 
 
