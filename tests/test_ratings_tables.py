@@ -1,6 +1,7 @@
 """Elo, snapshot and league-table jobs against reference SQL on the sf0.01 and odd tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchframe.plans import ratings, table
 from tests.compare import assert_same
@@ -35,3 +36,18 @@ def test_league_mean_elo_stays_at_start(spark, root):
     final = rows.groupBy("league_id", "team_id").agg(F.max_by("after", F.struct("kickoff", "match_id")).alias("r"))
     for row in final.groupBy("league_id").agg(F.avg("r").alias("m")).collect():
         assert abs(row["m"] - 1500.0) < 1e-6
+
+
+def test_split_fold_equals_single_pass(spark, root, odd_root):
+    """Folding by season phase and schedule component gives the same ratings as one pass per league."""
+    from matchframe.operators.elo import elo_ratings
+    from matchframe.sources.fixture_feed import played_matches
+    from matchframe.sources.tables import read_table
+    for folder in (root, odd_root):
+        played = played_matches(read_table(spark, folder, "fixture_feed"))
+        cols = ["match_id", "home_elo_before", "away_elo_before", "home_elo_after", "away_elo_after"]
+        one = elo_ratings(played).select(*[F.round(c, 9).alias(c) if c != "match_id" else c for c in cols])
+        split = elo_ratings(played, split_above=0).select(*[F.round(c, 9).alias(c) if c != "match_id" else c
+                                                            for c in cols])
+        assert one.count() == split.count() > 0
+        assert one.exceptAll(split).count() == 0
