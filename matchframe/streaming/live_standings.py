@@ -36,7 +36,7 @@ def league_tables(matches: DataFrame) -> DataFrame:
 
 def start_live_standings(spark: SparkSession, root: str, run_dir: str, max_files_per_trigger=None):
     matches = VersionedTable(spark, f"{run_dir}/matches", ["match_id"])
-    tables = VersionedTable(spark, f"{run_dir}/standings", ["league_id", "team_id"])
+    tables = VersionedTable(spark, f"{run_dir}/standings", ["league_id", "team_id"], bucket_by=["league_id"])
     states = match_states(read_table_stream(spark, root, "fixture_feed", max_files_per_trigger))
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -1,10 +1,10 @@
 """Stream plumbing: table sources, checkpoint folders and an upserting Parquet sink.
 
-Each micro-batch of updated keyed rows replaces those keys in a Parquet table
-kept as numbered versions (one folder per batch id).  Rewriting batch b reads
-the newest version below b, so a batch replayed after a failure produces the
-same version again: the sink is idempotent and, with the query's checkpoint,
-exactly-once.
+Each micro-batch of updated keyed rows replaces those keys in a bucketed
+Parquet table; a per-batch manifest names the current folder of every bucket.
+Rewriting batch b starts from the newest manifest below b, so a batch replayed
+after a failure produces the same folders and manifest again: the sink is
+idempotent and, with the query's checkpoint, exactly-once.
 """
 
 from __future__ import annotations
@@ -50,13 +50,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 class VersionedTable:
-    """A keyed Parquet table updated by replacing keys, one version folder per batch id."""
+    """A keyed Parquet table updated by replacing keys, without rewriting untouched rows.
 
-    def __init__(self, spark: SparkSession, path: str, keys):
+    Rows live in ``buckets`` hash buckets of a bucket key (the table's keys, or a coarser column
+    such as the league).  Each batch writes new folders only for the buckets it touches and a
+    small manifest (bucket -> folder) naming the current folder of every bucket; reading the table
+    reads the latest complete manifest.  A replayed batch rewrites the same folders and manifest,
+    so the sink stays idempotent, and the work per batch follows the batch, not the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys, buckets: int = 64, bucket_by=None):
         self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+        self.buckets = buckets
+        self.bucket_by = list(bucket_by or keys)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(c) for c in self.bucket_by]), F.lit(self.buckets)).cast("int")
 
-    def _versions(self) -> list[int]:
-        fs, p = _fs(self.spark, self.path)
+    def _manifests(self) -> list[int]:
+        fs, p = _fs(self.spark, f"{self.path}/manifest")
         if not fs.exists(p):
             return []
         out = []
@@ -66,27 +78,45 @@ class VersionedTable:
                 out.append(int(name[2:]))
         return sorted(out)
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v={v:012d}"
+    def _manifest(self, below=None):
+        vs = [v for v in self._manifests() if below is None or v < below]
+        if not vs:
+            return None, {}
+        rows = self.spark.read.parquet(f"{self.path}/manifest/v={vs[-1]:012d}").collect()
+        return vs[-1], {r["bucket"]: r["folder"] for r in rows}
 
     def latest(self, below: int | None = None) -> DataFrame | None:
-        vs = [v for v in self._versions() if below is None or v < below]
-        return self.spark.read.parquet(self._version_path(vs[-1])) if vs else None
+        _, folders = self._manifest(below)
+        if not folders:
+            return None
+        return self.spark.read.parquet(*sorted(set(folders.values()))).drop("_bucket")
+
+    def _apply(self, batch: DataFrame, batch_id: int, replace_on) -> None:
+        _, folders = self._manifest(below=batch_id)
+        tagged = batch.withColumn("_bucket", self._bucket())
+        touched = [r[0] for r in tagged.select("_bucket").distinct().collect()]
+        if touched:
+            old_folders = [folders[b] for b in touched if b in folders]
+            new = tagged
+            if old_folders:
+                # each folder holds one bucket; its rows get their bucket number back
+                old = self.spark.read.parquet(*sorted(set(old_folders))).withColumn("_bucket", self._bucket())
+                new = old.join(tagged.select(*replace_on).distinct(), replace_on, "left_anti").unionByName(tagged)
+            out = f"{self.path}/data/v={batch_id:012d}"
+            new.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(out)
+            for b in touched:
+                folders[b] = f"{out}/_bucket={b}"
+        manifest = self.spark.createDataFrame(sorted(folders.items()), "bucket int, folder string")
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={batch_id:012d}")
 
     def replace_keys(self, batch: DataFrame, batch_id: int) -> None:
-        old = self.latest(below=batch_id)
-        new = batch if old is None else old.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-        new.write.mode("overwrite").parquet(self._version_path(batch_id))
+        self._apply(batch, batch_id, self.keys)
 
     def replace_where(self, batch: DataFrame, column: str, batch_id: int) -> None:
-        """Replace every row whose ``column`` value occurs in ``batch`` (for example whole leagues)."""
-        old = self.latest(below=batch_id)
-        if old is None:
-            new = batch
-        else:
-            touched = batch.select(column).distinct()
-            new = old.join(touched, column, "left_anti").unionByName(batch)
-        new.write.mode("overwrite").parquet(self._version_path(batch_id))
+        """Replace every row whose ``column`` value occurs in ``batch`` (for example whole leagues);
+        the table must be bucketed by that column."""
+        assert self.bucket_by == [column], "replace_where needs the table bucketed by its column"
+        self._apply(batch, batch_id, [column])
 
 
 def run_available(query_builder, checkpoint: str):
