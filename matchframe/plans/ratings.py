@@ -181,3 +181,20 @@ SELECT team_id, CAST(max(n) AS INTEGER) AS matches, max(kickoff) AS last_kickoff
   avg(gf) FILTER (WHERE rn <= 10) AS gf_l10, avg(ga) FILTER (WHERE rn <= 10) AS ga_l10,
   avg(gf) FILTER (WHERE rn <= 10) - avg(ga) FILTER (WHERE rn <= 10) AS goal_balance
 FROM ranked GROUP BY team_id""")
+
+
+def elo_components(spark: SparkSession, root: str) -> DataFrame:
+    """Per league and season phase, the groups its schedule splits into: teams and matches of each
+    connected component, as the split Elo fold processes them."""
+    from matchframe.operators.elo import schedule_components, season_phases
+    from matchframe.operators.indexing import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
+    played = played_matches(read_table(spark, root, "fixture_feed")).select(
+        "match_id", "league_id", F.coalesce("season", F.lit(0)).alias("season"), "home_team_id", "away_team_id",
+        "kickoff")
+    phased = shared(played.join(season_phases(played), ["league_id", "season"]))
+    comps = schedule_components(phased)
+    teams = comps.groupBy("league_id", "phase", "component").agg(F.count(F.lit(1)).alias("teams"))
+    matches = (phased.join(comps.withColumnRenamed("team_id", "home_team_id"), ["league_id", "phase", "home_team_id"])
+               .groupBy("league_id", "phase", "component").agg(F.count(F.lit(1)).alias("matches")))
+    return teams.join(matches, ["league_id", "phase", "component"])

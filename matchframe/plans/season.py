@@ -161,9 +161,13 @@ kept AS (
 )"""
 
 
-def _num(c):
+def _num_expr(c):
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]+(\\.0)?') "
-            f"THEN TRY_CAST(regexp_extract({c}, '^([0-9]+)', 1) AS INTEGER) END AS {c}")
+            f"THEN TRY_CAST(regexp_extract({c}, '^([0-9]+)', 1) AS INTEGER) END")
+
+
+def _num(c):
+    return f"{_num_expr(c)} AS {c}"
 
 
 INGEST_SEASON_FILES_SQL = "WITH " + _KEPT.strip() + f"""
@@ -245,3 +249,24 @@ def season_ingest_report(spark: SparkSession, root: str) -> DataFrame:
 def season_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined season rows with the reason each was rejected."""
     return sf.rejected_rows(_rows(spark, root))
+
+
+def referee_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per referee of the season files: matches, mean cards and fouls per match, home win share."""
+    k = sf.kept_rows(_rows(spark, root)).filter(F.col("referee").isNotNull())
+    cards = (F.col("home_yellow_cards") + F.col("away_yellow_cards") + F.col("home_red_cards")
+             + F.col("away_red_cards"))
+    return k.groupBy("referee").agg(
+        F.count(F.lit(1)).alias("matches"), F.avg(cards).alias("cards_per_match"),
+        F.avg(F.col("home_fouls") + F.col("away_fouls")).alias("fouls_per_match"),
+        F.avg((F.col("home_goals") > F.col("away_goals")).cast("double")).alias("home_win_share"))
+
+
+REFEREE_PROFILES_SQL = "WITH " + _KEPT.strip().replace(
+    "regexp_replace(home_team, {_WS}, '', 'g') AS home_t".format(_WS=_WS),
+    "regexp_replace(home_team, {_WS}, '', 'g') AS home_t, nullif(regexp_replace(referee, {_WS}, '', 'g'), '') AS ref".format(_WS=_WS)) + f"""
+SELECT ref AS referee, count(*) AS matches,
+  avg({' + '.join(f"({_num_expr(c)})" for c in ('home_yellow_cards', 'away_yellow_cards', 'home_red_cards', 'away_red_cards'))}) AS cards_per_match,
+  avg({' + '.join(f"({_num_expr(c)})" for c in ('home_fouls', 'away_fouls'))}) AS fouls_per_match,
+  avg(CASE WHEN hg > ag THEN 1.0 ELSE 0.0 END) AS home_win_share
+FROM kept WHERE ref IS NOT NULL GROUP BY ref"""

@@ -422,3 +422,21 @@ pick AS (
 SELECT match_id, team_id, player_id, player_name, tr[1] AS injury_type, tr[2] AS injury_reason, latest_report,
        CAST(reports AS BIGINT) AS reports
 FROM pick""")
+
+
+def odds_snapshot_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per odds event, bookmaker and side: the first and latest snapshot price, the move between
+    them and the number of snapshots quoting it."""
+    p = feeds.odds_prices(read_table(spark, root, "odds_feed"))
+    agg = p.groupBy("event_id", "bookmaker", "side").agg(
+        F.min_by("price", F.struct("fetched_at", "price")).alias("first_price"),
+        F.max_by("price", F.struct("fetched_at", "price")).alias("latest_price"),
+        F.count(F.lit(1)).alias("snapshots"))
+    return agg.withColumn("move", F.col("latest_price") - F.col("first_price"))
+
+
+ODDS_SNAPSHOT_MOVES_SQL = "WITH " + _ODDS_PRICES.strip() + """
+SELECT event_id, bookmaker, side, arg_min(price, (fetched_at, price)) AS first_price,
+  arg_max(price, (fetched_at, price)) AS latest_price, count(*) AS snapshots,
+  arg_max(price, (fetched_at, price)) - arg_min(price, (fetched_at, price)) AS move
+FROM prices WHERE side IS NOT NULL GROUP BY event_id, bookmaker, side"""

@@ -59,6 +59,7 @@ def parse_season_rows(rows: DataFrame) -> DataFrame:
         *LANDING_ORDER, F.col("division").alias("league_code"),
         day_first_date("date_text").alias("match_date"),
         home.alias("home_team"), away.alias("away_team"),
+        F.nullif(trim_ws("referee"), F.lit("")).alias("referee"),
         whole_number("ft_home_goals").alias("home_goals"), whole_number("ft_away_goals").alias("away_goals"),
         whole_number("ht_home_goals").alias("ht_home_goals"), whole_number("ht_away_goals").alias("ht_away_goals"),
         *[whole_number(c).alias(c) for c in STAT_COLUMNS],

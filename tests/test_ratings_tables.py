@@ -51,3 +51,11 @@ def test_split_fold_equals_single_pass(spark, root, odd_root):
                                                             for c in cols])
         assert one.count() == split.count() > 0
         assert one.exceptAll(split).count() == 0
+
+
+def test_elo_components_partition_the_schedule(spark, root):
+    comps = ratings.elo_components(spark, root)
+    from matchframe.sources.fixture_feed import played_matches
+    from matchframe.sources.tables import read_table
+    assert comps.agg(F.sum("matches")).first()[0] == played_matches(read_table(spark, root, "fixture_feed")).count()
+    assert comps.filter(F.col("league_id") == 7).count() > comps.select("phase").distinct().count()

@@ -15,6 +15,7 @@ CASES = [
     (season.team_universe, season.TEAM_UNIVERSE_SQL),
     (season.null_profile, season.NULL_PROFILE_SQL),
     (season.infer_numeric_columns, season.INFER_NUMERIC_COLUMNS_SQL),
+    (season.referee_profiles, season.REFEREE_PROFILES_SQL),
 ]
 
 

@@ -16,6 +16,7 @@ CASES = [
     (store.complete_matches, store.COMPLETE_MATCHES_SQL),
     (store.validate_match_constraints, store.VALIDATE_MATCH_CONSTRAINTS_SQL),
     (store.active_injuries, store.ACTIVE_INJURIES_SQL),
+    (store.odds_snapshot_moves, store.ODDS_SNAPSHOT_MOVES_SQL),
 ]
 
 
