@@ -1,4 +1,4 @@
-"""Feature tables: the model inputs of the training scripts, composed from the history operators.
+"""Feature tables: model inputs for outcome and goal models, composed from the history operators.
 
 Each table is one select over a wide frame holding both sides' history
 measures (form, momentum, multi-horizon goals, venue form, rest, running
@@ -76,7 +76,7 @@ def shot_ratios():
 def features_basic(spark: SparkSession, root: str) -> DataFrame:
     """Per-league file of 13 features: venue-balanced form, home advantage, shot and discipline ratios.
 
-    Kept where the home side has form points (the original gate)."""
+    Kept where the home side has form points."""
     w = wide_history(shared(season_history_input(read_table(spark, root, "season_rows"))))
     form = [f"{s}_{c}" for s in ("home", "away") for c in ("goals_scored_avg", "goals_conceded_avg", "win_rate",
                                                           "form_points")]

@@ -179,7 +179,7 @@ def write_appended(batch_rows: DataFrame, ledger_path: str) -> None:
 
 
 def matchup_insight(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Categorise every unplayed fixture by Elo gap and recent form, as the dashboard's insight line.
+    """Categorise every unplayed fixture by Elo gap and recent form (a one-word matchup insight).
 
     ``as_of`` replays the feed as known at that instant (see ``feed_as_of``).
     """

@@ -146,7 +146,7 @@ def match_documents(spark: SparkSession, root: str, starters_with_stats: int = 3
 
 
 def fixture_rating_features(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """For every unplayed fixture, the dashboard's twelve inputs from each side's latest state:
+    """For every unplayed fixture, twelve rating and form inputs from each side's latest state:
     Elo going into its latest match, last-five goal means, form and match count, with the Elo gap
     and expectation.  Fixtures with a team lacking any played match are left out (see rejects)."""
     feed = feed_as_of(read_table(spark, root, "fixture_feed"), as_of)
