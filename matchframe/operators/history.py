@@ -34,7 +34,11 @@ def team_rows(matches: DataFrame, extra=()) -> DataFrame:
                  F.col("home_goals").alias("ga")),
     )
     rows = matches.select(*keep, F.inline(sides))
+    # window key: the team, or for a side without a team id a key of its own (no history)
+    team_key = F.coalesce(F.col("team_id").cast("string"),
+                          F.concat(F.lit("none:"), F.col("match_id").cast("string"), F.col("is_home").cast("string")))
     return rows.withColumns({
+        "team_key": team_key,
         "pts": points("gf", "ga"),
         "win": (F.col("gf") > F.col("ga")).cast("int"),
         "draw": (F.col("gf") == F.col("ga")).cast("int"),
@@ -43,7 +47,7 @@ def team_rows(matches: DataFrame, extra=()) -> DataFrame:
 
 
 def team_window(*extra) -> Window:
-    return Window.partitionBy("team_id", *extra).orderBy(*TEAM_ORDER)
+    return Window.partitionBy("team_key", *extra).orderBy(*TEAM_ORDER)
 
 
 def last_n(n: int, *extra) -> Window:
@@ -57,7 +61,7 @@ def all_before(*extra) -> Window:
 
 def settle_peers(df: DataFrame, cols, *extra) -> DataFrame:
     """Give each row of a same-kick-off peer group the values of its first peer."""
-    w = Window.partitionBy("team_id", *extra, "kickoff").orderBy("match_id")
+    w = Window.partitionBy("team_key", *extra, "kickoff").orderBy("match_id")
     cols = set(cols)
     return df.select(*[F.first(c).over(w).alias(c) if c in cols else F.col(c) for c in df.columns])
 
