@@ -33,18 +33,3 @@ def build_session(app_name: str = "matchframe", master: str | None = None,
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
-
-
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming state write below this folder.  It
-    must be set on the session (a cluster names a shared file system path);
-    there is no machine-local fallback.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set on this session")
-    return path
