@@ -234,3 +234,43 @@ FROM r"""
 def injury_news_feed(spark: SparkSession, root: str) -> DataFrame:
     """The injury-only view of the team news table."""
     return injury_news(team_news(_pages(spark, root)))
+
+
+_LEXICON_VALUES = ", ".join(f"('{w}', {v})" for w, v in text.SENTIMENT_LEXICON.items())
+
+# headlines with their lexicon sentiment (mean polarity of lexicon words, 4 places) and category
+_SCORED = f"""
+WITH h AS ({EXTRACT_HEADLINES_SQL}),
+lex AS (SELECT * FROM (VALUES {_LEXICON_VALUES}) v(word, score)),
+tok AS (
+  SELECT page_id, position, unnest(string_split_regex(lower(coalesce(title, '')), '[^\\p{{L}}\\p{{N}}'']+')) AS word
+  FROM h
+),
+s AS (
+  SELECT t.page_id, t.position, round(avg(l.score), 4) AS sentiment
+  FROM tok t JOIN lex l ON l.word = t.word GROUP BY t.page_id, t.position
+),
+scored AS (
+  SELECT h.*, coalesce(s.sentiment, 0.0) AS sentiment, {_category_sql('h.title')} AS category
+  FROM h LEFT JOIN s ON s.page_id = h.page_id AND s.position = h.position
+)"""
+
+
+def _label(col):
+    return f"CASE WHEN {col} > 0.1 THEN 'Positive' WHEN {col} < -0.1 THEN 'Negative' ELSE 'Neutral' END"
+
+
+NEWS_SENTIMENT_SQL = _SCORED + f"""
+SELECT page_id, position, title, sentiment, {_label('sentiment')} AS sentiment_label FROM scored"""
+
+INGEST_NEWS_PAGES_SQL = _SCORED + f"""
+SELECT team_name, source, page_id, position, title, link, date_text, sentiment, category, fetched_at AS scraped_at,
+  {_label('sentiment')} AS sentiment_label
+FROM scored"""
+
+TEAM_NEWS_FEED_SQL = _SCORED + f""",
+r AS (SELECT *, row_number() OVER (PARTITION BY team_name, source ORDER BY fetched_at DESC, page_id DESC, position) AS rnk
+      FROM scored)
+SELECT team_name, source, CAST(rnk AS INTEGER) AS rank, title, link, date_text, sentiment, {_label('sentiment')} AS sentiment_label,
+  category, category = 'Injury' AS is_injury, fetched_at AS scraped_at
+FROM r WHERE rnk <= 5"""

@@ -12,6 +12,9 @@ CASES = [
     (news.news_category, news.NEWS_CATEGORY_SQL),
     (news.player_mentions, news.PLAYER_MENTIONS_SQL),
     (news.recent_player_news, news.RECENT_PLAYER_NEWS_SQL),
+    (news.news_sentiment, news.NEWS_SENTIMENT_SQL),
+    (news.ingest_news_pages, news.INGEST_NEWS_PAGES_SQL),
+    (news.team_news_feed, news.TEAM_NEWS_FEED_SQL),
 ]
 
 
