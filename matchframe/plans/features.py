@@ -265,3 +265,24 @@ def features_compact(spark: SparkSession, root: str, skip_first: int = 50, min_h
         "league_code", "match_date", "home_team", "away_team", *means, expected.alias("expected_goals"),
         (F.col("home_prob_norm") * F.col("home_scored_l5") + F.col("away_prob_norm") * F.col("away_scored_l5"))
         .alias("combined_attacking_odds"), "home_goals", "away_goals")
+
+
+def _features_form_sql() -> str:
+    from matchframe.plans.feed_sql import with_fixture_ctes
+    from matchframe.plans.form import FORM_TOTALS_SQL, HEAD_TO_HEAD_SQL, VENUE_FORM_SQL
+    per = ("played", "points", "wins", "draws", "losses", "goals_scored", "goals_conceded", "avg_scored",
+           "avg_conceded", "ppg")
+    cols = ", ".join(f"f.{s}_{c}" for s in ("home", "away") for c in per)
+    played = with_fixture_ctes("SELECT match_id, outcome FROM played")
+    return f"""
+SELECT f.match_id, {cols}, v.home_home_points_last_5, v.away_away_points_last_5,
+  h.h2h_matches, h.h2h_home_wins, h.h2h_draws, h.h2h_away_wins, h.h2h_home_goals_avg, h.h2h_away_goals_avg,
+  f.home_points - f.away_points AS points_diff, f.home_ppg - f.away_ppg AS ppg_diff,
+  f.home_avg_scored - f.away_avg_scored AS scored_diff, f.away_avg_conceded - f.home_avg_conceded AS conceded_diff,
+  p.outcome
+FROM ({FORM_TOTALS_SQL}) f JOIN ({VENUE_FORM_SQL}) v ON v.match_id = f.match_id
+JOIN ({HEAD_TO_HEAD_SQL}) h ON h.match_id = f.match_id JOIN ({played}) p ON p.match_id = f.match_id"""
+
+
+# The pre-match form table, stated in DuckDB SQL from the form, venue and head-to-head queries.
+FEATURES_FORM_SQL = _features_form_sql()

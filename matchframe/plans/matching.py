@@ -200,3 +200,20 @@ def unmatched_team_names(spark: SparkSession, root: str) -> DataFrame:
 def odds_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many goal-feature rows found season-file odds: matches, with odds, match rate."""
     return odds_match_rate(features_with_odds(spark, root))
+
+
+def _training_dataset_sql() -> str:
+    from matchframe.plans.form import FORM_TOTALS_SQL, HEAD_TO_HEAD_SQL
+    from matchframe.plans.store import INGEST_FIXTURE_FEED_SQL, INGEST_WEATHER_FEED_SQL
+    return f"""
+SELECT m.*, f.* EXCLUDE (match_id), h.* EXCLUDE (match_id), w.temperature, w.humidity, w.wind_speed, w.precipitation,
+  w.weather_condition, CAST(NULL AS DOUBLE) AS home_player_impact, CAST(NULL AS DOUBLE) AS away_player_impact
+FROM ({INGEST_FIXTURE_FEED_SQL}) m
+LEFT JOIN ({FORM_TOTALS_SQL}) f ON f.match_id = m.match_id
+LEFT JOIN ({HEAD_TO_HEAD_SQL}) h ON h.match_id = m.match_id
+LEFT JOIN ({INGEST_WEATHER_FEED_SQL}) w ON w.match_id = m.match_id
+WHERE m.outcome IS NOT NULL"""
+
+
+# The whole training set (no date or league filter), stated in DuckDB SQL over the landed tables.
+TRAINING_DATASET_SQL = _training_dataset_sql()

@@ -67,3 +67,14 @@ def test_fixture_rating_features_on_replayed_feed(spark, root):
     assert fx.count() > 0
     assert fx.join(rej, "match_id").count() == 0
     assert fx.filter((F.col("home_win_prob") < 0) | (F.col("home_win_prob") > 1)).count() == 0
+
+
+def test_training_dataset_matches_reference(spark, root, duck):
+    from tests.compare import assert_same
+    assert assert_same(matching.training_dataset(spark, root), duck, matching.TRAINING_DATASET_SQL) > 0
+
+
+def test_features_form_matches_reference(spark, root, duck):
+    from matchframe.plans import features
+    from tests.compare import assert_same
+    assert assert_same(features.features_form(spark, root), duck, features.FEATURES_FORM_SQL) > 0
