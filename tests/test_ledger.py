@@ -45,6 +45,7 @@ def test_record_predictions_appends_under_new_ids(spark, root):
 
 
 def test_empty_batch_changes_nothing(spark, root):
+    """An empty batch (made from the ledger's own schema) leaves the ledger as it is."""
     led = read_table(spark, root, "predictions")
     out = ledger.append_predictions(led, led.limit(0).drop("prediction_id"))
     assert out.count() == led.count()

@@ -31,6 +31,7 @@ def test_read_season_archive_with_changing_headers(spark, scratch_dir):
 
 
 def test_apply_aliases_replaces_whole_names(spark):
+    # made-up names and alias table for the test
     df = spark.createDataFrame([("Man Utd",), ("Arsenal",), ("Man Utd FC",)], "name string")
     aliases = spark.createDataFrame([("Man Utd", "Manchester United")], "alias string, name string")
     got = sorted(r[0] for r in apply_aliases(df, "name", aliases).collect())
@@ -38,6 +39,7 @@ def test_apply_aliases_replaces_whole_names(spark):
 
 
 def test_select_features_drops_results_and_post_match(spark):
+    # one made-up match row with result, history and post-match columns
     df = spark.createDataFrame([(1, 2, 0, 5.0, None, 3, "x")],
                                "match_id long, home_goals int, away_goals int, home_avg_scored double, "
                                "elo_diff double, home_shots int, name string")

@@ -22,6 +22,7 @@ def test_best_match_equals_brute_force():
 
 
 def test_resolve_methods(spark):
+    # made-up team dimension and source names for the test
     teams = spark.createDataFrame([(10, "Alpha United "), (11, "ALPHA UNITED"), (12, "Beta Rovers")],
                                   "team_id long, team_name string")
     src = spark.createDataFrame([("alpha united",), ("Beta Rover",), ("Nothing Alike",)], "source_name string")

@@ -57,6 +57,7 @@ def test_markup_edge_cases(spark):
 
 
 def test_category_rules_and_case(spark):
+    # made-up headlines, one per rule (the second shows a substring hit inside a word)
     df = spark.createDataFrame([("Club SIGN striker",), ("Southampton draw",), ("Goal of the month",),
                                 ("New formation",), ("Weather report",)], "title string")
     got = [r[0] for r in df.select(text.news_category("title")).collect()]

@@ -85,6 +85,7 @@ def test_players_dimension_one_row_per_player(spark, root):
 
 
 def test_union_leagues_fills_gaps_in_time_order(spark):
+    # two made-up league frames with different columns
     a = spark.createDataFrame([("2024-01-02", 1)], "match_date string, x int")
     b = spark.createDataFrame([("2024-01-01", 2.5)], "match_date string, y double")
     rows = union_leagues({"A": a, "B": b}).collect()
