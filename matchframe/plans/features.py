@@ -286,3 +286,51 @@ JOIN ({HEAD_TO_HEAD_SQL}) h ON h.match_id = f.match_id JOIN ({played}) p ON p.ma
 
 # The pre-match form table, stated in DuckDB SQL from the form, venue and head-to-head queries.
 FEATURES_FORM_SQL = _features_form_sql()
+
+
+def _features_goals_sql() -> str:
+    from matchframe.plans.feed_sql import with_fixture_ctes
+    from matchframe.plans.form import HISTORY_CTE
+    side_cols = ("scored_l3", "conceded_l3", "scored_l5", "conceded_l5", "scored_l10", "conceded_l10", "total_l5",
+                 "total_l10", "scored_in5", "conceded_in5", "high_scoring_rate", "venue_avg_scored",
+                 "venue_avg_conceded")
+    sel = ", ".join(f"{s[0]}.{c} AS {s}_{c}" for s in ("home", "away") for c in side_cols)
+    return with_fixture_ctes(HISTORY_CTE + f""",
+vh AS (SELECT *, row_number() OVER (PARTITION BY match_id, is_home ORDER BY k) AS vk FROM hist WHERE prev_home = is_home),
+ven AS (
+  SELECT t.match_id, t.is_home, count(v.vk) AS vn, avg(v.gf) AS vsc, avg(v.ga) AS vco
+  FROM team_pts t LEFT JOIN vh v ON v.match_id = t.match_id AND v.is_home = t.is_home AND v.vk <= 5
+  GROUP BY t.match_id, t.is_home
+),
+side AS (
+  SELECT t.match_id, t.is_home, count(h.k) AS n_all,
+    coalesce(avg(h.gf) FILTER (WHERE h.k <= 3), 0) AS scored_l3, coalesce(avg(h.ga) FILTER (WHERE h.k <= 3), 0) AS conceded_l3,
+    coalesce(avg(h.gf) FILTER (WHERE h.k <= 5), 0) AS scored_l5, coalesce(avg(h.ga) FILTER (WHERE h.k <= 5), 0) AS conceded_l5,
+    coalesce(avg(h.gf) FILTER (WHERE h.k <= 10), 0) AS scored_l10, coalesce(avg(h.ga) FILTER (WHERE h.k <= 10), 0) AS conceded_l10,
+    coalesce(avg(h.gf + h.ga) FILTER (WHERE h.k <= 5), 0) AS total_l5, coalesce(avg(h.gf + h.ga) FILTER (WHERE h.k <= 10), 0) AS total_l10,
+    CAST(count(*) FILTER (WHERE h.k <= 5 AND h.gf > 0) AS INTEGER) AS scored_in5,
+    CAST(count(*) FILTER (WHERE h.k <= 5 AND h.ga > 0) AS INTEGER) AS conceded_in5,
+    coalesce(avg(CASE WHEN h.gf + h.ga >= 3 THEN 1.0 ELSE 0.0 END) FILTER (WHERE h.k <= 10), 0) AS high_scoring_rate,
+    count(*) FILTER (WHERE h.k <= 10) AS n10, coalesce(sum(h.gf) FILTER (WHERE h.k <= 10), 0) AS gf10,
+    coalesce(sum(h.ga) FILTER (WHERE h.k <= 10), 0) AS ga10
+  FROM team_pts t LEFT JOIN hist h ON h.match_id = t.match_id AND h.is_home = t.is_home
+  GROUP BY t.match_id, t.is_home
+),
+s2 AS (
+  SELECT s.*, CASE WHEN v.vn >= 3 THEN v.vsc ELSE 0 END AS venue_avg_scored,
+         CASE WHEN v.vn >= 3 THEN v.vco ELSE 0 END AS venue_avg_conceded
+  FROM side s JOIN ven v ON v.match_id = s.match_id AND v.is_home = s.is_home
+)
+SELECT p.match_id, p.match_date, p.league_id, p.home_team_id, p.away_team_id, {sel},
+  CASE WHEN h.n10 + a.n10 > 0 THEN (h.gf10 + a.gf10) / (h.n10 + a.n10) ELSE 0 END AS pooled_scored_l10,
+  CASE WHEN h.n10 + a.n10 > 0 THEN (h.ga10 + a.ga10) / (h.n10 + a.n10) ELSE 0 END AS pooled_conceded_l10,
+  h.scored_l5 + a.conceded_l5 AS home_expected, a.scored_l5 + h.conceded_l5 AS away_expected,
+  (h.scored_l5 + a.scored_l5 + h.conceded_l5 + a.conceded_l5) / 2 AS expected_total,
+  h.scored_in5 + a.scored_in5 AS combined_scored_in,
+  p.home_goals + p.away_goals AS total_goals, CASE WHEN p.home_goals + p.away_goals > 2.5 THEN 1 ELSE 0 END AS over_2_5
+FROM played p JOIN s2 h ON h.match_id = p.match_id AND h.is_home JOIN s2 a ON a.match_id = p.match_id AND NOT a.is_home
+WHERE h.n_all >= 3 AND a.n_all >= 3""")
+
+
+# The goal feature table, stated in DuckDB SQL over the brute-force history of each side.
+FEATURES_GOALS_SQL = _features_goals_sql()

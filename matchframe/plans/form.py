@@ -204,7 +204,7 @@ def last_n_matches(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 # --- Reference SQL (DuckDB over the landed tables) -------------------------------------------
 
 # hist: for every team row, its strictly earlier matches ranked latest first (brute force self-join).
-_HIST = """,
+HISTORY_CTE = """,
 hist AS (
   SELECT a.match_id, a.is_home, b.match_id AS prev_id, b.kickoff AS prev_kickoff, b.is_home AS prev_home,
          b.gf, b.ga, b.pts, b.match_date AS prev_date,
@@ -217,7 +217,7 @@ FROM played p
 JOIN side hs ON hs.match_id = p.match_id AND hs.is_home
 JOIN side aw ON aw.match_id = p.match_id AND NOT aw.is_home"""
 
-ROLLING_FORM_SQL = with_fixture_ctes(_HIST + """,
+ROLLING_FORM_SQL = with_fixture_ctes(HISTORY_CTE + """,
 side AS (
   SELECT t.match_id, t.is_home,
          coalesce(avg(h.gf), 0) AS avg_scored, coalesce(avg(h.ga), 0) AS avg_conceded,
@@ -232,7 +232,7 @@ SELECT p.match_id,
        aw.avg_scored AS away_avg_scored, aw.avg_conceded AS away_avg_conceded,
        aw.form_points AS away_form_points, aw.win_rate AS away_win_rate""" + _PAIR)
 
-FORM_TOTALS_SQL = with_fixture_ctes(_HIST + """,
+FORM_TOTALS_SQL = with_fixture_ctes(HISTORY_CTE + """,
 side AS (
   SELECT t.match_id, t.is_home, count(h.k) AS played, coalesce(sum(h.pts), 0) AS points,
          count(*) FILTER (WHERE h.gf > h.ga) AS wins, count(*) FILTER (WHERE h.gf = h.ga) AS draws,
@@ -259,7 +259,7 @@ SELECT p.match_id,
   CASE WHEN aw.played > 0 THEN aw.wins / aw.played ELSE 0 END AS away_win_rate,
   CASE WHEN aw.played > 0 THEN aw.points / aw.played ELSE 0 END AS away_ppg""" + _PAIR)
 
-MOMENTUM_SQL = with_fixture_ctes(_HIST + """,
+MOMENTUM_SQL = with_fixture_ctes(HISTORY_CTE + """,
 streak AS (
   SELECT match_id, is_home, coalesce(min(k) FILTER (WHERE gf <= ga), count(*) + 1) - 1 AS run
   FROM hist GROUP BY match_id, is_home
@@ -279,7 +279,7 @@ SELECT p.match_id, hs.recent_goals AS home_recent_goals, hs.recent_conceded AS h
   aw.recent_goals AS away_recent_goals, aw.recent_conceded AS away_recent_conceded,
   aw.clean_sheets AS away_clean_sheets, aw.win_streak AS away_win_streak""" + _PAIR)
 
-MULTI_HORIZON_GOALS_SQL = with_fixture_ctes(_HIST + """,
+MULTI_HORIZON_GOALS_SQL = with_fixture_ctes(HISTORY_CTE + """,
 side AS (
   SELECT t.match_id, t.is_home, count(h.k) AS n_all,
     coalesce(avg(h.gf) FILTER (WHERE h.k <= 3), 0) AS scored_l3,
@@ -302,7 +302,7 @@ SELECT p.match_id,
   aw.total_l5 AS away_total_l5, aw.total_l10 AS away_total_l10""" + _PAIR + """
 WHERE hs.n_all >= 3 AND aw.n_all >= 3""")
 
-SCORING_CONSISTENCY_SQL = with_fixture_ctes(_HIST + """,
+SCORING_CONSISTENCY_SQL = with_fixture_ctes(HISTORY_CTE + """,
 side AS (
   SELECT t.match_id, t.is_home,
     CAST(count(*) FILTER (WHERE h.k <= 5 AND h.gf > 0) AS INTEGER) AS scored_in_last_5,
@@ -315,7 +315,7 @@ SELECT p.match_id, hs.scored_in_last_5 AS home_scored_in_last_5, hs.conceded_in_
   hs.high_scoring_rate AS home_high_scoring_rate, aw.scored_in_last_5 AS away_scored_in_last_5,
   aw.conceded_in_last_5 AS away_conceded_in_last_5, aw.high_scoring_rate AS away_high_scoring_rate""" + _PAIR)
 
-WEIGHTED_FORM_SQL = with_fixture_ctes(_HIST + """,
+WEIGHTED_FORM_SQL = with_fixture_ctes(HISTORY_CTE + """,
 h5 AS (SELECT *, count(*) OVER (PARTITION BY match_id, is_home) AS kk FROM hist WHERE k <= 5),
 side AS (
   SELECT t.match_id, t.is_home,
@@ -327,7 +327,7 @@ side AS (
 )
 SELECT p.match_id, hs.wf AS home_weighted_form, aw.wf AS away_weighted_form, hs.wf - aw.wf AS form_diff""" + _PAIR)
 
-REST_AND_POINTS_SQL = with_fixture_ctes(_HIST + """,
+REST_AND_POINTS_SQL = with_fixture_ctes(HISTORY_CTE + """,
 side AS (
   SELECT t.match_id, t.is_home,
     CAST(date_diff('day', max(h.prev_date) FILTER (WHERE h.k = 1), t.match_date) AS INTEGER) AS raw,
@@ -343,7 +343,7 @@ SELECT p.match_id,
   hs.pts AS home_points_so_far, aw.pts AS away_points_so_far,
   CAST(hs.pts - aw.pts AS INTEGER) AS points_diff""" + _PAIR)
 
-VENUE_FORM_SQL = with_fixture_ctes(_HIST + """,
+VENUE_FORM_SQL = with_fixture_ctes(HISTORY_CTE + """,
 vh AS (
   SELECT *, row_number() OVER (PARTITION BY match_id, is_home ORDER BY k) AS vk
   FROM hist WHERE prev_home = is_home
@@ -362,7 +362,7 @@ SELECT p.match_id,
   CASE WHEN aw.n >= 3 THEN aw.co ELSE 0 END AS away_away_avg_conceded,
   aw.pts AS away_away_points_last_5""" + _PAIR)
 
-VENUE_BALANCED_FORM_SQL = with_fixture_ctes(_HIST + """,
+VENUE_BALANCED_FORM_SQL = with_fixture_ctes(HISTORY_CTE + """,
 vh AS (
   SELECT *, row_number() OVER (PARTITION BY match_id, is_home, prev_home ORDER BY k) AS vk FROM hist
 ),
@@ -409,7 +409,7 @@ SELECT match_id, CAST(n AS INTEGER) AS h2h_matches, CAST(hw AS INTEGER) AS h2h_h
   CASE WHEN n > 0 THEN hw / n ELSE 0.5 END AS h2h_home_win_share
 FROM agg""")
 
-FEATURES_CLEANER_SQL = with_fixture_ctes(_HIST + _MEETINGS + """,
+FEATURES_CLEANER_SQL = with_fixture_ctes(HISTORY_CTE + _MEETINGS + """,
 side AS (
   SELECT t.match_id, t.is_home, count(h.k) AS n,
     CAST(coalesce(sum(h.pts), 0) AS INTEGER) AS fp, coalesce(avg(h.gf), 0) AS sc, coalesce(avg(h.ga), 0) AS co,
@@ -427,7 +427,7 @@ SELECT p.match_id, hs.fp AS home_team_form_points, aw.fp AS away_team_form_point
 JOIN agg g ON g.match_id = p.match_id
 WHERE hs.n >= 1 AND aw.n >= 1""")
 
-LAST_N_MATCHES_SQL = with_fixture_ctes(_HIST + """,
+LAST_N_MATCHES_SQL = with_fixture_ctes(HISTORY_CTE + """,
 scoped AS (
   SELECT t.match_id AS anchor_match_id, t.team_id, s.scope, h.prev_id, h.prev_kickoff, h.prev_home, h.gf, h.ga,
          row_number() OVER (PARTITION BY t.match_id, t.is_home, s.scope ORDER BY h.k) AS rnk

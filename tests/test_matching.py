@@ -79,3 +79,9 @@ def test_features_form_matches_reference(spark, root, duck):
     from matchframe.plans import features
     from tests.compare import assert_same
     assert assert_same(features.features_form(spark, root), duck, features.FEATURES_FORM_SQL) > 0
+
+
+def test_features_goals_matches_reference(spark, root, duck):
+    from matchframe.plans import features
+    from tests.compare import assert_same
+    assert assert_same(features.features_goals(spark, root), duck, features.FEATURES_GOALS_SQL) > 0
