@@ -39,7 +39,7 @@ def unmatched_names(resolved: DataFrame) -> DataFrame:
 
 def season_odds_by_team(spark: SparkSession, root: str) -> DataFrame:
     """Season-file consensus odds keyed by date and canonical team ids (names resolved as above)."""
-    kept = sf.kept_rows(read_table(spark, root, "season_rows"))
+    kept = shared(sf.kept_rows(read_table(spark, root, "season_rows")))
     odds = consensus_prices(kept)
     names = kept.select(F.explode(F.array("home_team", "away_team")).alias("source_name"))
     ids = resolve_names(names, read_table(spark, root, "teams")).filter(F.col("team_id").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.functions.football import outcome_letter, outcome_numeric
-from matchframe.operators.indexing import with_ordered_index
+from matchframe.operators.indexing import shared, with_ordered_index
 from matchframe.operators.odds import consensus_prices
 from matchframe.sources import season_files as sf
 from matchframe.sources.tables import read_table
@@ -30,7 +30,7 @@ def team_dimension(kept: DataFrame) -> DataFrame:
 
 def conformed_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Kept season rows shaped as store records (before collisions are merged), and the team dimension."""
-    kept = sf.kept_rows(_rows(spark, root))
+    kept = shared(sf.kept_rows(_rows(spark, root)))
     teams = team_dimension(kept)
     leagues = read_table(spark, root, "leagues").select("league_id", "league_code")
     home = teams.select(F.col("team_name").alias("home_team"), F.col("team_id").alias("home_team_id"))
