@@ -34,9 +34,14 @@ def team_rows(matches: DataFrame, extra=()) -> DataFrame:
                  F.col("home_goals").alias("ga")),
     )
     rows = matches.select(*keep, F.inline(sides))
-    # window key: the team, or for a side without a team id a key of its own (no history)
-    team_key = F.coalesce(F.col("team_id").cast("string"),
-                          F.concat(F.lit("none:"), F.col("match_id").cast("string"), F.col("is_home").cast("string")))
+    # window key: the team, or for a side without a team id a key of its own (so it has no history);
+    # numeric ids keep a numeric key (negative sentinels), name keys a text one
+    if dict(rows.dtypes)["team_id"] in ("bigint", "int", "smallint"):
+        own = -(F.xxhash64("match_id", "is_home").bitwiseAND(F.lit(0x3FFFFFFFFFFFFFFF))) - 1
+        team_key = F.coalesce(F.col("team_id").cast("bigint"), own)
+    else:
+        team_key = F.coalesce(F.col("team_id").cast("string"),
+                              F.concat(F.lit("none:"), F.col("match_id").cast("string"), F.col("is_home").cast("string")))
     return rows.withColumns({
         "team_key": team_key,
         "pts": points("gf", "ga"),
