@@ -26,7 +26,7 @@ from matchframe.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-LEAST_SEEDS = 5        # distinct known instances that a context needs
+LEAST_SEEDS = 5        # summed scores of the distinct instances that a context needs
 LEAST_CONFIDENCE = 0.8
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -90,9 +90,6 @@ def _context(text: str, start: int) -> str:
     return " ".join(text[max(0, start - 80):start].lower().split()[-2:])
 
 
-_SPAN = "kind int, start int, `end` int"
-
-
 def _searched(batches):
     """mapInArrow function: each row's identifiers and candidates with their contexts."""
     for block in blocks(batches):
@@ -114,18 +111,15 @@ def _searched(batches):
 def confident_pairs(pairs: DataFrame) -> DataFrame:
     """Score the graph of (kind, context, instance, known) pairs; the unknown pairs worth reporting.
 
-    A context's confidence in a kind is the mean score of its distinct instances, if enough of them are
-    known; an unknown instance scores the best confidence of its contexts.
+    A context's confidence in a kind is the mean score of its distinct instances, if their scores add up to
+    LEAST_SEEDS; an unknown instance scores the best confidence of its contexts.
     """
-    seeds = pairs.groupBy("context").agg(*[
-        F.count(F.when(F.col("known") & (F.col("kind") == k), 1)).alias(f"seeds{k}") for k in range(len(KINDS))])
-    enough = F.greatest(*[F.col(f"seeds{k}") for k in range(len(KINDS))]) >= LEAST_SEEDS
-    graph = shared(pairs.join(seeds.where(enough), "context").withColumn("score", F.col("known").cast("double")))
+    graph = shared(pairs.withColumn("score", F.col("known").cast("double")))
     for _ in range(ROUNDS):
         weights = graph.groupBy("context").agg(F.count(F.lit(1)).alias("n"), *[
             F.sum(F.when(F.col("kind") == k, F.col("score"))).alias(f"s{k}") for k in range(len(KINDS))])
         confidence = weights.select("context", F.explode(F.array(*[
-            F.struct(F.lit(k).alias("kind"), (F.col(f"s{k}") / F.col("n")).alias("confidence"))
+            F.struct(F.lit(k).alias("kind"), F.when(F.col(f"s{k}") >= LEAST_SEEDS, F.col(f"s{k}") / F.col("n")).alias("confidence"))
             for k in range(len(KINDS))])).alias("c")).select("context", "c.*").where(F.col("confidence").isNotNull())
         best = (graph.where(~F.col("known")).join(confidence, ["context", "kind"])
                 .groupBy("kind", "instance").agg(F.max("confidence").alias("best")))
