@@ -5,8 +5,8 @@ text with at least 80 % of its shingles in common with a member has as many in c
 groups that reach this bound are opened and compared member by member.
 
 The bound is applied twice.  First every text is a group of its own: a text can only have a partner if 80 %
-of its shingles occur in other texts, which leaves the copies and few others.  These are linked to the texts
-with which they share a least shingle hash, and linked texts become groups.  Then the bound against the other groups
+of its shingles occur in other texts, which leaves the copies and few others.  These are compared with texts
+that share a least shingle hash, in parts of bounded size, and linked texts become groups.  Then the bound against the other groups
 leaves the texts that might link two groups, and just these are compared across groups.  No link is lost.
 
 Shingles travel as packed 32-bit hashes, dealt by hash to as many buckets as the corpus needs.  A shingle that several
@@ -29,7 +29,8 @@ from matchframe.sources.tables import read_table
 
 WORDS = 5                    # words in a shingle
 PERCENT = 80                 # least Jaccard similarity of a link
-SKETCH = 6                   # least hashes by which texts find a group
+SKETCH = 3                   # least hashes by which texts find a group
+PART_TEXTS = 256             # texts compared with each other in one go
 BUCKET_SHINGLES = 2_000_000  # shingles that a task compares at a time
 SHARED = np.uint16(65535)    # stands for "several texts of the block"
 BITMAP_BITS = 1 << 24        # fixed size of the filter for texts worth a second look
@@ -176,25 +177,39 @@ def _bit_words(keys: DataFrame, bits: int = BITMAP_BITS) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _linked(batches):
-    """mapInArrow function: pairs of sets whose similarity reaches the threshold."""
-    for batch in batches:
-        left, right = batch.column("a_set"), batch.column("b_set")
-        good = []
-        for x, y in zip(left, right):
-            x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
-            if PERCENT * max(len(x), len(y)) > 100 * min(len(x), len(y)):
-                good.append(False)
-                continue
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            good.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
-
+def _compared(table: pa.Table) -> pa.Table:
+    """applyInArrow function: links (a, b) that connect all similar sets among the given ones.
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys that are links."""
-    a, b = (sets.select(F.col("set_key").alias(c), F.col("shingles").alias(f"{c}_set")) for c in "ab")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "a_set", "b_set").mapInArrow(_linked, "a bigint, b bigint")
+    The overlaps of all sets come from products of 0/1 matrices over slices of their shingles; of the links found,
+    one per set is enough to hold its component together.
+    """
+    keys = table.column("set_key").to_numpy()
+    keys, once = np.unique(keys, return_index=True)
+    raw = [np.frombuffer(table.column("shingles")[int(i)].as_py(), "<u8") for i in once]
+    sizes, count = np.array([len(x) for x in raw]), len(raw)
+    flat, row = np.concatenate(raw), np.repeat(np.arange(count), sizes)
+    _, column, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    place = np.cumsum(seen > 1) - 1  # shingles of one set overlap with nothing
+    both = seen[column] > 1
+    row, column = row[both], place[column[both]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    overlap, width = np.zeros((count, count), np.float32), 8192
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        x, y = np.searchsorted(column, [start, start + width])
+        matrix = np.zeros((count, width), np.float32)
+        matrix[row[x:y], column[x:y] - start] = 1
+        overlap += matrix @ matrix.T
+    linked = 100 * overlap.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes[None] - overlap.astype(np.int64))
+    label = np.arange(count)
+    while True:  # smallest set that each can reach
+        least = np.minimum(label, np.where(linked, label[None], count).min(axis=1))
+        least = least[least]
+        if (least == label).all():
+            break
+        label = least
+    far = label != np.arange(count)
+    return pa.table([pa.array(keys[far]), pa.array(keys[label[far]])], ["a", "b"])
 
 
 def _dealer(buckets: int, grouped: bool):
@@ -259,13 +274,22 @@ def _cross_links(sets: DataFrame, groups: DataFrame, buckets: int) -> DataFrame:
     order = Window.partitionBy("set_key").orderBy("n", "shingle")
     front = (exploded.join(spread, "shingle").withColumn("place", F.row_number().over(order))
              .where(100 * (F.col("place") - 1) <= (100 - PERCENT) * F.col("size")))
-    matrix = front.select("shingle", F.col("group").alias("other")).distinct()
-    opened = front.join(matrix, "shingle").where("`group` < other").select("set_key", "other").distinct()
-    members = rest.select(F.col("set_key").alias("b"), F.col("group").alias("other"), F.length("shingles").alias("b_size"))
-    sizes = rest.select(F.col("set_key").alias("a"), F.length("shingles").alias("a_size"))
-    pairs = (opened.withColumnRenamed("set_key", "a").join(sizes, "a").join(members, "other")
-             .where((100 * F.col("a_size") >= PERCENT * F.col("b_size")) & (100 * F.col("b_size") >= PERCENT * F.col("a_size"))))
-    return _verified(pairs.select("a", "b"), rest)
+    # the smaller group asks the larger one, in blocks of bounded size
+    weight = owned.groupBy("group").agg(F.struct(F.count(F.lit(1)), F.col("group")).alias("weight"))
+    front = front.select("shingle", "set_key", "group").join(weight, "group")
+    matrix = front.select("shingle", F.col("group").alias("other"), F.col("weight").alias("other_weight")).distinct()
+    opened = shared(front.join(matrix, "shingle").where("weight < other_weight").select("set_key", "other").distinct())
+    members = rest.select("set_key", F.col("group").alias("other")).join(opened.select("other").distinct(), "other", "left_semi")
+    parts = (members.groupBy("other").agg(F.expr(f"1 + count(1) div {PART_TEXTS}").alias("member_parts"))
+             .join(opened.groupBy("other").agg(F.expr(f"1 + count(1) div {PART_TEXTS}").alias("query_parts")), "other"))
+
+    def spread_out(rows, own, others):
+        return rows.join(parts, "other").select("other", "set_key", F.expr(f"pmod(xxhash64(set_key), {own})").alias(own), F.explode(
+            F.expr(f"sequence(0L, {others} - 1)")).alias(others)).select("other", "member_parts", "query_parts", "set_key")
+
+    dealt = spread_out(members, "member_parts", "query_parts").unionByName(spread_out(opened, "query_parts", "member_parts"))
+    return (dealt.join(rest.select("set_key", "shingles"), "set_key").groupBy("other", "member_parts", "query_parts")
+            .applyInArrow(_compared, "a bigint, b bigint"))
 
 
 def _unpacked(batches):
@@ -300,11 +324,13 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         _chosen_sets(bits), f"doc_id {id_type}, set_key bigint, shingles binary, least array<bigint>")
         .join(first.select("set_key", F.col("doc_id").alias("first_id")), "set_key")
         .where(F.col("doc_id").eqNullSafe(F.col("first_id"))).drop("doc_id", "first_id").dropDuplicates(["set_key"]))
-    # texts with a least hash in common are compared with one of them
+    # texts with a least hash in common are compared in parts of bounded size
     hashes = sets.select("set_key", F.posexplode("least").alias("k", "least"))
-    centres = hashes.groupBy("k", "least").agg(F.min("set_key").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    seeds = hashes.join(centres, ["k", "least"]).where("set_key <> b").select(F.col("set_key").alias("a"), "b").distinct()
-    links = shared(_verified(seeds, sets))
+    crowds = hashes.groupBy("k", "least").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    seeds = hashes.join(crowds, ["k", "least"]).select(
+        "set_key", "k", "least", F.expr(f"pmod(xxhash64(set_key, k), 1 + n div {PART_TEXTS})").alias("part"))
+    links = shared(seeds.join(sets.select("set_key", "shingles"), "set_key").groupBy("k", "least", "part")
+                   .applyInArrow(_compared, "a bigint, b bigint").distinct())
     groups = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
     links = links.unionByName(_cross_links(sets, groups, buckets))
     component = connected_components(links).select(F.col("node").alias("set_key"), "component")
