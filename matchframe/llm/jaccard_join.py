@@ -340,6 +340,18 @@ def similar_texts(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", "set_key", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("name")).alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for every group of similar texts (that with the smallest doc_id), with all columns.
+
+    Texts without words are similar to nothing and stay.  Rows that agree in every column are kept once.
+    """
+    row = F.xxhash64(*docs.columns)
+    found = similar_texts(docs.select(F.struct("doc_id", row.alias("row_key")).alias("doc_id"), "text"))
+    extra = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id.row_key").alias("extra_key")).distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row.alias("row_key"))
+    return keyed.join(extra, F.col("row_key") == F.col("extra_key"), "left_anti").dropDuplicates(["row_key"]).select("row.*")
+
+
 def document_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups of similar documents over the whole table."""
     return similar_texts(read_table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
