@@ -116,12 +116,14 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.
 
-    The counts are taken twice, once for the cutoffs and once beside the rows, so that no text is stored or
-    shuffled; the cutoffs are one row per language and source.
+    Verdicts depend on text, language and source alone, so rows are matched on a hash of these three.
     """
-    cutoffs = shared(group_cutoffs(text_metrics(docs, ["lang", "source"])))
-    rows = docs.select("text", "lang", "source", F.struct(*docs.columns).alias("row"))
-    return judged(text_metrics(rows, ["row", "lang", "source"]), cutoffs).where("kept").select("row.*")
+    key = F.xxhash64(F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("\0")), F.coalesce("source", F.lit("\0")))
+    keyed = docs.select("text", "lang", "source", key.alias("text_key"))
+    metrics = shared(text_metrics(keyed, ["text_key", "lang", "source"]))
+    bad = (judged(metrics, group_cutoffs(metrics)).where(~F.col("kept"))
+           .select(F.col("text_key").alias("rejected_key")).distinct())
+    return docs.join(bad, key == F.col("rejected_key"), "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
