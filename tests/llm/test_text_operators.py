@@ -87,10 +87,11 @@ def test_identifiers_equal_those_of_the_plain_patterns():
 
 def test_contexts_reveal_numbers_without_country_code(spark):
     rows = [(i, f"person {i} please call me +1 (702) 555-0{i:03d} today") for i in range(8)]
-    rows += [(100, "or call me 702 555-0199 soon"), (101, "part 702 555-0199 in stock"), (102, None)]
+    rows += [(100, "or call me 702 555-0199 soon"), (101, "part 310 555-0142 in stock"), (102, None),
+             (103, "that is 702 555-0199 again")]  # known from its other context
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit("clash"))
     found = {r["doc_id"]: len(r["spans"]) for r in pii.personal_data(docs).collect()}
-    assert found[3] == 1 and found[100] == 1 and found[101] == 0 and found[102] == 0
+    assert found[3] == 1 and found[100] == 1 and found[101] == 0 and found[102] == 0 and found[103] == 1
     clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
     assert clean[100] == "or call me <phone> soon" and clean[102] is None
 
