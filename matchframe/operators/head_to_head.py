@@ -16,8 +16,10 @@ PAIR = ("pair_lo", "pair_hi")
 def head_to_head(matches: DataFrame, n: int = 5) -> DataFrame:
     """Per played match: meetings, wins of each of today's sides, draws and mean goals over the
     n latest strictly earlier meetings; raw counts (no defaults applied)."""
-    lo = F.least("home_team_id", "away_team_id")
-    hi = F.greatest("home_team_id", "away_team_id")
+    # a match against an unknown opponent is a pair of its own, so it never counts as a meeting
+    known = F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
+    lo = F.when(known, F.least("home_team_id", "away_team_id")).otherwise(-F.col("match_id"))
+    hi = F.when(known, F.greatest("home_team_id", "away_team_id")).otherwise(-F.col("match_id"))
     lo_home = F.col("home_team_id") == F.col("pair_lo")
     m = matches.select("match_id", "kickoff", "home_team_id", "away_team_id", "home_goals", "away_goals",
                        lo.alias("pair_lo"), hi.alias("pair_hi"))

@@ -38,10 +38,10 @@ def load_fixture_feed(spark: SparkSession, feed: DataFrame, store_dir: str) -> N
 
 
 def _maybe_read(spark, path):
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the table does not exist yet
-        return None
+    """The stored table, or None if it does not exist yet; an unreadable table raises and stays as it is."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    return spark.read.parquet(path) if exists else None
 
 
 def _replace(spark, df, path):

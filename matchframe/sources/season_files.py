@@ -24,8 +24,6 @@ TEXT_COLUMNS = ("division", "date_text", "time_text", "home_team", "away_team",
                 "ft_result", "ht_home_goals", "ht_away_goals", "ht_result", "referee", *STAT_COLUMNS,
                 *PRICE_COLUMNS, "b365_over_2_5", "b365_under_2_5")
 
-# Explicit all-text schema of a landed season CSV (after lower-casing the header).
-SEASON_CSV_SCHEMA = StructType([StructField(c, StringType()) for c in TEXT_COLUMNS])
 SEASON_ROWS_SCHEMA = StructType([StructField("source_file", StringType()), StructField("line_no", IntegerType()),
                                  StructField("landed_at", TimestampNTZType()),
                                  *[StructField(c, StringType()) for c in TEXT_COLUMNS]])
@@ -34,12 +32,6 @@ LANDING_ORDER = ("landed_at", "line_no", "source_file")
 FILLED_COLUMNS = ("ht_home_goals", "ht_away_goals", *STAT_COLUMNS, *PRICE_COLUMNS)
 
 
-def read_season_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed season CSV files with the explicit all-text schema, tagging file and line."""
-    df = (spark.read.option("header", True).option("encoding", "iso-8859-1").schema(SEASON_CSV_SCHEMA).csv(path))
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
-
-
 def trim_ws(c) -> F.Column:
     return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
 
