@@ -6,8 +6,9 @@ groups that reach this bound are opened and compared member by member.
 
 The bound is applied twice.  First every text is a group of its own: a text can only have a partner if 80 %
 of its shingles occur in other texts, which leaves the copies and few others.  These are compared with texts
-that share a least shingle hash, in parts of bounded size, and linked texts become groups.  Then the bound against the other groups
-leaves the texts that might link two groups, and just these are compared across groups.  No link is lost.
+that share a least shingle hash, in parts of bounded size.  Linked texts become groups, and so do the texts of
+a part that have no link.  Then the bound against the other groups leaves the texts that might link two groups,
+and just these are compared across groups.  No link is lost.
 
 Shingles travel as packed 32-bit hashes, dealt by hash to as many buckets as the corpus needs.  A shingle that several
 texts of a block share leaves the block once, so a passage in a third of all texts is no hot spot.
@@ -332,6 +333,10 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     links = shared(seeds.join(sets.select("set_key", "shingles"), "set_key").groupBy("k", "least", "part")
                    .applyInArrow(_compared, "a bigint, b bigint").distinct())
     groups = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
+    # texts without a link stay grouped with those of their part, all of which they have been compared with
+    loose = seeds.where("k = 0").join(groups, "set_key", "left_anti").select(
+        "set_key", F.min("set_key").over(Window.partitionBy("least", "part")).alias("group"))
+    groups = groups.unionByName(loose)
     links = links.unionByName(_cross_links(sets, groups, buckets))
     component = connected_components(links).select(F.col("node").alias("set_key"), "component")
     labelled = sizes.join(component, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
