@@ -1,9 +1,10 @@
 """Score texts with a bitwise language model: logistic mixing of hashed-context predictors.
 
-Every byte is predicted bit by bit.  Several contexts (the bytes before it in the word, up to the whole
-beginning of the word) each look up how often the next bit was 1; a logistic mixer, whose weights are chosen
-by how many of the contexts have been seen before, combines their log-odds; an adaptive map corrects the mixer's remaining bias.  The bits'
-probabilities multiply to that of the text, as in a compressor of that family.
+Every byte is predicted bit by bit.  Several contexts (the byte before it, the three before it, the whole
+beginning of the word) each look up how often the next bit was 1, leaning on the shorter context where they have
+seen little.  A logistic mixer, whose weights are chosen by how well the longest context is known, combines their
+log-odds; an adaptive map corrects the mixer's remaining bias.  The bits' probabilities multiply to that of the
+text, as in a compressor of that family.
 
 The contexts lie within words, so a word has one probability wherever it stands.  The corpus is therefore
 reduced to blocks of distinct words with counts, and both training and scoring touch each distinct word of a
@@ -24,9 +25,11 @@ from matchframe.operators.indexing import shared
 from matchframe.sources.tables import read_table
 
 BLOCK_TEXT = 16 << 20      # text whose distinct words are kept together
-SLOTS = 1 << 22            # counters of all contexts
-ORDERS = 6                 # contexts: 0 to 4 bytes, and the word so far
-GATES = ORDERS             # mixer weights are chosen by the number of contexts seen before
+SLOTS = 1 << 23            # counters of all contexts
+REACH = (1, 3)             # bytes that the shorter contexts see
+ORDERS = len(REACH) + 1    # these and the word so far
+LEAN = (1, 2, 2)           # sightings that the next shorter context's opinion is worth
+GATES = 8                  # mixer weights: four levels of sightings, with and without both bits seen
 LEVELS = 24                # steps of the correcting map
 CHUNK = 1 << 15            # bytes predicted at a time
 PIECES = 64                # parts in which the counters are summed
@@ -42,10 +45,10 @@ def word_contexts(flat: np.ndarray, counts: np.ndarray) -> np.ndarray:
     place = np.arange(len(flat)) - np.repeat(starts, counts)
     out = np.empty((ORDERS, len(flat)), np.uint32)
     window = np.zeros(len(flat), np.uint32)
-    out[0] = 0x51ED270B
-    for k in range(1, ORDERS - 1):  # the k bytes before, as far as they are in the word
+    for k in range(1, max(REACH) + 1):  # the k bytes before, as far as they are in the word
         window[k:] |= np.where(place[k:] >= k, flat[:-k], 0).astype(np.uint32) << np.uint32(8 * (k - 1))
-        out[k] = (window + np.uint32(k)) * np.uint32(0x9E3779B1)
+        if k in REACH:
+            out[REACH.index(k)] = (window + np.uint32(k)) * np.uint32(0x9E3779B1)
     step = np.uint64(0x9E3779B97F4A7C15)
     before = np.r_[np.uint64(0), np.cumsum((flat + np.uint64(1)) * powers(len(flat), step), dtype=np.uint64)[:-1]]
     inverse = powers(len(flat), np.uint64(pow(int(step), -1, 2**64)))
@@ -85,22 +88,33 @@ def count_bits(flat: np.ndarray, counts: np.ndarray, weight: np.ndarray, table:
 
 
 class Mixer:
-    """Fixed-size model: log-odds per slot, mixer weights per bit and gate, and the correcting map."""
+    """Fixed-size model: bit counts per slot, mixer weights per bit and gate, and the correcting map."""
 
     def __init__(self, table: np.ndarray):
-        table = table.reshape(-1, 2)
-        self.odds = np.log((table[:, 1] + 0.4) / (table[:, 0] + 0.4)).astype(np.float32)
-        self.weights = np.full((8, GATES, ORDERS + 1), 0.03, np.float32)
-        self.weights[:, :, ORDERS] = 0
-        for gate in range(GATES):  # trust the longest context seen most, to begin with
-            self.weights[:, gate, max(gate - 1, 0)] = 0.25
-            self.weights[:, gate, gate] = 0.75
+        self.seen = table.reshape(-1).view(np.complex64)  # zeros and ones of a slot, fetched together
+        self.weights = np.zeros((8, GATES, ORDERS + 1), np.float32)
+        self.weights[:, :, ORDERS - 1] = 1  # to begin with, trust the longest context
         self.map = np.zeros((256, LEVELS, 2), np.float64)  # bits seen and ones among them
 
-    def inputs(self, contexts: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log-odds of every context with a constant, and the gate: contexts beyond the first that have been seen."""
-        odds = self.odds[slots(contexts, node)]
-        return np.concatenate([odds, np.ones((1, len(node)), np.float32)]), (odds[1:] != 0).sum(axis=0)
+    def mix(self, k: int, contexts: np.ndarray, node: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """Log-odds of every context with a constant, the gate, and the mixed log-odds of bit ``k``.
+
+        In training ``bit`` is given and left out of the counts once, so that the weights suit unseen texts.
+        """
+        seen = self.seen[slots(contexts, node)]
+        zeros, ones = seen.real, seen.imag
+        if bit is not None:
+            zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
+        total = zeros + ones
+        x, p = np.empty((ORDERS + 1, len(node)), np.float32), np.float32(0.5)
+        for order, lean in enumerate(LEAN):
+            x[order] = p = (ones[order] + np.float32(lean) * p) / (total[order] + np.float32(lean))
+        x[ORDERS] = 0.5
+        np.clip(x, 1e-6, 1 - 1e-6, out=x)
+        x = np.log(x / (1 - x))
+        x[ORDERS] = 0.3
+        gate = np.searchsorted([1, 3, 7], total[-1], "right") + 4 * (np.minimum(zeros[-1], ones[-1]) > 0)
+        return x, gate, (self.weights[k] @ x)[gate, np.arange(len(node))]
 
     @staticmethod
     def level(odds: np.ndarray) -> np.ndarray:
@@ -115,12 +129,12 @@ class Mixer:
             for k in range(8):
                 node = (wide | np.uint32(256)) >> np.uint32(8 - k)
                 bit = ((wide >> np.uint32(7 - k)) & np.uint32(1)).astype(np.float32)
-                x, gate = self.inputs(contexts, node)
-                odds = np.einsum("in,ni->n", x, self.weights[k][gate])
-                error = (bit - 1 / (1 + np.exp(-np.clip(odds, -20, 20)))) * times
-                slope = np.stack([(x * (error * (gate == g))).sum(axis=1) for g in range(GATES)]) / times.sum()
+                x, gate, odds = self.mix(k, contexts, node, bit)
+                error = np.zeros((GATES, len(data)), np.float32)
+                error[gate, np.arange(len(data))] = (bit - 1 / (1 + np.exp(-np.clip(odds, -20, 20)))) * times
+                slope = error @ x.T / times.sum()
                 past[k] += slope**2
-                self.weights[k] += 0.03 * slope / np.sqrt(past[k])
+                self.weights[k] += 0.02 * slope / np.sqrt(past[k])
                 cell = node.astype(np.int64) * LEVELS + self.level(odds)
                 self.map[..., 0] += np.bincount(cell, times, 256 * LEVELS).reshape(256, LEVELS)
                 self.map[..., 1] += np.bincount(cell, times * bit, 256 * LEVELS).reshape(256, LEVELS)
@@ -135,8 +149,7 @@ class Mixer:
             total, wide = np.zeros(len(data)), data.astype(np.uint32)
             for k in range(8):
                 node = (wide | np.uint32(256)) >> np.uint32(8 - k)
-                x, gate = self.inputs(contexts, node)
-                odds = np.einsum("in,ni->n", x, self.weights[k][gate])
+                odds = self.mix(k, contexts, node)[2]
                 p = 0.5 / (1 + np.exp(-np.clip(odds, -20, 20))) + 0.5 * corrected[node, self.level(odds)]
                 total += np.log10(np.where((wide >> np.uint32(7 - k)) & np.uint32(1) > 0, p, 1 - p))
             out[a:b] = np.add.reduceat(total, np.cumsum(counts[a:b]) - counts[a:b])
@@ -235,7 +248,7 @@ def train_mixer(store: DataFrame) -> Mixer:
 
     def tuned(batches):
         own, seen = Mixer.__new__(Mixer), 0.0
-        own.__dict__ = {k: v if k == "odds" else v.copy() for k, v in start.value.__dict__.items()}
+        own.__dict__ = {k: v if k == "seen" else v.copy() for k, v in start.value.__dict__.items()}
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("times", "lengths", "letters"))):
                 letters, lengths, times = _words(*(x.as_py() for x in row))
