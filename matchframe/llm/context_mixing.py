@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +34,8 @@ LEVELS = 24                # steps of the correcting map
 CHUNK = 1 << 15            # bytes predicted at a time
 PIECES = 64                # parts in which the counters are summed
 BUCKET_WORDS = 2_000_000   # word entries that a task sums at a time
+# counts that a byte can stand for: exact below 128, then steps of a fifth
+STEPS = np.r_[np.arange(128), 128 * 1.2 ** np.arange(1, 129)]
 END = np.uint64(1)         # stands for the end of a text
 
 
@@ -87,22 +89,35 @@ def count_bits(flat: np.ndarray, counts: np.ndarray, weight: np.ndarray, table:
             np.add.at(table, (slots(contexts, node) * np.uint32(2) + bit).reshape(-1).astype(np.int64), times)
 
 
+_COUNT = STEPS.astype(np.float32)
+
+
+def rounded(totals: np.ndarray) -> np.ndarray:
+    """Counts as places in STEPS."""
+    return (np.searchsorted(STEPS, totals, "right") - 1).astype(np.uint8)
+
+
 class Mixer:
-    """Fixed-size model: bit counts per slot, mixer weights per bit and gate, and the correcting map."""
+    """Fixed-size model: bit counts per slot, mixer weights per bit and gate, and the correcting map.
+
+    ``seen`` holds two bytes a slot, the rounded counts of zeros and ones as places in STEPS.
+    """
 
-    def __init__(self, table: np.ndarray):
-        self.seen = table.reshape(-1).view(np.complex64)  # zeros and ones of a slot, fetched together
-        self.weights = np.zeros((8, GATES, ORDERS + 1), np.float32)
-        self.weights[:, :, ORDERS - 1] = 1  # to begin with, trust the longest context
-        self.map = np.zeros((256, LEVELS, 2), np.float64)  # bits seen and ones among them
+    def __init__(self, seen: np.ndarray, weights: np.ndarray | None = None, bits: np.ndarray | None = None):
+        self.seen = seen.reshape(-1).view("<u2")
+        if weights is None:
+            weights = np.zeros((8, GATES, ORDERS + 1), np.float32)
+            weights[:, :, ORDERS - 1] = 1  # to begin with, trust the longest context
+        self.weights = weights
+        self.map = np.zeros((256, LEVELS, 2), np.float64) if bits is None else bits  # bits seen and ones among them
 
     def mix(self, k: int, contexts: np.ndarray, node: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
         """Log-odds of every context with a constant, the gate, and the mixed log-odds of bit ``k``.
 
         In training ``bit`` is given and left out of the counts once, so that the weights suit unseen texts.
         """
-        seen = self.seen[slots(contexts, node)]
-        zeros, ones = seen.real, seen.imag
+        seen = self.seen.take(slots(contexts, node).astype(np.int64), mode="clip")
+        zeros, ones = (_COUNT.take(part.astype(np.int64), mode="clip") for part in (seen & 255, seen >> 8))
         if bit is not None:
             zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
         total = zeros + ones
@@ -225,30 +240,29 @@ def _counted(batches):
 
 
 def _summed(table: pa.Table) -> pa.Table:
-    """applyInArrow function: the sum of one part over all tasks."""
+    """applyInArrow function: the rounded sum of one part over all tasks."""
     total = sum(_unpacked(x.as_py(), np.float32).astype(np.float64) for x in table.column("counters"))
-    return pa.table([table.column("piece").slice(0, 1), pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["piece", "counters"])
+    return pa.table([table.column("piece").slice(0, 1), pa.array([rounded(total).tobytes()], pa.binary())], ["piece", "counters"])
 
 
-def train_mixer(store: DataFrame) -> Mixer:
+def train_mixer(store: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
     """Fit the model to all words of the store that are not held out.
 
     Counters are summed over all tasks.  Each task then adjusts the mixer on its own words, and the weights are
-    averaged by the number of words behind them.  Driver and tasks hold a model of fixed size.
+    averaged by the number of words behind them.  Driver and tasks hold a model of fixed size.  Returns what a
+    Mixer is made of; the counts, its large part, are sent to the executors once.
     """
     context = store.sparkSession.sparkContext
     words = store.select("times", "lengths", "letters")
     rows = (words.mapInArrow(_counted, "piece int, counters binary").groupBy("piece")
             .applyInArrow(_summed, "piece int, counters binary").collect())
-    table = np.zeros((PIECES, 2 * SLOTS // PIECES), np.float32)
+    table = np.zeros((PIECES, 2 * SLOTS // PIECES), np.uint8)
     for piece, counters in rows:
-        table[piece] = np.frombuffer(counters, np.float32)
-    model = Mixer(table)
-    start = context.broadcast(model)
+        table[piece] = np.frombuffer(counters, np.uint8)
+    counts, model = context.broadcast(table), Mixer(table)
 
     def tuned(batches):
-        own, seen = Mixer.__new__(Mixer), 0.0
-        own.__dict__ = {k: v if k == "seen" else v.copy() for k, v in start.value.__dict__.items()}
+        own, seen = Mixer(counts.value), 0.0
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("times", "lengths", "letters"))):
                 letters, lengths, times = _words(*(x.as_py() for x in row))
@@ -262,9 +276,9 @@ def train_mixer(store: DataFrame) -> Mixer:
     if len(sums) and sums["value"][sums["i"] == sums["i"].max()].item() > 0:
         values = sums.sort_values("i")["value"].to_numpy()
         size = model.weights.size
-        model.weights = (values[:size] / values[-1]).reshape(model.weights.shape).astype(np.float32)
-        model.map = values[size:-1].reshape(model.map.shape)
-    return model
+        return (counts, (values[:size] / values[-1]).reshape(model.weights.shape).astype(np.float32),
+                values[size:-1].reshape(model.map.shape))
+    return counts, model.weights, model.map
 
 
 def _dealer(buckets: int):
@@ -310,7 +324,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blobs = ["tokens", "refs", "hashes", "times", "lengths", "letters"]
     store = shared(texts.mapInArrow(_digested, f"block bigint, ids array<{id_type}>, held array<boolean>, " + ", ".join(f"{c} binary" for c in blobs)))
-    model = docs.sparkSession.sparkContext.broadcast(train_mixer(store))
+    counts, weights, bits = train_mixer(store)
     entries = store.agg(F.sum(F.length("hashes"))).first()[0] or 0
     totals = shared(store.select("block", "hashes", "times").mapInArrow(
         _dealer(1 + entries // (8 * BUCKET_WORDS)), "bucket int, block bigint, hashes binary, times binary")
@@ -325,7 +339,8 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
         order = np.argsort(right.column("bucket").to_numpy())
         seen = np.concatenate([np.frombuffer(right.column("totals")[int(i)].as_py(), "<i8") for i in order])
         lengths, ends = lengths.astype(np.int64), np.cumsum(tokens.astype(np.int64))
-        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), model.value.log10(letters, lengths), seen > 0, lengths], axis=1)
+        model = Mixer(counts.value, weights, bits)
+        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), model.log10(letters, lengths), seen > 0, lengths], axis=1)
         sums = np.add.reduceat(values[refs], np.r_[0, ends[:-1]], axis=0)
         return pa.table([row["ids"].values, row["held"].values, pa.array(tokens, pa.int64()), pa.array(sums[:, 2].astype(np.int64)),
                          pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(-sums[:, 1] / np.log10(2) / sums[:, 3])],
