@@ -147,16 +147,21 @@ GOAL_SIDE = ("scored_l3", "conceded_l3", "scored_l5", "conceded_l5", "scored_l10
 
 
 def goal_features(w: DataFrame) -> DataFrame:
-    """Per-side goal measures plus pooled matchup goals (sums and counts pooled, then divided)."""
+    """Per-side goal measures plus pooled matchup goals (sums and counts pooled, then divided).
+
+    Venue means need one earlier match at the venue; ``scoring_trend`` is the share of both sides' last five
+    matches, ten in all, in which the side scored."""
     pooled_n = F.col("home_n10") + F.col("away_n10")
     return w.withColumns({
+        **{f"{s}_venue_avg_{name}": F.when(F.col(f"{s}_v_n5") > 0, F.col(f"{s}_v_{goals}5") / F.col(f"{s}_v_n5")).otherwise(0.0)
+           for s in ("home", "away") for name, goals in (("scored", "gf"), ("conceded", "ga"))},
         "pooled_scored_l10": F.when(pooled_n > 0, (F.col("home_gf10") + F.col("away_gf10")) / pooled_n).otherwise(0.0),
         "pooled_conceded_l10": F.when(pooled_n > 0, (F.col("home_ga10") + F.col("away_ga10")) / pooled_n).otherwise(0.0),
         "home_expected": F.col("home_scored_l5") + F.col("away_conceded_l5"),
         "away_expected": F.col("away_scored_l5") + F.col("home_conceded_l5"),
         "expected_total": (F.col("home_scored_l5") + F.col("away_scored_l5") + F.col("home_conceded_l5")
                            + F.col("away_conceded_l5")) / 2,
-        "combined_scored_in": F.col("home_scored_in5") + F.col("away_scored_in5"),
+        "scoring_trend": (F.col("home_scored_in5") + F.col("away_scored_in5")) / 10,
     })
 
 
@@ -165,7 +170,7 @@ def features_goals(spark: SparkSession, root: str, min_history: int = 3) -> Data
     w = goal_features(_feed_wide(spark, root))
     cols = [f"{s}_{c}" for s in ("home", "away") for c in GOAL_SIDE]
     extra = ("pooled_scored_l10", "pooled_conceded_l10", "home_expected", "away_expected", "expected_total",
-             "combined_scored_in")
+             "scoring_trend")
     tot = F.col("home_goals") + F.col("away_goals")
     return w.filter((F.col("home_n_all") >= min_history) & (F.col("away_n_all") >= min_history)).select(
         "match_id", "match_date", "league_id", "home_team_id", "away_team_id", *cols, *extra,
@@ -173,12 +178,14 @@ def features_goals(spark: SparkSession, root: str, min_history: int = 3) -> Data
 
 
 def odds_block(df: DataFrame) -> DataFrame:
-    """Prices and margin-free probabilities, 0 where the match has no odds, and an availability flag."""
+    """Prices, margin-free probabilities and combined attacking odds (the sum of both sides' 1/price), all 0 where
+    the match has no odds, and an availability flag."""
     has = F.col("home_odds").isNotNull() & F.col("away_odds").isNotNull()
     out = {"odds_available": has.cast("int")}
     for c in ("home_odds", "draw_odds", "away_odds", "home_prob_norm", "draw_prob_norm", "away_prob_norm"):
         out[c] = F.when(has, F.coalesce(F.col(c), F.lit(0.0))).otherwise(0.0)
     out["odds_diff"] = F.when(has, F.col("home_odds") - F.col("away_odds")).otherwise(0.0)
+    out["combined_attacking"] = F.when(has, 1 / F.col("home_odds") + 1 / F.col("away_odds")).otherwise(0.0)
     return df.withColumns(out)
 
 
@@ -190,15 +197,14 @@ def _season_wide_with_odds(spark, root):
 
 def features_odds(spark: SparkSession, root: str, min_history: int = 3) -> DataFrame:
     """Seventeen features: recent goal means, consensus prices and probabilities, expected goals,
-    combined attacking strength and market competitiveness; both sides with three earlier games."""
+    combined attacking odds and market competitiveness; both sides with three earlier games."""
     w = odds_block(_season_wide_with_odds(spark, root))
     means = [f"{s}_{c}" for s in ("home", "away") for c in ("scored_l5", "conceded_l5", "scored_l10", "conceded_l10")]
     return w.filter((F.col("home_n_all") >= min_history) & (F.col("away_n_all") >= min_history)).select(
         "league_code", "match_date", "home_team", "away_team", *means, "home_odds", "draw_odds", "away_odds",
         "home_prob_norm", "draw_prob_norm", "away_prob_norm",
         (F.col("home_scored_l5") + F.col("away_scored_l5")).alias("expected_goals"),
-        (F.col("home_scored_l5") * F.col("away_conceded_l5") + F.col("away_scored_l5") * F.col("home_conceded_l5"))
-        .alias("combined_attacking"),
+        "combined_attacking",
         F.when(F.col("odds_available") == 1, F.abs(F.col("home_odds") - F.col("away_odds"))).alias("odds_competitiveness"),
         "result")
 
@@ -212,8 +218,8 @@ def features_production(spark: SparkSession, root: str) -> DataFrame:
                                                               "conceded_l5", "scored_l10", "conceded_l10")]
     venue = ["home_venue_avg_scored", "home_venue_avg_conceded", "away_venue_avg_scored", "away_venue_avg_conceded"]
     return w.filter((F.col("home_n_all") >= 3) & (F.col("away_n_all") >= 3)).select(
-        "league_code", "match_date", "home_team", "away_team", *horizons, *venue, "odds_available", "home_odds",
-        "draw_odds", "away_odds", "home_prob_norm", "draw_prob_norm", "away_prob_norm", "odds_diff",
+        "league_code", "match_date", "home_team", "away_team", *horizons, *venue, "home_odds", "draw_odds",
+        "away_odds", "home_prob_norm", "draw_prob_norm", "away_prob_norm", "combined_attacking", "odds_diff",
         (F.col("home_scored_l5") + F.col("away_scored_l5")).alias("expected_goals"),
         (F.col("home_scored_l5") / F.greatest(F.col("away_conceded_l5"), F.lit(0.5))).alias("home_attack_vs_away_defense"),
         (F.col("away_scored_l5") / F.greatest(F.col("home_conceded_l5"), F.lit(0.5))).alias("away_attack_vs_home_defense"),
@@ -222,7 +228,8 @@ def features_production(spark: SparkSession, root: str) -> DataFrame:
 
 def features_rich(spark: SparkSession, root: str, min_history: int = 5) -> DataFrame:
     """Forty-four odds-independent features: table context, team strength, goal means, weighted form,
-    venue means, rest and head-to-head share; both sides with five earlier games."""
+    venue means, rest and head-to-head share; both sides with five earlier games.  The fixture feed has no
+    prices, so the optional odds columns say that none are available."""
     played = shared(played_matches(read_table(spark, root, "fixture_feed")))
     tc = table_context(played).withColumnsRenamed({"home_ppg": "home_table_ppg", "away_ppg": "away_table_ppg"})
     w = wide_history(played).join(tc, "match_id", "left").join(team_strength(played), "match_id", "left")
@@ -241,7 +248,8 @@ def features_rich(spark: SparkSession, root: str, min_history: int = 5) -> DataF
         (F.col("home_weighted_form") - F.col("away_weighted_form")).alias("weighted_form_diff"), *venue,
         "home_rest_days_raw", "away_rest_days_raw",
         (F.col("home_rest_days_raw") - F.col("away_rest_days_raw")).alias("rest_diff"),
-        "h2h_matches", "h2h_home_win_share", "odds_available", "home_odds", "away_odds",
+        "h2h_matches", "h2h_home_win_share", "odds_available", "home_odds",
+        F.col("combined_attacking").alias("combined_attacking_odds"),
         outcome_letter("home_goals", "away_goals").alias("outcome"))
 
 
@@ -263,8 +271,7 @@ def features_compact(spark: SparkSession, root: str, skip_first: int = 50, min_h
     expected = F.col("home_scored_l5") + F.col("away_scored_l5")
     return j.filter((F.col("home_n_all") >= min_history) & (F.col("away_n_all") >= min_history)).select(
         "league_code", "match_date", "home_team", "away_team", *means, expected.alias("expected_goals"),
-        (F.col("home_prob_norm") * F.col("home_scored_l5") + F.col("away_prob_norm") * F.col("away_scored_l5"))
-        .alias("combined_attacking_odds"), "home_goals", "away_goals")
+        F.col("combined_attacking").alias("combined_attacking_odds"), "home_goals", "away_goals")
 
 
 def _features_form_sql() -> str:
@@ -317,8 +324,8 @@ side AS (
   GROUP BY t.match_id, t.is_home
 ),
 s2 AS (
-  SELECT s.*, CASE WHEN v.vn >= 3 THEN v.vsc ELSE 0 END AS venue_avg_scored,
-         CASE WHEN v.vn >= 3 THEN v.vco ELSE 0 END AS venue_avg_conceded
+  SELECT s.*, CASE WHEN v.vn >= 1 THEN v.vsc ELSE 0 END AS venue_avg_scored,
+         CASE WHEN v.vn >= 1 THEN v.vco ELSE 0 END AS venue_avg_conceded
   FROM side s JOIN ven v ON v.match_id = s.match_id AND v.is_home = s.is_home
 )
 SELECT p.match_id, p.match_date, p.league_id, p.home_team_id, p.away_team_id, {sel},
@@ -326,7 +333,7 @@ SELECT p.match_id, p.match_date, p.league_id, p.home_team_id, p.away_team_id, {s
   CASE WHEN h.n10 + a.n10 > 0 THEN (h.ga10 + a.ga10) / (h.n10 + a.n10) ELSE 0 END AS pooled_conceded_l10,
   h.scored_l5 + a.conceded_l5 AS home_expected, a.scored_l5 + h.conceded_l5 AS away_expected,
   (h.scored_l5 + a.scored_l5 + h.conceded_l5 + a.conceded_l5) / 2 AS expected_total,
-  h.scored_in5 + a.scored_in5 AS combined_scored_in,
+  (h.scored_in5 + a.scored_in5) / 10 AS scoring_trend,
   p.home_goals + p.away_goals AS total_goals, CASE WHEN p.home_goals + p.away_goals > 2.5 THEN 1 ELSE 0 END AS over_2_5
 FROM played p JOIN s2 h ON h.match_id = p.match_id AND h.is_home JOIN s2 a ON a.match_id = p.match_id AND NOT a.is_home
 WHERE h.n_all >= 3 AND a.n_all >= 3""")

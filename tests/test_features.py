@@ -24,6 +24,21 @@ def test_feature_count_and_rows(spark, root, job, n):
     assert df.count() > 0
 
 
+def test_goal_and_odds_columns_by_hand(spark):
+    """Three made-up matches of teams 1 and 2; the third sees one earlier home match of 1 and none away of 2."""
+    rows = [(1, 1, 3, 4, 1), (2, 2, 3, 0, 2), (3, 1, 2, 1, 1)]
+    played = spark.createDataFrame(rows, "match_id long, home_team_id long, away_team_id long, home_goals int, away_goals int")
+    played = played.withColumn("kickoff", F.expr("timestamp'2024-01-01 15:00:00' + make_interval(0, 0, 0, cast(match_id as int))"))
+    played = played.withColumn("match_date", F.to_date("kickoff")).withColumn("league_id", F.lit(7)).withColumn("season", F.lit(2024))
+    row = features.goal_features(features.wide_history(played)).where("match_id = 3").first()
+    assert (row["home_venue_avg_scored"], row["home_venue_avg_conceded"], row["away_venue_avg_scored"]) == (4.0, 1.0, 0.0)
+    assert row["scoring_trend"] == 0.1
+    prices = spark.createDataFrame([(2.0, 3.0, 4.0), (None, None, None)], "home_odds double, draw_odds double, away_odds double")
+    prices = prices.withColumns({f"{s}_prob_norm": F.lit(0.3) for s in ("home", "draw", "away")})
+    got = [(r["combined_attacking"], r["odds_diff"], r["home_prob_norm"]) for r in features.odds_block(prices).collect()]
+    assert got == [(0.75, -2.0, 0.3), (0.0, 0.0, 0.0)]
+
+
 def test_form_features_agree_with_form_totals(spark, root):
     a = features.features_form(spark, root).select("match_id", "home_points", "away_goals_conceded", "h2h_draws")
     b = form.form_totals(spark, root).select("match_id", "home_points", "away_goals_conceded")
