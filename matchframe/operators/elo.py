@@ -80,7 +80,7 @@ def _fold(batches: Iterator[pd.DataFrame], start: float, k: float, home_adv: flo
         })
 
 
-def schedule_components(matches: DataFrame, keys=("league_id", "phase"), max_rounds: int = 100) -> DataFrame:
+def schedule_components(matches: DataFrame, keys=("league_id", "phase")) -> DataFrame:
     """Connected components of each (pool, phase) schedule: (keys..., team_id, component), where the
     component is the smallest team id linked to the team by matches.  Label propagation: every round
     each team takes the smallest label among itself and its opponents, until nothing changes (the
@@ -91,7 +91,7 @@ def schedule_components(matches: DataFrame, keys=("league_id", "phase"), max_rou
     edges = edges.checkpoint(eager=True)
     labels = edges.select(*keys, F.col("src").alias("team_id")).distinct().withColumn("component", F.col("team_id"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         seen = (edges.join(labels.withColumnRenamed("team_id", "dst"), [*keys, "dst"])
                 .select(*keys, F.col("src").alias("team_id"), "component"))
         new = seen.unionByName(labels).groupBy(*keys, "team_id").agg(F.min("component").alias("component"))
@@ -142,7 +142,9 @@ def elo_ratings(matches: DataFrame, start: float = START, k: float = K_FACTOR,
         return ordered.mapInPandas(lambda it: _fold(it, start, k, home_advantage), ELO_SCHEMA)
     cols = cols.join(season_phases(cols), ["league_id", "season"]).checkpoint(eager=True)
     comps = schedule_components(cols)
-    with_comp = cols.join(comps.withColumnRenamed("team_id", "home_team_id"), ["league_id", "phase", "home_team_id"])
+    # a match without a home team belongs to its away team's component
+    known = cols.withColumn("team_id", F.coalesce("home_team_id", "away_team_id"))
+    with_comp = known.join(comps, ["league_id", "phase", "team_id"], "left").drop("team_id")
     phases = [r[0] for r in with_comp.select("phase").distinct().orderBy("phase").collect()]
     ratings = spark.createDataFrame([], "league_id long, team_id long, rating double")
     parts = []

@@ -76,14 +76,11 @@ def resolve_names(sources: DataFrame, teams: DataFrame, threshold: float = FUZZY
     return exact.unionByName(fuzzy)
 
 
-def apply_aliases(df: DataFrame, column: str, aliases: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:
     """Replace whole names in ``column`` that appear in an alias table (alias, name); others pass through.
 
-    The alias table is a caller's lookup; it is broadcast after checking its size.
+    The alias table may have any size; Spark picks the join by what it measures.
     """
-    n = aliases.count()
-    if n > max_rows:
-        raise ValueError(f"alias table of {n} rows exceeds the broadcast bound {max_rows}")
     lookup = aliases.select(F.col("alias").alias("_alias"), F.col("name").alias("_name")).dropDuplicates(["_alias"])
-    j = df.join(F.broadcast(lookup), df[column] == F.col("_alias"), "left")
+    j = df.join(lookup, df[column] == F.col("_alias"), "left")
     return j.withColumn(column, F.coalesce(F.col("_name"), F.col(column))).drop("_alias", "_name")

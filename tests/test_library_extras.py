@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from matchframe.operators.ml import select_features
+from matchframe.operators.elo import elo_ratings
 from matchframe.operators.names import apply_aliases
 from matchframe.sources import season_files as sf
 
@@ -62,3 +63,14 @@ def test_model_round_trip_gives_equal_predictions(spark, root, scratch_dir):
     b = ml.probabilities(t.models["outcome"].transform(ready)).select("match_id", "p")
     assert feats == t.features
     assert a.exceptAll(b).count() == 0
+
+
+def test_split_elo_keeps_matches_without_a_home_team(spark):
+    """Five made-up matches, one without a home team, rate alike with and without the split."""
+    rows = [(1, 1, 2, 2, 0), (2, None, 2, 1, 1), (3, 3, 4, 0, 1), (4, 2, 1, 3, 1), (5, 4, 3, 2, 2)]
+    matches = spark.createDataFrame(rows, "match_id long, home_team_id long, away_team_id long, home_goals int, away_goals int")
+    matches = matches.selectExpr("*", "7L AS league_id", "2024 AS season",
+                                 "timestamp'2024-01-01 15:00:00' + make_interval(0, 0, 0, cast(match_id as int)) AS kickoff")
+    rated = [sorted((r["match_id"], round(r["home_elo_after"], 6), round(r["away_elo_after"], 6))
+                    for r in elo_ratings(matches, split_above=bound).collect()) for bound in (100, 1)]
+    assert len(rated[0]) == 5 and rated[0] == rated[1]
