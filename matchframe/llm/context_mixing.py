@@ -1,4 +1,4 @@
-"""Score texts with a bitwise language model: logistic mixing of hashed-context predictors.
+"""Score texts with a bitwise language model: logistic mixing of context predictors.
 
 Every byte is predicted bit by bit.  Several contexts (the byte before it, the three before it, the whole
 beginning of the word) each look up how often the next bit was 1, leaning on the shorter context where they have
@@ -7,121 +7,118 @@ log-odds; an adaptive map corrects the mixer's remaining bias.  The bits' probab
 text, as in a compressor of that family.
 
 The contexts lie within words, so a word has one probability wherever it stands.  The corpus is therefore
-reduced to blocks of distinct words with counts, and both training and scoring touch each distinct word of a
-block once.  Word counts over the whole corpus, which also give a unigram baseline, are summed in hash
-buckets and sent back to the blocks; no vocabulary is ever in one place.  The model itself has a fixed size.
+reduced to blocks of distinct words with counts, and both training and scoring touch each distinct beginning of
+a block's words once.  Counts of contexts and words over the whole corpus are summed in hash buckets, and every block gets
+back those that it asked for.  What the model knows grows with the corpus and is never in one place.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import FOLDED, SPACED_WORD, blocks, flat_text, mixed, powers, ragged, span_hashes, word_spans
+from matchframe.llm.arrays import FOLDED, HASH_BYTES, SPACED_WORD, blocks, flat_text, mixed, powers, ragged, span_hashes, word_spans
 from matchframe.operators.indexing import shared
 from matchframe.sources.tables import read_table
 
 BLOCK_TEXT = 16 << 20      # text whose distinct words are kept together
-SLOTS = 1 << 23            # counters of all contexts
 REACH = (1, 3)             # bytes that the shorter contexts see
 ORDERS = len(REACH) + 1    # these and the word so far
 LEAN = (1, 2, 2)           # sightings that the next shorter context's opinion is worth
 GATES = 8                  # mixer weights: four levels of sightings, with and without both bits seen
 LEVELS = 24                # steps of the correcting map
 CHUNK = 1 << 15            # bytes predicted at a time
-PIECES = 64                # parts in which the counters are summed
-BUCKET_WORDS = 2_000_000   # word entries that a task sums at a time
-# counts that a byte can stand for: exact below 128, then steps of a fifth
-STEPS = np.r_[np.arange(128), 128 * 1.2 ** np.arange(1, 129)]
+BUCKET_KEYS = 1 << 20      # words or contexts that a task sums at a time, about
 END = np.uint64(1)         # stands for the end of a text
 
 
 # --- the model -------------------------------------------------------------------------------------------
 
-def word_contexts(flat: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Context hashes (ORDERS x bytes) of every byte; ``flat`` holds the words one after the other."""
-    starts = np.cumsum(counts) - counts
-    place = np.arange(len(flat)) - np.repeat(starts, counts)
-    out = np.empty((ORDERS, len(flat)), np.uint32)
-    window = np.zeros(len(flat), np.uint32)
+def context_keys(flat: np.ndarray, lengths: np.ndarray):
+    """Keys of every byte, one array per context: the context's hash, with the byte itself in the lowest eight bits.
+
+    ``flat`` holds the words one after the other.
+    """
+    starts = np.cumsum(lengths) - lengths
+    place = np.arange(len(flat)) - np.repeat(starts, lengths)
+    byte, high = flat.astype(np.uint64), ~np.uint64(255)
+    window = np.zeros(len(flat), np.uint64)
     for k in range(1, max(REACH) + 1):  # the k bytes before, as far as they are in the word
-        window[k:] |= np.where(place[k:] >= k, flat[:-k], 0).astype(np.uint32) << np.uint32(8 * (k - 1))
+        window[k:] |= np.where(place[k:] >= k, byte[:-k], np.uint64(0)) << np.uint64(8 * (k - 1))
         if k in REACH:
-            out[REACH.index(k)] = (window + np.uint32(k)) * np.uint32(0x9E3779B1)
+            yield mixed(window + np.uint64(k << 32)) & high | byte
     step = np.uint64(0x9E3779B97F4A7C15)
-    before = np.r_[np.uint64(0), np.cumsum((flat + np.uint64(1)) * powers(len(flat), step), dtype=np.uint64)[:-1]]
-    inverse = powers(len(flat), np.uint64(pow(int(step), -1, 2**64)))
-    head = np.repeat(starts, counts)
-    out[ORDERS - 1] = (mixed((before - before[head]) * inverse[head]) >> np.uint64(32)).astype(np.uint32)
-    return out
+    before = np.r_[np.uint64(0), np.cumsum((byte + np.uint64(1)) * powers(len(flat), step), dtype=np.uint64)[:-1]]
+    head = np.repeat(starts, lengths)
+    yield mixed((before - before[head]) * powers(len(flat), np.uint64(pow(int(step), -1, 2**64)))[head]) & high | byte
+
 
+def bit_counts(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """What each key's context has seen at the eight bits of the key's byte (9 x keys).
 
-def slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Counter of every context for the bits already known of the byte (``node``)."""
-    order = (np.arange(len(contexts), dtype=np.uint32) * np.uint32(0x632BE5AB))[:, None]
-    mixed_in = (contexts ^ (node * np.uint32(0x85EBCA6B))[None]) + order
-    mixed_in ^= mixed_in >> np.uint32(15)
-    return (mixed_in * np.uint32(0x2C1B3C6D)) >> np.uint32(32 - SLOTS.bit_length() + 1)
+    Row k < 8: how often bit k was the other one after the same bits before it; row 8: how often the byte came.
+    ``keys`` are sorted and distinct, and hold all that followed their contexts.
+    """
+    out = np.empty((9, len(keys)), np.float32)
+    out[8] = same = times
+    for k in range(7, -1, -1):
+        branch = keys >> np.uint64(8 - k)
+        first = np.flatnonzero(np.r_[True, branch[1:] != branch[:-1]])
+        total = np.repeat(np.add.reduceat(times, first), np.diff(np.r_[first, len(keys)]))
+        out[k], same = total - same, total
+    return out
 
 
-def chunks(flat: np.ndarray, counts: np.ndarray):
-    """Slices of whole words of about CHUNK bytes: first word, last word, bytes."""
-    ends, at = np.cumsum(counts), 0
-    while at < len(counts):
-        base = ends[at] - counts[at]
-        end = max(at + 1, int(np.searchsorted(ends, base + CHUNK, "right")))
-        yield at, end, flat[base:ends[end - 1]]
+def chunks(lengths: np.ndarray):
+    """Slices of whole words of about HASH_BYTES bytes: words, bytes."""
+    ends, at = np.cumsum(lengths), 0
+    while at < len(lengths):
+        base = ends[at] - lengths[at]
+        end = max(at + 1, int(np.searchsorted(ends, base + HASH_BYTES, "right")))
+        yield slice(at, end), slice(base, ends[end - 1])
         at = end
 
 
-def count_bits(flat: np.ndarray, counts: np.ndarray, weight: np.ndarray, table: np.ndarray) -> None:
-    """Add every word's bits, ``weight`` times each, to the counters (two per slot: zeros and ones)."""
-    for a, b, data in chunks(flat, counts):
-        contexts = word_contexts(data, counts[a:b])
-        times = np.tile(np.repeat(weight[a:b], counts[a:b]).astype(np.float32), ORDERS)
-        wide = data.astype(np.uint32)
-        for k in range(8):
-            node = (wide | np.uint32(256)) >> np.uint32(8 - k)
-            bit = (wide >> np.uint32(7 - k)) & np.uint32(1)
-            np.add.at(table, (slots(contexts, node) * np.uint32(2) + bit).reshape(-1).astype(np.int64), times)
+class Spelling:
+    """The words of a block as a tree: words that begin alike share their first bytes, which are predicted once."""
 
+    def __init__(self, flat: np.ndarray, lengths: np.ndarray):
+        self.starts = np.cumsum(lengths) - lengths
+        *shorter, longest = map(np.concatenate, zip(*(context_keys(flat[part], lengths[words]) for words, part in chunks(lengths))))
+        keys, self.node = np.unique(longest, return_inverse=True)
+        some = np.empty(len(keys), np.int64)
+        some[self.node] = np.arange(len(flat))  # a place of every node; its shorter contexts are the same at all of them
+        self.bytes = flat[some]
+        self.keys, self.which = zip(*(np.unique(x[some], return_inverse=True) for x in shorter), (keys, np.arange(len(keys))))
 
-_COUNT = STEPS.astype(np.float32)
+    def weights(self, times: np.ndarray) -> np.ndarray:
+        """How often each node comes when the words come ``times`` times."""
+        return np.bincount(self.node, np.repeat(times, np.diff(np.r_[self.starts, len(self.node)])), len(self.bytes))
 
-
-def rounded(totals: np.ndarray) -> np.ndarray:
-    """Counts as places in STEPS."""
-    return (np.searchsorted(STEPS, totals, "right") - 1).astype(np.uint8)
+    def parts(self, counts: list[np.ndarray]):
+        """Slices of nodes with the bit_counts of their keys (contexts x 9 x nodes)."""
+        for at in range(0, len(self.bytes), CHUNK):
+            part = slice(at, at + CHUNK)
+            yield part, np.stack([own[:, which[part]] for own, which in zip(counts, self.which)])
 
 
 class Mixer:
-    """Fixed-size model: bit counts per slot, mixer weights per bit and gate, and the correcting map.
+    """Mixer weights per bit and gate, and the correcting map."""
 
-    ``seen`` holds two bytes a slot, the rounded counts of zeros and ones as places in STEPS.
-    """
-
-    def __init__(self, seen: np.ndarray, weights: np.ndarray | None = None, bits: np.ndarray | None = None):
-        self.seen = seen.reshape(-1).view("<u2")
+    def __init__(self, weights: np.ndarray | None = None, bits: np.ndarray | None = None):
         if weights is None:
             weights = np.zeros((8, GATES, ORDERS + 1), np.float32)
             weights[:, :, ORDERS - 1] = 1  # to begin with, trust the longest context
         self.weights = weights
         self.map = np.zeros((256, LEVELS, 2), np.float64) if bits is None else bits  # bits seen and ones among them
 
-    def mix(self, k: int, contexts: np.ndarray, node: np.ndarray, bit: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-        """Log-odds of every context with a constant, the gate, and the mixed log-odds of bit ``k``.
-
-        In training ``bit`` is given and left out of the counts once, so that the weights suit unseen texts.
-        """
-        seen = self.seen.take(slots(contexts, node).astype(np.int64), mode="clip")
-        zeros, ones = (_COUNT.take(part.astype(np.int64), mode="clip") for part in (seen & 255, seen >> 8))
-        if bit is not None:
-            zeros, ones = np.maximum(zeros - (1 - bit), 0), np.maximum(ones - bit, 0)
+    def mix(self, k: int, zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Log-odds of every context with a constant, the gate, and the mixed log-odds of bit ``k``."""
         total = zeros + ones
-        x, p = np.empty((ORDERS + 1, len(node)), np.float32), np.float32(0.5)
+        x, p = np.empty((ORDERS + 1, zeros.shape[1]), np.float32), np.float32(0.5)
         for order, lean in enumerate(LEAN):
             x[order] = p = (ones[order] + np.float32(lean) * p) / (total[order] + np.float32(lean))
         x[ORDERS] = 0.5
@@ -129,24 +126,40 @@ class Mixer:
         x = np.log(x / (1 - x))
         x[ORDERS] = 0.3
         gate = np.searchsorted([1, 3, 7], total[-1], "right") + 4 * (np.minimum(zeros[-1], ones[-1]) > 0)
-        return x, gate, (self.weights[k] @ x)[gate, np.arange(len(node))]
+        return x, gate, (self.weights[k] @ x)[gate, np.arange(x.shape[1])]
+
+    @staticmethod
+    def bits(data: np.ndarray, seen: np.ndarray, left_out: int = 0):
+        """Every bit of the bytes: its number, the bits before it, itself, and how often each context saw 0 and 1.
+
+        ``seen`` holds the bytes' bit_counts by context (ORDERS x 9 x bytes).  The bit itself is left out of the
+        counts ``left_out`` times.
+        """
+        wide, same = data.astype(np.uint32), seen[:, 8]
+        for k in range(7, -1, -1):
+            bit = (wide >> np.uint32(7 - k)) & np.uint32(1)
+            other, own = seen[:, k], np.maximum(same - np.float32(left_out), 0)
+            yield k, (wide | np.uint32(256)) >> np.uint32(8 - k), bit, np.where(bit, other, own), np.where(bit, own, other)
+            same = same + other
 
     @staticmethod
     def level(odds: np.ndarray) -> np.ndarray:
         return np.clip(odds + LEVELS / 2, 0, LEVELS - 1).astype(np.int64)
 
-    def learn(self, flat: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> None:
-        """One online pass: after each chunk the weights move against its coding error, then the map counts its bits."""
+    def learn(self, words: Spelling, weight: np.ndarray, counts: list[np.ndarray]) -> None:
+        """One online pass: after each chunk the weights move against its coding error, then the map counts its bits.
+
+        Each bit is left out of its counts once, so that the weights suit unseen texts.
+        """
         past = np.full(self.weights.shape, 1e-4, np.float32)
-        for a, b, data in chunks(flat, counts):
-            contexts = word_contexts(data, counts[a:b])
-            times, wide = np.repeat(weight[a:b], counts[a:b]).astype(np.float32), data.astype(np.uint32)
-            for k in range(8):
-                node = (wide | np.uint32(256)) >> np.uint32(8 - k)
-                bit = ((wide >> np.uint32(7 - k)) & np.uint32(1)).astype(np.float32)
-                x, gate, odds = self.mix(k, contexts, node, bit)
-                error = np.zeros((GATES, len(data)), np.float32)
-                error[gate, np.arange(len(data))] = (bit - 1 / (1 + np.exp(-np.clip(odds, -20, 20)))) * times
+        for part, seen in words.parts(counts):
+            times = weight[part].astype(np.float32)
+            if not times.any():
+                continue
+            for k, node, bit, zeros, ones in self.bits(words.bytes[part], seen, left_out=1):
+                x, gate, odds = self.mix(k, zeros, ones)
+                error = np.zeros((GATES, len(times)), np.float32)
+                error[gate, np.arange(len(times))] = (bit - 1 / (1 + np.exp(-np.clip(odds, -20, 20)))) * times
                 slope = error @ x.T / times.sum()
                 past[k] += slope**2
                 self.weights[k] += 0.02 * slope / np.sqrt(past[k])
@@ -154,21 +167,17 @@ class Mixer:
                 self.map[..., 0] += np.bincount(cell, times, 256 * LEVELS).reshape(256, LEVELS)
                 self.map[..., 1] += np.bincount(cell, times * bit, 256 * LEVELS).reshape(256, LEVELS)
 
-    def log10(self, flat: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def log10(self, words: Spelling, counts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of every word."""
         centre = 1 / (1 + np.exp(-(np.arange(LEVELS) + 0.5 - LEVELS / 2)))
         corrected = (self.map[..., 1] + 4 * centre) / (self.map[..., 0] + 4)
-        out = np.empty(len(counts))
-        for a, b, data in chunks(flat, counts):
-            contexts = word_contexts(data, counts[a:b])
-            total, wide = np.zeros(len(data)), data.astype(np.uint32)
-            for k in range(8):
-                node = (wide | np.uint32(256)) >> np.uint32(8 - k)
-                odds = self.mix(k, contexts, node)[2]
+        out = np.zeros(len(words.bytes))
+        for part, seen in words.parts(counts):
+            for k, node, bit, zeros, ones in self.bits(words.bytes[part], seen):
+                odds = self.mix(k, zeros, ones)[2]
                 p = 0.5 / (1 + np.exp(-np.clip(odds, -20, 20))) + 0.5 * corrected[node, self.level(odds)]
-                total += np.log10(np.where((wide >> np.uint32(7 - k)) & np.uint32(1) > 0, p, 1 - p))
-            out[a:b] = np.add.reduceat(total, np.cumsum(counts[a:b]) - counts[a:b])
-        return out
+                out[part] += np.log10(np.where(bit, p, 1 - p))
+        return np.add.reduceat(out[words.node], words.starts)
 
 
 # --- the corpus in blocks of distinct words --------------------------------------------------------------
@@ -180,6 +189,15 @@ def _packed(values: np.ndarray) -> bytes:
     return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
+def _packed_keys(keys: np.ndarray) -> bytes:
+    """Compressed sorted keys: the steps between them are shorter than they are."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(data, "<u8"), dtype=np.uint64)
+
+
 def _unpacked(data: bytes, kind) -> np.ndarray:
     import zstandard
 
@@ -215,100 +233,86 @@ def _digested(batches):
         flat[inside] = np.where((text >= 65) & (text <= 90), text + 32, text)
         flat[last[end_word]] = 0
         yield pa.RecordBatch.from_arrays(
-            [pa.array([(part << 32) + n], pa.int64()), pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id")),
+            [*[pa.array([x], pa.int64()) for x in ((part << 32) + n, int(times.sum()), len(flat))], pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id")),
              pa.array([(~learn).tolist()], pa.list_(pa.bool_())),
-             *[pa.array([_packed(x)], pa.binary()) for x in (counts.astype("<u4") + np.uint32(1), refs, hashes, times.astype("<u4"), (lengths + 1).astype("<u4"), flat)]],
-            ["block", "ids", "held", "tokens", "refs", "hashes", "times", "lengths", "letters"])
-
-
-def _words(row_times, row_lengths, row_letters):
-    """Words of a block that the model learns from: letters, lengths and weights."""
-    times, lengths, letters = _unpacked(row_times, "<u4"), _unpacked(row_lengths, "<u4").astype(np.int64), _unpacked(row_letters, "u1")
-    used = times > 0
-    starts = np.cumsum(lengths) - lengths
-    return letters[ragged(starts[used], lengths[used])], lengths[used], times[used]
-
+             *[pa.array([x], pa.binary()) for x in (
+                 _packed(counts.astype("<u4") + np.uint32(1)), _packed(refs), _packed_keys(hashes), _packed(times.astype("<u4")),
+                 _packed((lengths + 1).astype("<u4")), _packed(flat))]],
+            ["block", "learned", "spelt", "ids", "held", "tokens", "refs", "hashes", "times", "lengths", "letters"])
 
-def _counted(batches):
-    """mapInArrow function: a task's counters, in PIECES parts."""
-    table = np.zeros(2 * SLOTS, np.float32)
-    for batch in batches:
-        for row in zip(*(batch.column(c) for c in ("times", "lengths", "letters"))):
-            count_bits(*_words(*(x.as_py() for x in row)), table)
-    parts = table.reshape(PIECES, -1)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(PIECES), pa.int32()), pa.array([_packed(p) for p in parts], pa.binary())], ["piece", "counters"])
 
-
-def _summed(table: pa.Table) -> pa.Table:
-    """applyInArrow function: the rounded sum of one part over all tasks."""
-    total = sum(_unpacked(x.as_py(), np.float32).astype(np.float64) for x in table.column("counters"))
-    return pa.table([table.column("piece").slice(0, 1), pa.array([rounded(total).tobytes()], pa.binary())], ["piece", "counters"])
-
-
-def train_mixer(store: DataFrame) -> tuple[Broadcast, np.ndarray, np.ndarray]:
-    """Fit the model to all words of the store that are not held out.
-
-    Counters are summed over all tasks.  Each task then adjusts the mixer on its own words, and the weights are
-    averaged by the number of words behind them.  Driver and tasks hold a model of fixed size.  Returns what a
-    Mixer is made of; the counts, its large part, are sent to the executors once.
-    """
-    context = store.sparkSession.sparkContext
-    words = store.select("times", "lengths", "letters")
-    rows = (words.mapInArrow(_counted, "piece int, counters binary").groupBy("piece")
-            .applyInArrow(_summed, "piece int, counters binary").collect())
-    table = np.zeros((PIECES, 2 * SLOTS // PIECES), np.uint8)
-    for piece, counters in rows:
-        table[piece] = np.frombuffer(counters, np.uint8)
-    counts, model = context.broadcast(table), Mixer(table)
-
-    def tuned(batches):
-        own, seen = Mixer(counts.value), 0.0
-        for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("times", "lengths", "letters"))):
-                letters, lengths, times = _words(*(x.as_py() for x in row))
-                if len(times):
-                    own.learn(letters, lengths, times)
-                    seen += times.sum()
-        values = np.r_[own.weights.reshape(-1).astype(np.float64) * seen, own.map.reshape(-1), seen]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["i", "value"])
-
-    sums = words.mapInArrow(tuned, "i int, value double").groupBy("i").agg(F.sum("value").alias("value")).toPandas()
-    if len(sums) and sums["value"][sums["i"] == sums["i"].max()].item() > 0:
-        values = sums.sort_values("i")["value"].to_numpy()
-        size = model.weights.size
-        return (counts, (values[:size] / values[-1]).reshape(model.weights.shape).astype(np.float32),
-                values[size:-1].reshape(model.map.shape))
-    return counts, model.weights, model.map
+def _keys(row: dict):
+    """Sorted distinct keys of a block with their counts in it: its words, then each context's keys."""
+    times, lengths = _unpacked(row["times"], "<u4"), _unpacked(row["lengths"], "<u4").astype(np.int64)
+    yield _unpacked_keys(row["hashes"]), times
+    words = Spelling(_unpacked(row["letters"], "u1"), lengths)
+    weight = words.weights(times)
+    for keys, which in zip(words.keys, words.which):
+        yield keys, np.bincount(which, weight, len(keys)).astype("<u4")
 
 
 def _dealer(buckets: int):
-    """mapInArrow function: a block's word hashes and counts by bucket."""
+    """mapInArrow function: a block's keys and counts by kind and bucket."""
+    edges = np.array([b * 2**64 // buckets for b in range(buckets)], np.uint64)
+
     def run(batches):
         for batch in batches:
-            for block, hashes, times in zip(*(batch.column(c) for c in ("block", "hashes", "times"))):
-                hashes, times = _unpacked(hashes.as_py(), "<u8"), _unpacked(times.as_py(), "<u4")
-                bounds = np.searchsorted(hashes, [np.uint64(b * 2**64 // buckets) for b in range(buckets)]).tolist() + [len(hashes)]
-                spans = [(b, x, y) for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if x < y]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b for b, _, _ in spans], pa.int32()), pa.array([block.as_py()] * len(spans), pa.int64()),
-                     *[pa.array([x[a:z].tobytes() for _, a, z in spans], pa.binary()) for x in (hashes, times)]],
-                    ["bucket", "block", "hashes", "times"])
+            for row in batch.to_pylist():
+                for kind, (keys, times) in enumerate(_keys(row)):
+                    bounds = np.searchsorted(keys, edges).tolist() + [len(keys)]
+                    spans = [(b, x, y) for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if x < y]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([kind] * len(spans), pa.int32()), pa.array([b for b, _, _ in spans], pa.int32()),
+                         pa.array([row["block"]] * len(spans), pa.int64()),
+                         *[pa.array([pack(x[a:z]) for _, a, z in spans], pa.binary()) for pack, x in ((_packed_keys, keys), (_packed, times))]],
+                        ["kind", "bucket", "block", "keys", "times"])
     return run
 
 
 def _totalled(table: pa.Table) -> pa.Table:
-    """applyInArrow function of a bucket: each block's words with their counts in the whole corpus."""
-    sent = [np.frombuffer(x.as_py(), "<u8") for x in table.column("hashes")]
-    times = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table.column("times")])
-    words, which = np.unique(np.concatenate(sent), return_inverse=True)
-    total = np.bincount(which, times, len(words)).astype("<i8")
-    bounds = np.r_[0, np.cumsum([len(x) for x in sent])].tolist()
-    back = total[which]
+    """applyInArrow function of a bucket: each block's keys with their counts in the whole corpus."""
+    sent = [_unpacked_keys(x.as_py()) for x in table.column("keys")]
+    times = np.concatenate([_unpacked(x.as_py(), "<u4") for x in table.column("times")])
+    keys, which = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(which, times, len(keys)).astype("<i8")
+    found = bit_counts(keys, total) if table.column("kind")[0].as_py() else total[None]
+    ends = np.cumsum([len(x) for x in sent]).tolist()
     first = np.zeros(len(sent), np.int64)
     first[0] = (total > 0).sum()
-    return pa.table([table.column("bucket"), table.column("block"),
-                     pa.array([back[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary()), pa.array(first)],
-                    ["bucket", "block", "totals", "distinct"])
+    return pa.table([*(table.column(c) for c in ("kind", "bucket", "block")),
+                     pa.array([_packed(found[:, which[a:b]].reshape(-1)) for a, b in zip([0, *ends], ends)], pa.binary()), pa.array(first)],
+                    ["kind", "bucket", "block", "totals", "distinct"])
+
+
+def _received(table: pa.Table, kind: int) -> np.ndarray:
+    """Counts in the whole corpus of a block's keys of one kind, in the order of the keys."""
+    rows = sorted((b, n) for n, (k, b) in enumerate(zip(table.column("kind").to_pylist(), table.column("bucket").to_pylist())) if k == kind)
+    found = [_unpacked(table.column("totals")[n].as_py(), "<f4" if kind else "<i8") for _, n in rows]
+    return np.concatenate([x.reshape(9 if kind else 1, -1) for x in found], axis=1)
+
+
+def _tuned(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Cogrouped function: a mixer adjusted on one block's words, times the number of words behind it."""
+    row, own = left.to_pylist()[0], Mixer()
+    letters, lengths, times = (_unpacked(row[c], k) for c, k in (("letters", "u1"), ("lengths", "<u4"), ("times", "<u4")))
+    lengths, seen = lengths.astype(np.int64), float(times.sum())
+    if seen:
+        words = Spelling(letters, lengths)
+        own.learn(words, words.weights(times), [_received(right, 1 + n) for n in range(ORDERS)])
+    values = np.r_[own.weights.reshape(-1).astype(np.float64) * seen, own.map.reshape(-1), seen]
+    return pa.table([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["i", "value"])
+
+
+def train_mixer(store: DataFrame, totals: DataFrame) -> Mixer:
+    """Fit the mixer to all words of the store that are not held out: the mean of the blocks' mixers."""
+    sums = (store.select("block", "times", "lengths", "letters").groupBy("block").cogroup(totals.groupBy("block"))
+            .applyInArrow(_tuned, "i int, value double").groupBy("i").agg(F.sum("value").alias("value")).toPandas())
+    model = Mixer()
+    values = sums.sort_values("i")["value"].to_numpy()
+    if not len(values) or not values[-1]:
+        return model
+    size = model.weights.size
+    return Mixer((values[:size] / values[-1]).reshape(model.weights.shape).astype(np.float32), values[size:-1].reshape(model.map.shape))
 
 
 def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
@@ -323,41 +327,34 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blobs = ["tokens", "refs", "hashes", "times", "lengths", "letters"]
-    store = shared(texts.mapInArrow(_digested, f"block bigint, ids array<{id_type}>, held array<boolean>, " + ", ".join(f"{c} binary" for c in blobs)))
-    counts, weights, bits = train_mixer(store)
-    entries = store.agg(F.sum(F.length("hashes"))).first()[0] or 0
-    totals = shared(store.select("block", "hashes", "times").mapInArrow(
-        _dealer(1 + entries // (8 * BUCKET_WORDS)), "bucket int, block bigint, hashes binary, times binary")
-        .groupBy("bucket").applyInArrow(_totalled, "bucket int, block bigint, totals binary, distinct bigint"))
-    distinct = totals.agg(F.sum("distinct")).first()[0] or 0
-    learned = store.select("block", "times").mapInArrow(_learned, "n bigint").agg(F.sum("n")).first()[0] or 0
+    store = shared(texts.mapInArrow(_digested, f"block bigint, learned bigint, spelt bigint, ids array<{id_type}>, held array<boolean>, "
+                                    + ", ".join(f"{c} binary" for c in blobs)))
+    learned, spelt = (x or 0 for x in store.agg(F.sum("learned"), F.sum("spelt")).first())
+    totals = shared(store.select("block", "hashes", "times", "lengths", "letters").mapInArrow(
+        _dealer(1 + spelt // BUCKET_KEYS), "kind int, bucket int, block bigint, keys binary, times binary")
+        .groupBy("kind", "bucket").applyInArrow(_totalled, "kind int, bucket int, block bigint, totals binary, distinct bigint"))
+    distinct = totals.where("kind = 0").agg(F.sum("distinct")).first()[0] or 0
+    model = train_mixer(store, totals)
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         row = {c: left.column(c)[0] for c in left.column_names}
         tokens, refs, lengths, letters = (_unpacked(row[c].as_py(), k) for c, k in
                                           (("tokens", "<u4"), ("refs", "<u4"), ("lengths", "<u4"), ("letters", "u1")))
-        order = np.argsort(right.column("bucket").to_numpy())
-        seen = np.concatenate([np.frombuffer(right.column("totals")[int(i)].as_py(), "<i8") for i in order])
+        seen = _received(right, 0)[0]
         lengths, ends = lengths.astype(np.int64), np.cumsum(tokens.astype(np.int64))
-        model = Mixer(counts.value, weights, bits)
-        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), model.log10(letters, lengths), seen > 0, lengths], axis=1)
+        spelt_out = model.log10(Spelling(letters, lengths), [_received(right, 1 + n) for n in range(ORDERS)])
+        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), spelt_out, seen > 0, lengths], axis=1)
         sums = np.add.reduceat(values[refs], np.r_[0, ends[:-1]], axis=0)
         return pa.table([row["ids"].values, row["held"].values, pa.array(tokens, pa.int64()), pa.array(sums[:, 2].astype(np.int64)),
                          pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(-sums[:, 1] / np.log10(2) / sums[:, 3])],
                         ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
-    result = store.drop("hashes", "times").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
+    result = store.drop("hashes", "times", "learned", "spelt").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
         scored, f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double")
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(int(learned)).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 
-def _learned(batches):
-    """mapInArrow function: tokens that each block learns from."""
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([int(_unpacked(x.as_py(), "<u4").sum()) for x in batch.column("times")], pa.int64())], ["n"])
-
-
 def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     """Score all documents with a model of those outside the held-out seventh."""
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7))

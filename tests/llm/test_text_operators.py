@@ -161,3 +161,21 @@ def test_likelihood_counts_words_of_the_whole_corpus(docs):
     got = context_mixing.score_texts(docs, held).collect()
     assert sorted((r["n_tokens"], round(r["base_score"], 4)) for r in got) == want
     assert all(r["score"] < 0 and r["train_tokens"] == total for r in got)
+
+
+def test_contexts_are_counted_apart_over_all_blocks():
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choice("abcdef") for _ in range(rng.randint(1, 6))) + " " for _ in range(300)]
+    seen, sent = collections.Counter(), []
+    for part in (vocabulary[:200], vocabulary[100:]):
+        flat, lengths = np.frombuffer("".join(part).encode(), np.uint8), np.array([len(w) for w in part])
+        sent.append(list(context_mixing.context_keys(flat, lengths))[-1])
+        seen.update((w[:i], format(ord(w[i]), "08b")[:k]) for w in part for i in range(len(w)) for k in range(9))
+    keys, which, times = np.unique(np.concatenate(sent), return_inverse=True, return_counts=True)
+    got = context_mixing.bit_counts(keys, times)[:, which[:len(sent[0])]]
+    want = []
+    for w in vocabulary[:200]:
+        for i, letter in enumerate(w):
+            bits = format(ord(letter), "08b")
+            want.append([*(seen[w[:i], bits[:k]] - seen[w[:i], bits[:k + 1]] for k in range(8)), seen[w[:i], bits]])
+    assert got.T.tolist() == want
