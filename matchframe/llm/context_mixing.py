@@ -6,9 +6,11 @@ seen little.  A logistic mixer, whose weights are chosen by how well the longest
 log-odds; an adaptive map corrects the mixer's remaining bias.  The bits' probabilities multiply to that of the
 text, as in a compressor of that family.
 
-The contexts lie within words, so a word has one probability wherever it stands.  The corpus is therefore
-reduced to blocks of distinct words with counts, and both training and scoring touch each distinct beginning of
-a block's words once.  Counts of contexts and words over the whole corpus are summed in hash buckets, and every block gets
+These contexts lie within words.  The corpus is therefore reduced to blocks of distinct words with counts, and both
+training and scoring touch each distinct beginning of a block's words once.  The word before is a context for
+the whole word: what followed it in training is weighed against the word's own probability.
+
+Counts of contexts, words and word pairs over the whole corpus are summed in hash buckets, and every block gets
 back those that it asked for.  What the model knows grows with the corpus and is never in one place.
 """
 
@@ -20,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchframe.llm.arrays import FOLDED, HASH_BYTES, SPACED_WORD, blocks, flat_text, mixed, powers, ragged, span_hashes, word_spans
+from matchframe.llm.arrays import FOLDED, HASH_BYTES, SPACED_WORD, blocks, flat_text, gram_hashes, mixed, powers, ragged, span_hashes, word_spans
 from matchframe.operators.indexing import shared
 from matchframe.sources.tables import read_table
 
@@ -28,6 +30,8 @@ BLOCK_TEXT = 16 << 20      # text whose distinct words are kept together
 REACH = (1, 3)             # bytes that the shorter contexts see
 ORDERS = len(REACH) + 1    # these and the word so far
 LEAN = (1, 2, 2)           # sightings that the next shorter context's opinion is worth
+PAIRS = ORDERS + 1         # kind of the keys of word pairs, after those of words and of the contexts
+PRIORS = 2.0 ** np.arange(20)  # sightings that a word's own probability may be worth after another word
 GATES = 8                  # mixer weights: four levels of sightings, with and without both bits seen
 LEVELS = 24                # steps of the correcting map
 CHUNK = 1 << 15            # bytes predicted at a time
@@ -180,6 +184,23 @@ class Mixer:
         return np.add.reduceat(out[words.node], words.starts)
 
 
+# --- the word before -------------------------------------------------------------------------------------
+
+def pair_keys(refs: np.ndarray, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Key of every word of the texts with the word before it; a text's first word follows the end of a text."""
+    ends = np.cumsum(lengths)
+    words = span_hashes(letters, ends - lengths, ends)[refs]
+    return gram_hashes(np.r_[words[-1], words], 2)
+
+
+def prior_fit(refs: np.ndarray, learn: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log-likelihood of the words to learn from under each of PRIORS, each word left out of the counts once."""
+    pairs, count = np.unique((np.roll(refs, 1).astype(np.uint64) << np.uint64(32) | refs)[learn], return_counts=True)
+    first, second = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    alone = np.maximum(times[second] - 1, 0.5) / max(times.sum(), 1)
+    return np.array([count @ np.log((count - 1 + prior * alone) / (np.maximum(times[first] - 1, count - 1) + prior)) for prior in PRIORS])
+
+
 # --- the corpus in blocks of distinct words --------------------------------------------------------------
 
 def _packed(values: np.ndarray) -> bytes:
@@ -223,7 +244,8 @@ def _digested(batches):
         inside[bounds - 1] = False
         refs[inside] = word
         learn = ~np.asarray(block.column("held_out").to_pylist(), bool)
-        times = np.bincount(refs[np.repeat(learn, counts + 1)], minlength=len(hashes))
+        learned = np.repeat(learn, counts + 1)
+        times = np.bincount(refs[learned], minlength=len(hashes))
         lengths = np.r_[0, ends - starts][sample]
         flat = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)
         last = np.cumsum(lengths + 1) - 1
@@ -233,22 +255,26 @@ def _digested(batches):
         flat[inside] = np.where((text >= 65) & (text <= 90), text + 32, text)
         flat[last[end_word]] = 0
         yield pa.RecordBatch.from_arrays(
-            [*[pa.array([x], pa.int64()) for x in ((part << 32) + n, int(times.sum()), len(flat))], pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id")),
+            [*[pa.array([x], pa.int64()) for x in ((part << 32) + n, int(times.sum()), len(flat))],
+             pa.array([prior_fit(refs, learned, times)], pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id")),
              pa.array([(~learn).tolist()], pa.list_(pa.bool_())),
              *[pa.array([x], pa.binary()) for x in (
                  _packed(counts.astype("<u4") + np.uint32(1)), _packed(refs), _packed_keys(hashes), _packed(times.astype("<u4")),
                  _packed((lengths + 1).astype("<u4")), _packed(flat))]],
-            ["block", "learned", "spelt", "ids", "held", "tokens", "refs", "hashes", "times", "lengths", "letters"])
+            ["block", "learned", "spelt", "priors", "ids", "held", "tokens", "refs", "hashes", "times", "lengths", "letters"])
 
 
 def _keys(row: dict):
-    """Sorted distinct keys of a block with their counts in it: its words, then each context's keys."""
+    """Sorted distinct keys of a block with their counts in it: its words, each context's keys, its word pairs."""
     times, lengths = _unpacked(row["times"], "<u4"), _unpacked(row["lengths"], "<u4").astype(np.int64)
     yield _unpacked_keys(row["hashes"]), times
     words = Spelling(_unpacked(row["letters"], "u1"), lengths)
     weight = words.weights(times)
     for keys, which in zip(words.keys, words.which):
         yield keys, np.bincount(which, weight, len(keys)).astype("<u4")
+    learned = np.repeat(~np.array(row["held"], bool), _unpacked(row["tokens"], "<u4"))
+    keys, which = np.unique(pair_keys(_unpacked(row["refs"], "<u4"), _unpacked(row["letters"], "u1"), lengths), return_inverse=True)
+    yield keys, np.bincount(which, learned, len(keys)).astype("<u4")
 
 
 def _dealer(buckets: int):
@@ -275,7 +301,7 @@ def _totalled(table: pa.Table) -> pa.Table:
     times = np.concatenate([_unpacked(x.as_py(), "<u4") for x in table.column("times")])
     keys, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, times, len(keys)).astype("<i8")
-    found = bit_counts(keys, total) if table.column("kind")[0].as_py() else total[None]
+    found = bit_counts(keys, total) if 0 < table.column("kind")[0].as_py() < PAIRS else total[None]
     ends = np.cumsum([len(x) for x in sent]).tolist()
     first = np.zeros(len(sent), np.int64)
     first[0] = (total > 0).sum()
@@ -287,8 +313,8 @@ def _totalled(table: pa.Table) -> pa.Table:
 def _received(table: pa.Table, kind: int) -> np.ndarray:
     """Counts in the whole corpus of a block's keys of one kind, in the order of the keys."""
     rows = sorted((b, n) for n, (k, b) in enumerate(zip(table.column("kind").to_pylist(), table.column("bucket").to_pylist())) if k == kind)
-    found = [_unpacked(table.column("totals")[n].as_py(), "<f4" if kind else "<i8") for _, n in rows]
-    return np.concatenate([x.reshape(9 if kind else 1, -1) for x in found], axis=1)
+    value, height = ("<f4", 9) if 0 < kind < PAIRS else ("<i8", 1)
+    return np.concatenate([_unpacked(table.column("totals")[n].as_py(), value).reshape(height, -1) for _, n in rows], axis=1)
 
 
 def _tuned(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -305,7 +331,8 @@ def _tuned(left: pa.Table, right: pa.Table) -> pa.Table:
 
 def train_mixer(store: DataFrame, totals: DataFrame) -> Mixer:
     """Fit the mixer to all words of the store that are not held out: the mean of the blocks' mixers."""
-    sums = (store.select("block", "times", "lengths", "letters").groupBy("block").cogroup(totals.groupBy("block"))
+    sums = (store.select("block", "times", "lengths", "letters").groupBy("block")
+            .cogroup(totals.where(F.col("kind").between(1, ORDERS)).groupBy("block"))
             .applyInArrow(_tuned, "i int, value double").groupBy("i").agg(F.sum("value").alias("value")).toPandas())
     model = Mixer()
     values = sums.sort_values("i")["value"].to_numpy()
@@ -327,10 +354,11 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blobs = ["tokens", "refs", "hashes", "times", "lengths", "letters"]
-    store = shared(texts.mapInArrow(_digested, f"block bigint, learned bigint, spelt bigint, ids array<{id_type}>, held array<boolean>, "
+    store = shared(texts.mapInArrow(_digested, f"block bigint, learned bigint, spelt bigint, priors array<double>, ids array<{id_type}>, held array<boolean>, "
                                     + ", ".join(f"{c} binary" for c in blobs)))
-    learned, spelt = (x or 0 for x in store.agg(F.sum("learned"), F.sum("spelt")).first())
-    totals = shared(store.select("block", "hashes", "times", "lengths", "letters").mapInArrow(
+    learned, spelt, *fits = (x or 0 for x in store.agg(F.sum("learned"), F.sum("spelt"), *[F.sum(F.col("priors")[i]) for i in range(len(PRIORS))]).first())
+    prior = PRIORS[int(np.argmax(fits))]
+    totals = shared(store.drop("ids", "learned", "spelt", "priors").mapInArrow(
         _dealer(1 + spelt // BUCKET_KEYS), "kind int, bucket int, block bigint, keys binary, times binary")
         .groupBy("kind", "bucket").applyInArrow(_totalled, "kind int, bucket int, block bigint, totals binary, distinct bigint"))
     distinct = totals.where("kind = 0").agg(F.sum("distinct")).first()[0] or 0
@@ -343,13 +371,17 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
         seen = _received(right, 0)[0]
         lengths, ends = lengths.astype(np.int64), np.cumsum(tokens.astype(np.int64))
         spelt_out = model.log10(Spelling(letters, lengths), [_received(right, 1 + n) for n in range(ORDERS)])
-        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), spelt_out, seen > 0, lengths], axis=1)
-        sums = np.add.reduceat(values[refs], np.r_[0, ends[:-1]], axis=0)
-        return pa.table([row["ids"].values, row["held"].values, pa.array(tokens, pa.int64()), pa.array(sums[:, 2].astype(np.int64)),
-                         pa.array(sums[:, 0]), pa.array(sums[:, 1]), pa.array(-sums[:, 1] / np.log10(2) / sums[:, 3])],
+        pairs = _received(right, PAIRS)[0][np.unique(pair_keys(refs, letters, lengths), return_inverse=True)[1]]
+        own = spelt_out[refs] + np.log10(prior)
+        together = np.where(pairs > 0, np.log10(np.maximum(pairs, 1) + 10**own), own) - np.log10(seen[np.roll(refs, 1)] + prior)
+        values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), seen > 0, lengths], axis=1)
+        starts = np.r_[0, ends[:-1]]
+        sums, score = np.add.reduceat(values[refs], starts, axis=0), np.add.reduceat(together, starts)
+        return pa.table([row["ids"].values, row["held"].values, pa.array(tokens, pa.int64()), pa.array(sums[:, 1].astype(np.int64)),
+                         pa.array(sums[:, 0]), pa.array(score), pa.array(-score / np.log10(2) / sums[:, 2])],
                         ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
-    result = store.drop("hashes", "times", "learned", "spelt").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
+    result = store.drop("hashes", "times", "learned", "spelt", "priors").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
         scored, f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double")
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(int(learned)).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")

@@ -179,3 +179,14 @@ def test_contexts_are_counted_apart_over_all_blocks():
             bits = format(ord(letter), "08b")
             want.append([*(seen[w[:i], bits[:k]] - seen[w[:i], bits[:k + 1]] for k in range(8)), seen[w[:i], bits]])
     assert got.T.tolist() == want
+
+
+def test_likelihood_depends_on_the_order_of_words(spark):
+    rng = random.Random(3)
+    chains = [[f"{a}{n}" for a in ("north", "east", "south", "west")] for n in range(20)]
+    texts = [" ".join(w for _ in range(10) for w in rng.choice(chains)) for _ in range(60)]
+    usual = " ".join(chains[4] + chains[7])
+    rows = [*enumerate(texts), (100, usual), (101, " ".join(reversed(usual.split())))]
+    got = {r["doc_id"]: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
+    assert got[100]["base_score"] == pytest.approx(got[101]["base_score"])
+    assert got[100]["score"] > got[101]["score"] + 3
