@@ -4,24 +4,25 @@ Exact matches (ignoring case) are an equi-join.  The remaining names are
 scored against every canonical name with the gestalt ratio 2M/T (M: characters
 in the longest common block, earliest on ties, plus those found recursively
 left and right of it), the best score winning and ties going to the smaller
-team id.  The canonical list is broadcast after a size check; each task streams
-its source names past it, skipping candidates whose cheap upper bounds cannot
-beat the best so far, so the result equals a full comparison without any pair
-frame being built.
+team id.  Both lists are cut into blocks of bounded size, and every pair of
+blocks is a piece of work for some task.  It yields each name's best match in
+the block, skipping candidates whose cheap upper bounds cannot beat the best so
+far; the best of those is the result of a full comparison.
 """
 
 from __future__ import annotations
 
 import difflib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FUZZY_THRESHOLD = 0.6
-MAX_BROADCAST_NAMES = 500_000
+from matchframe.operators.indexing import shared
 
-RESOLVED_SCHEMA = "source_name string, team_id long, team_name string, score double, method string"
+FUZZY_THRESHOLD = 0.6
+TEAM_BLOCK = 8192   # canonical names compared at a time, about
+NAME_BLOCK = 512    # source names compared with them, at most about
 
 
 def best_match(name: str, candidates) -> tuple:
@@ -39,41 +40,51 @@ def best_match(name: str, candidates) -> tuple:
     return best
 
 
-def resolve_names(sources: DataFrame, teams: DataFrame, threshold: float = FUZZY_THRESHOLD,
-                  max_broadcast: int = MAX_BROADCAST_NAMES) -> DataFrame:
+def resolve_names(sources: DataFrame, teams: DataFrame, threshold: float = FUZZY_THRESHOLD) -> DataFrame:
     """Map each distinct ``source_name`` onto (team_id, team_name, score, method).
 
     ``teams`` holds team_id and team_name (trimmed here).  Methods: exact (case-insensitive equality,
     smallest id), fuzzy (best ratio >= threshold), unmatched (ids null, best score kept).
     """
-    spark = sources.sparkSession
     names = sources.select("source_name").distinct()
     canon = teams.select("team_id", F.regexp_replace("team_name", r"^\s+|\s+$", "").alias("team_name"))
     exact = (names.join(canon, F.lower(names["source_name"]) == F.lower(canon["team_name"]))
              .groupBy("source_name").agg(F.min_by(F.struct("team_id", "team_name"), "team_id").alias("t"))
              .select("source_name", "t.team_id", "t.team_name", F.lit(1.0).alias("score"),
                      F.lit("exact").alias("method")))
-    rest = names.join(exact.select("source_name"), "source_name", "left_anti")
-    n = canon.count()
-    if n > max_broadcast:
-        raise ValueError(f"{n} canonical names exceed the broadcast bound {max_broadcast}; "
-                         "resolve per league instead")
-    listing = sorted((int(r["team_id"]), r["team_name"]) for r in canon.collect())
-    shared = spark.sparkContext.broadcast(listing)
+    rest = shared(names.join(exact.select("source_name"), "source_name", "left_anti"))
+    best = _best_matches(rest, canon).groupBy("source_name").agg(
+        F.min(F.struct((-F.col("score")).alias("distance"), "team_id", "team_name")).alias("t"))
+    score = -F.col("t.distance")
+    fuzzy = best.select("source_name", *[F.when(score >= threshold, F.col(f"t.{c}")).alias(c) for c in ("team_id", "team_name")],
+                        score.alias("score"), F.when(score >= threshold, "fuzzy").otherwise("unmatched").alias("method"))
+    return exact.unionByName(fuzzy)
+
+
+def _best_matches(names: DataFrame, canon: DataFrame) -> DataFrame:
+    """Best match of every name in every block of canonical names: source_name, team_id, team_name, score."""
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    team_blocks = 1 + canon.count() // TEAM_BLOCK
+    name_blocks = max(1 + names.count() // NAME_BLOCK, 4 * tasks)
+    teams = (canon.where("team_id is not null and team_name is not null")
+             .groupBy(F.pmod(F.xxhash64("team_id", "team_name"), F.lit(team_blocks)).alias("team_block"))
+             .agg(F.array_sort(F.collect_list(F.struct(F.col("team_id").cast("long").alias("team_id"), "team_name"))).alias("teams")))
+    pieces = (names.groupBy(F.pmod(F.xxhash64("source_name"), F.lit(name_blocks)).alias("name_block"))
+              .agg(F.collect_list("source_name").alias("names"))
+              .withColumn("team_block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(team_blocks - 1).cast("long"))))
+              .join(teams, "team_block", "left")
+              .repartition(max(tasks, name_blocks * team_blocks // 64), "name_block", "team_block"))
 
     def score(batches):
-        candidates = shared.value
-        for pdf in batches:
-            out = [(s, *best_match(s, candidates)) for s in pdf["source_name"]]
-            res = pd.DataFrame(out, columns=["source_name", "team_id", "team_name", "score"])
-            ok = res["score"] >= threshold
-            res["method"] = ok.map({True: "fuzzy", False: "unmatched"})
-            res.loc[~ok, ["team_id", "team_name"]] = None
-            res["team_id"] = res["team_id"].astype("Int64")
-            yield res
-
-    fuzzy = rest.mapInPandas(score, RESOLVED_SCHEMA)
-    return exact.unionByName(fuzzy)
+        for batch in batches:
+            for some, teams in zip(batch.column("names"), batch.column("teams")):
+                candidates = [(t["team_id"], t["team_name"]) for t in teams.as_py() or []]
+                found = [(name, *best_match(name, candidates)) for name in some.as_py()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.int64(), pa.string(), pa.float64()))],
+                    ["source_name", "team_id", "team_name", "score"])
+
+    return pieces.select("names", "teams").mapInArrow(score, "source_name string, team_id long, team_name string, score double")
 
 
 def apply_aliases(df: DataFrame, column: str, aliases: DataFrame) -> DataFrame:

@@ -85,3 +85,12 @@ def test_features_goals_matches_reference(spark, root, duck):
     from matchframe.plans import features
     from tests.compare import assert_same
     assert assert_same(features.features_goals(spark, root), duck, features.FEATURES_GOALS_SQL) > 0
+
+
+def test_names_are_matched_among_any_number_of_teams(spark):
+    teams = spark.range(500_001).select(F.col("id").alias("team_id"), F.concat(F.lit("club "), F.hex("id")).alias("team_name"))
+    src = spark.createDataFrame([("Club 7A120",), ("club 7A12x",), ("&",)], "source_name string")
+    got = {r["source_name"]: r for r in resolve_names(src, teams).collect()}
+    assert (got["Club 7A120"]["team_id"], got["Club 7A120"]["method"]) == (0x7A120, "exact")
+    assert (got["club 7A12x"]["team_id"], got["club 7A12x"]["method"]) == (0x7A12, "fuzzy")
+    assert (got["&"]["team_id"], got["&"]["method"], got["&"]["score"]) == (None, "unmatched", 0.0)
