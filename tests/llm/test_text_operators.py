@@ -127,6 +127,20 @@ def test_token_segments_give_back_any_document():
         assert (segment.document(2) == ids[5:70_005]).all() and not len(segment.document(0))
 
 
+def test_special_tokens_in_a_text_are_encoded_as_by_the_library(tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    library = Tokenizer(models.BPE({c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}, []))
+    library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    library.add_special_tokens(["<|endoftext|>"])
+    library.save(str(tmp_path / "bytes.json"))
+    # made up for the test
+    made_up = ["one <|endoftext|> two", "x<|endoftext|>y  z", "\n\n<|endoftext|>", "plain words"]
+    ids, counts = token_files.WordEncoder(str(tmp_path / "bytes.json")).encode(*flat_text(pa.array(made_up)), end_id=2)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [[*library.encode(t).ids, 2] for t in made_up]
+    assert (ids == 256).sum() == 3
+
+
 def test_bundles_give_back_single_records():
     records = [warc_bundles.warc_record(i, f"http://site.example/{i}", "2024-01-01T00:00:00Z", b"x" * 90_000 * (i % 3)) for i in range(9)]
     data, index = warc_bundles.write_bundle(records)
