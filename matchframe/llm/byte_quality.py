@@ -22,7 +22,7 @@ DIMENSIONS = 8
 FILTERS = 24
 REPEAT_DISTANCES = range(1, 29)
 SLICE_CELLS = 1 << 13       # cells handled at a time
-EPOCHS = 14
+STEPS = 900
 BATCH = 64
 SAMPLE = 2500               # labelled texts of each class used for training, at most
 LONGEST_SAMPLE = 1 << 19    # bytes of a text used for training, at most
@@ -97,35 +97,33 @@ class ByteNetwork:
         laid = [cells_of(*_joined([t])) for t in texts]
         weights = {"bytes": self.bytes, "filters": self.filters, "shifts": self.shifts, "out": self.out}
         mean, square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
-        lane, step = np.arange(FILTERS), 0
-        total = EPOCHS * -(-len(texts) // BATCH)
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(texts))
-            for start in range(0, len(order), BATCH):
-                rows = order[start:start + BATCH]
-                cells, repeats = (np.concatenate([laid[r][k] for r in rows]) for k in (0, 1))
-                firsts = np.r_[0, np.cumsum([len(laid[r][1]) for r in rows])]
-                peaks, place = self.pooled(cells, repeats, firsts)
-                error = (1 / (1 + np.exp(-(peaks @ self.out + self.bias))) - labels[rows]).astype(np.float32) / len(rows)
-                back = error[:, None] * self.out * (peaks > 0)
-                slopes = {"out": peaks.T @ error + 1e-4 * self.out, "shifts": back.sum(axis=0), "bytes": np.zeros_like(self.bytes),
-                          "filters": np.empty_like(self.filters)}
-                for side in (0, 1):
-                    at = (place + side).ravel()
-                    seen = self.inputs(cells[at], repeats[at]).reshape(*place.shape, -1)
-                    slopes["filters"][side] = np.einsum("rfd,rf->df", seen, back) + 1e-4 * self.filters[side]
-                    moved = back[:, :, None] * self.filters[side][:-1].T[None]
-                    index = cells[at].ravel()
-                    for d in range(DIMENSIONS):
-                        slopes["bytes"][:, d] += np.bincount(index, moved.reshape(-1, DIMENSIONS)[:, d], 256)
-                slopes["bytes"][0] = 0
-                step += 1
-                rate = 0.01 * min(1, 2 * (1 - step / (total + 1)))
-                for k, slope in slopes.items():
-                    mean[k] += 0.1 * (slope - mean[k])
-                    square[k] += 0.01 * (slope**2 - square[k])
-                    weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
-                self.bias -= np.float32(rate * 5 * error.sum())
+        order = np.zeros(0, np.int64)
+        for step in range(1, STEPS + 1):
+            if len(order) < BATCH:
+                order = np.r_[order, rng.permutation(len(texts))]
+            rows, order = order[:BATCH], order[BATCH:]
+            cells, repeats = (np.concatenate([laid[r][k] for r in rows]) for k in (0, 1))
+            firsts = np.r_[0, np.cumsum([len(laid[r][1]) for r in rows])]
+            peaks, place = self.pooled(cells, repeats, firsts)
+            error = (1 / (1 + np.exp(-(peaks @ self.out + self.bias))) - labels[rows]).astype(np.float32) / len(rows)
+            back = error[:, None] * self.out * (peaks > 0)
+            slopes = {"out": peaks.T @ error + 1e-4 * self.out, "shifts": back.sum(axis=0), "bytes": np.zeros_like(self.bytes),
+                      "filters": np.empty_like(self.filters)}
+            for side in (0, 1):
+                at = (place + side).ravel()
+                seen = self.inputs(cells[at], repeats[at]).reshape(*place.shape, -1)
+                slopes["filters"][side] = np.einsum("rfd,rf->df", seen, back) + 1e-4 * self.filters[side]
+                moved = back[:, :, None] * self.filters[side][:-1].T[None]
+                index = cells[at].ravel()
+                for d in range(DIMENSIONS):
+                    slopes["bytes"][:, d] += np.bincount(index, moved.reshape(-1, DIMENSIONS)[:, d], 256)
+            slopes["bytes"][0] = 0
+            rate = 0.01 * min(1, 2 * (1 - step / (STEPS + 1)))
+            for k, slope in slopes.items():
+                mean[k] += 0.1 * (slope - mean[k])
+                square[k] += 0.01 * (slope**2 - square[k])
+                weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+            self.bias -= np.float32(rate * 5 * error.sum())
 
     def calibrate(self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray) -> None:
         """Make scores probabilities in the corpus: a logistic fit of the labels to the raw outputs."""
