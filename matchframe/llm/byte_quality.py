@@ -30,7 +30,7 @@ THRESHOLD = 0.3
 
 
 def cells_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes in cells (each text followed by an empty one), the share of each cell that repeats, and the first cell of each text."""
+    """Bytes in cells (each text followed by an empty one), how much of each cell repeats (in fours), and the first cell of each text."""
     sizes = np.diff(offsets)
     counts = np.maximum(1, -(-sizes // CELL)) + 1
     firsts = np.r_[0, np.cumsum(counts)]
@@ -46,7 +46,7 @@ def cells_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         # eight bytes of 0 or 1 are added up by one multiplication
         eights = same.view(np.uint64) * np.uint64(0x0101010101010101) >> np.uint64(56)
         np.maximum(best, (eights[::2] + eights[1::2]).astype(np.uint8), out=best)
-    return flat.reshape(-1, CELL), best.astype(np.float32) / CELL, firsts
+    return flat.reshape(-1, CELL), best.astype(np.float32) / 4, firsts
 
 
 class ByteNetwork:
