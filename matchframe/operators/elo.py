@@ -119,6 +119,7 @@ def season_phases(matches: DataFrame) -> DataFrame:
 # Pools up to this many matches fold in one streamed task; larger ones are split into phases and
 # schedule components.
 SPLIT_ABOVE = 1_000_000
+NO_POOL = -2**63
 
 
 def elo_ratings(matches: DataFrame, start: float = START, k: float = K_FACTOR,
@@ -132,14 +133,15 @@ def elo_ratings(matches: DataFrame, start: float = START, k: float = K_FACTOR,
     """
     spark = matches.sparkSession
     ensure_checkpoint_dir(spark)
+    # matches without a pool value share a pool of their own, under an id that joins can match
     cols = matches.select(
-        "match_id", F.col(pool).alias("league_id"), F.coalesce(F.col("season"), F.lit(0)).alias("season"),
+        "match_id", F.coalesce(F.col(pool), F.lit(NO_POOL)).alias("league_id"), F.coalesce(F.col("season"), F.lit(0)).alias("season"),
         "home_team_id", "away_team_id", "kickoff", "home_goals", "away_goals",
     ).checkpoint(eager=True)
     largest = cols.groupBy("league_id").count().agg(F.max("count")).first()[0] or 0
     if largest <= split_above:
         ordered = cols.repartition("league_id").sortWithinPartitions("league_id", "kickoff", "match_id")
-        return ordered.mapInPandas(lambda it: _fold(it, start, k, home_advantage), ELO_SCHEMA)
+        return _without_pool_id(ordered.mapInPandas(lambda it: _fold(it, start, k, home_advantage), ELO_SCHEMA))
     cols = cols.join(season_phases(cols), ["league_id", "season"]).checkpoint(eager=True)
     comps = schedule_components(cols)
     # a match without a home team belongs to its away team's component
@@ -166,7 +168,11 @@ def elo_ratings(matches: DataFrame, start: float = START, k: float = K_FACTOR,
     out = parts[0] if parts else spark.createDataFrame([], ELO_SCHEMA)
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return _without_pool_id(out)
+
+
+def _without_pool_id(rated: DataFrame) -> DataFrame:
+    return rated.withColumn("league_id", F.nullif("league_id", F.lit(NO_POOL)))
 
 
 def _team_after(rated: DataFrame) -> DataFrame:

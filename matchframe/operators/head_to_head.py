@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAIR = ("pair_lo", "pair_hi")
+PAIR = ("pair_lo", "pair_hi", "alone")
 
 
 def head_to_head(matches: DataFrame, n: int = 5) -> DataFrame:
@@ -18,11 +18,10 @@ def head_to_head(matches: DataFrame, n: int = 5) -> DataFrame:
     n latest strictly earlier meetings; raw counts (no defaults applied)."""
     # a match against an unknown opponent is a pair of its own, so it never counts as a meeting
     known = F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-    lo = F.when(known, F.least("home_team_id", "away_team_id")).otherwise(-F.col("match_id"))
-    hi = F.when(known, F.greatest("home_team_id", "away_team_id")).otherwise(-F.col("match_id"))
+    lo, hi = F.least("home_team_id", "away_team_id"), F.greatest("home_team_id", "away_team_id")
     lo_home = F.col("home_team_id") == F.col("pair_lo")
     m = matches.select("match_id", "kickoff", "home_team_id", "away_team_id", "home_goals", "away_goals",
-                       lo.alias("pair_lo"), hi.alias("pair_hi"))
+                       lo.alias("pair_lo"), hi.alias("pair_hi"), F.when(~known, F.col("match_id")).alias("alone"))
     lo_goals = F.when(lo_home, F.col("home_goals")).otherwise(F.col("away_goals"))
     hi_goals = F.when(lo_home, F.col("away_goals")).otherwise(F.col("home_goals"))
     m = m.withColumns({"lo_goals": lo_goals, "hi_goals": hi_goals})

@@ -160,11 +160,12 @@ def players_dimension(player_feed: DataFrame) -> DataFrame:
 
 # --- injuries -----------------------------------------------------------------------------
 
-def injury_rows(injury_feed: DataFrame, first_id: int = 1) -> DataFrame:
+def injury_rows(injury_feed: DataFrame, first_id: int = 1, keep=()) -> DataFrame:
     """One appended row per listed injury per fetch, dated by the collection date.
 
     Ids are ``first_id`` plus a partition-local increasing id: unique and
     greater than any id below ``first_id`` without a single-task row count.
+    ``keep`` names columns of the feed to carry along.
     """
     resp = injury_feed.select("team_id", "fetched_at",
                               F.explode(F.from_json("body", INJURY_BODY_SCHEMA).getField("response")).alias("r"))
@@ -173,7 +174,7 @@ def injury_rows(injury_feed: DataFrame, first_id: int = 1) -> DataFrame:
         F.col("r.player.id").alias("player_id"), F.col("r.player.name").alias("player_name"),
         "team_id", F.col("r.player.type").alias("injury_type"), F.col("r.player.reason").alias("injury_reason"),
         F.to_date("fetched_at").alias("injury_date"), F.lit(None).cast("date").alias("expected_return_date"),
-        F.col("r.fixture.id").alias("related_match_id"),
+        F.col("r.fixture.id").alias("related_match_id"), *keep,
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "leagues", "teams", "season_rows", "fixture_feed", "lineup_feed", "player_feed",
     "injury_feed", "weather_feed", "odds_feed", "news_pages", "predictions",
+    "upcoming_feed", "upcoming_prices",
 )
 
 
