@@ -6,8 +6,8 @@ in the longest common block, earliest on ties, plus those found recursively
 left and right of it), the best score winning and ties going to the smaller
 team id.  Both lists are cut into blocks of bounded size, and every pair of
 blocks is a piece of work for some task.  It yields each name's best match in
-the block, skipping candidates whose cheap upper bounds cannot beat the best so
-far; the best of those is the result of a full comparison.
+the block, starting at its own length and ending where the length alone rules
+out a better score; the best of those is the result of a full comparison.
 """
 
 from __future__ import annotations
@@ -25,18 +25,36 @@ TEAM_BLOCK = 8192   # canonical names compared at a time, about
 NAME_BLOCK = 512    # source names compared with them, at most about
 
 
-def best_match(name: str, candidates) -> tuple:
-    """(team_id, team_name, score) of the best gestalt ratio; candidates sorted by team id."""
+def by_length(candidates) -> dict:
+    """Candidates (team_id, team_name) grouped by the length of their name."""
+    groups: dict = {}
+    for team in candidates:
+        groups.setdefault(len(team[1]), []).append(team)
+    return groups
+
+
+def best_match(name: str, groups: dict) -> tuple:
+    """(team_id, team_name, score) of the best gestalt ratio, ties to the smaller id; ``groups`` comes from ``by_length``.
+
+    A ratio is at most 2 * shorter / (both lengths).  Names are taken from the nearest length on, and the
+    search ends where this bound falls below the best score so far.
+    """
     best = (None, None, -1.0)
     sm = difflib.SequenceMatcher(None, autojunk=False)
-    sm.set_seq1(name)
-    for team_id, team_name in candidates:
-        sm.set_seq2(team_name)
-        if sm.real_quick_ratio() <= best[2] or sm.quick_ratio() <= best[2]:
-            continue
-        r = sm.ratio()
-        if r > best[2]:
-            best = (team_id, team_name, r)
+    sm.set_seq2(name)  # the matcher keeps what it learns about its second text
+    own = len(name)
+    bounds = sorted(((2.0 * min(own, n) / (own + n) if own + n else 1.0, n) for n in groups), reverse=True)
+    for bound, n in bounds:
+        if bound < best[2]:
+            break
+        for team_id, team_name in groups[n]:
+            sm.set_seq1(team_name)
+            if sm.quick_ratio() < best[2]:
+                continue
+            # the longest common block depends on the order of the texts, which is name first
+            r = difflib.SequenceMatcher(None, name, team_name, autojunk=False).ratio()
+            if r > best[2] or r == best[2] and team_id < best[0]:
+                best = (team_id, team_name, r)
     return best
 
 
@@ -78,7 +96,7 @@ def _best_matches(names: DataFrame, canon: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             for some, teams in zip(batch.column("names"), batch.column("teams")):
-                candidates = [(t["team_id"], t["team_name"]) for t in teams.as_py() or []]
+                candidates = by_length((t["team_id"], t["team_name"]) for t in teams.as_py() or [])
                 found = [(name, *best_match(name, candidates)) for name in some.as_py()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.string(), pa.int64(), pa.string(), pa.float64()))],

@@ -9,7 +9,7 @@ from matchframe.functions.football import clip_round_goals, outcome_letter
 from matchframe.operators import ledger as L
 from matchframe.operators.elo import elo_ratings
 from matchframe.operators.history import team_rows
-from matchframe.operators.indexing import shared
+from matchframe.operators.indexing import shared, with_ordered_index
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.plans.ratings import ELO_FOLD_CTES
 from matchframe.sources.fixture_feed import feed_as_of, played_matches, unplayed_fixtures
@@ -214,6 +214,37 @@ def matchup_insight(spark: SparkSession, root: str, as_of=None) -> DataFrame:
                     af.alias("away_form"), insight.alias("insight"))
 
 
+def probability_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per model version and outcome: how well its probability separates (ROC AUC) and fits (Brier score, log loss) what happened."""
+    s = settled_ledger(spark, root).filter("is_settled and prob_home is not null and prob_draw is not null and prob_away is not null")
+    return probability_scores(s.select("model_version", "actual_outcome", F.inline(F.array(
+        *[F.struct(F.lit(o).alias("outcome"), F.col(c).cast("double").alias("p")) for o, c in (("H", "prob_home"), ("D", "prob_draw"), ("A", "prob_away"))]))))
+
+
+def probability_scores(rows: DataFrame) -> DataFrame:
+    """The figures of ``probability_quality`` for rows (model_version, actual_outcome, outcome, p).
+
+    AUC comes from rank sums.  Rows are numbered in one distributed order, so a model version with most of all rows
+    is no task of its own; equal probabilities share their mean number.
+    """
+    hit = F.col("actual_outcome") == F.col("outcome")
+    rows = rows.select("model_version", "outcome", "p", hit.cast("int").alias("y"))
+    ranked = with_ordered_index(rows, ["model_version", "outcome", "p"], name="place")
+    q = F.greatest(F.when(F.col("y") == 1, F.col("p")).otherwise(1 - F.col("p")), F.lit(1e-15))
+    values = ranked.groupBy("model_version", "outcome", "p").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("positives"), F.min("place").alias("first"),
+        F.sum(F.pow(F.col("p") - F.col("y"), 2)).alias("square"), F.sum(-F.log(q)).alias("loss"))
+    # twice the mean place of a value, times its positives: whole numbers until the last division
+    twice = F.col("positives") * (2 * F.col("first") + F.col("n") - 1)
+    total = values.groupBy("model_version", "outcome").agg(
+        F.sum("n").alias("n"), F.sum("positives").alias("positives"), F.min("first").alias("start"),
+        F.sum(twice.cast("decimal(38,0)")).alias("places"), F.sum("square").alias("square"), F.sum("loss").alias("loss"))
+    good, bad = F.col("positives"), F.col("n") - F.col("positives")
+    above = F.col("places").cast("double") / 2 - good * F.col("start") - good * (good - 1) / 2
+    return total.select("model_version", "outcome", "n", "positives", F.when((good > 0) & (bad > 0), above / (good.cast("double") * bad)).alias("auc"),
+                        (F.col("square") / F.col("n")).alias("brier"), (F.col("loss") / F.col("n")).alias("log_loss"))
+
+
 # --- Reference SQL (DuckDB) ---------------------------------------------------------------
 
 _SETTLED = """,
@@ -363,3 +394,18 @@ SELECT *, CASE WHEN away_elo > home_elo + 50 THEN CASE WHEN away_form > home_for
                WHEN abs(home_form - away_form) > 0.5 THEN CASE WHEN home_form > away_form THEN 'home_edge' ELSE 'away_edge' END
                ELSE 'tight' END AS insight
 FROM x""")
+
+PROBABILITY_QUALITY_SQL = with_fixture_ctes(_SETTLED + """,
+rows_ AS (
+  SELECT s.model_version, o.outcome, CAST(CASE o.outcome WHEN 'H' THEN r.prob_home WHEN 'D' THEN r.prob_draw ELSE r.prob_away END AS DOUBLE) AS p,
+         CASE WHEN s.actual = o.outcome THEN 1 ELSE 0 END AS y
+  FROM s JOIN predictions r ON r.prediction_id = s.prediction_id CROSS JOIN (VALUES ('H'), ('D'), ('A')) o(outcome)
+  WHERE r.prob_home IS NOT NULL AND r.prob_draw IS NOT NULL AND r.prob_away IS NOT NULL
+),
+pairs AS (
+  SELECT a.model_version, a.outcome, avg(CASE WHEN a.p > b.p THEN 1.0 WHEN a.p = b.p THEN 0.5 ELSE 0.0 END) AS auc
+  FROM rows_ a JOIN rows_ b ON b.model_version = a.model_version AND b.outcome = a.outcome AND a.y = 1 AND b.y = 0 GROUP BY ALL
+)
+SELECT r.model_version, r.outcome, count(*) AS n, CAST(sum(y) AS BIGINT) AS positives, any_value(auc) AS auc, avg((p - y) ** 2) AS brier,
+  avg(-ln(greatest(CASE WHEN y = 1 THEN p ELSE 1 - p END, 1e-15))) AS log_loss
+FROM rows_ r LEFT JOIN pairs USING (model_version, outcome) GROUP BY r.model_version, r.outcome""")

@@ -77,7 +77,12 @@ def elo_distribution(spark: SparkSession, root: str) -> DataFrame:
 def team_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each team's current scoring form including its latest match: last-5 means (0 with fewer
     than 5 played), last-10 means (all when fewer), goal balance, match count, last kick-off."""
-    rows = team_rows(played_matches(read_table(spark, root, "fixture_feed")))
+    return current_form(played_matches(read_table(spark, root, "fixture_feed")))
+
+
+def current_form(played: DataFrame) -> DataFrame:
+    """``team_snapshot`` of the given played matches."""
+    rows = team_rows(played)
     w = Window.partitionBy("team_id").orderBy(F.desc("kickoff"), F.desc("match_id"))
     ranked = rows.select("team_id", "kickoff", "gf", "ga", F.row_number().over(w).alias("rn"),
                          F.count(F.lit(1)).over(Window.partitionBy("team_id")).alias("n"))

@@ -26,6 +26,11 @@ def _norm(v):
     return v
 
 
+def _close(a, b):
+    """Equal, or floats that were rounded apart on either side of a half."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5e-6
+
+
 def rows_of(records, columns):
     return [tuple(_norm(r[c]) for c in columns) for r in records]
 
@@ -43,6 +48,6 @@ def assert_same(df, con, sql, key=None, ordered=False):
         keyf = (lambda t: tuple((x is None, str(x)) for x in t))
         g, w = sorted(g, key=keyf), sorted(w, key=keyf)
     assert len(g) == len(w), f"row counts differ: spark {len(g)} vs reference {len(w)}"
-    bad = [(a, b) for a, b in zip(g, w) if a != b]
+    bad = [(a, b) for a, b in zip(g, w) if a != b and not all(map(_close, a, b))]
     assert not bad, f"{len(bad)} rows differ, first: spark={bad[0][0]} reference={bad[0][1]}"
     return len(g)

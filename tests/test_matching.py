@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from matchframe.operators.names import best_match, resolve_names
+from matchframe.operators.names import best_match, by_length, resolve_names
 from matchframe.plans import matching
 from matchframe.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def test_best_match_equals_brute_force():
     for name in ["Man City", "Manchester Utd", "Everto", "Qwerty", "Evertonn", ""]:
         scores = [(difflib.SequenceMatcher(None, name, c, autojunk=False).ratio(), -i, i, c) for i, c in cands]
         r, _, i, c = max(scores)
-        got = best_match(name, cands)
+        got = best_match(name, by_length(cands))
         assert abs(got[2] - r) < 1e-12 and got[0] == i, (name, got, (i, c, r))
 
 
