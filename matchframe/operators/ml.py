@@ -16,12 +16,25 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchframe.operators.indexing import with_ordered_index
+from matchframe.operators.indexing import shared, with_ordered_index
 
 SEED = 42
 OUTCOME_LABELS = ("H", "D", "A")  # class index 0, 1, 2 of outcome models
 
 
+LAYOUT_ROWS = 100_000  # training rows in a partition
+
+
+def laid_out(df: DataFrame, key: str = "match_id") -> DataFrame:
+    """Rows for training, kept for the fits that follow: placed and sorted by ``key`` in partitions whose number follows from the row count alone.
+
+    Learners draw rows partition by partition, so a fixed layout gives the same model whatever the session's shuffle
+    settings, and a small table is one task instead of many tiny ones at every step.
+    """
+    rows = shared(df)
+    return rows.repartition(1 + rows.count() // LAYOUT_ROWS, key).sortWithinPartitions(key).persist()
+
+
 def scaler_stats(train: DataFrame, features) -> dict:
     """Training means and population deviations of each feature (2 x features numbers)."""
     row = train.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)],

@@ -54,6 +54,34 @@ def season_odds_by_team(spark: SparkSession, root: str) -> DataFrame:
             .select("match_date", "home_team_id", "away_team_id", "o.*"))
 
 
+def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
+    """Every match of the season files beside the feed match it meets, and every feed match that none of them meets, with how they compare."""
+    files = shared(sf.season_matches(read_table(spark, root, "season_rows")).select("match_date", "home_team", "away_team", "home_goals", "away_goals"))
+    names = files.select(F.explode(F.array("home_team", "away_team")).alias("source_name"))
+    teams = shared(resolve_names(names, read_table(spark, root, "teams")).where("team_id is not null").select("source_name", "team_id"))
+    feed = store.ingest_fixture_feed_job(spark, root).select(
+        "match_id", F.to_date("fixture_date").alias("match_date"), "home_team_id", "away_team_id", "home_goals", "away_goals")
+    return compare_results(files, teams, shared(feed))
+
+
+def compare_results(files: DataFrame, teams: DataFrame, feed: DataFrame) -> DataFrame:
+    """``reconcile_results`` of file matches, their names' teams (source_name, team_id) and feed matches."""
+    def team(side):
+        return teams.select(F.col("source_name").alias(f"{side}_team"), F.col("team_id").alias(f"{side}_team_id"))
+
+    keys = ["match_date", "home_team_id", "away_team_id"]
+    goals = [F.col(f"{side}_goals").alias(f"feed_{side}_goals") for side in ("home", "away")]
+    first = feed.groupBy(*keys).agg(F.min_by(F.struct("match_id", *goals), "match_id").alias("m")).select(*keys, "m.*")
+    met = shared(files.select("match_date", "home_team", "away_team", *[F.col(f"{side}_goals").alias(f"file_{side}_goals") for side in ("home", "away")])
+                 .join(team("home"), "home_team", "left").join(team("away"), "away_team", "left").join(first, keys, "left"))
+    equal = (F.col("file_home_goals") == F.col("feed_home_goals")) & (F.col("file_away_goals") == F.col("feed_away_goals"))
+    status = (F.when(F.col("home_team_id").isNull() | F.col("away_team_id").isNull(), "unmapped").when(F.col("match_id").isNull(), "missing_in_feed")
+              .when(equal, "agree").otherwise("differ"))
+    columns = ["match_date", "home_team", "away_team", "match_id", "file_home_goals", "file_away_goals", "feed_home_goals", "feed_away_goals", "status"]
+    alone = feed.select("match_date", "match_id", *goals, F.lit("missing_in_files").alias("status")).join(met.select("match_id"), "match_id", "left_anti")
+    return met.withColumn("status", status).select(*columns).unionByName(alone, allowMissingColumns=True)
+
+
 def features_with_odds(spark: SparkSession, root: str) -> DataFrame:
     """The goal-feature table with mapped consensus odds and five derived odds features attached;
     ``has_odds`` marks the with-odds subset, ``odds_match_rate`` reports the share."""

@@ -3,16 +3,11 @@
 All jobs share one time-ordered frame: features from strictly earlier matches
 (form, rest and points, head-to-head, pre-match Elo), the outcome and goals of
 the match, and an exact 80/20 time split.  Each job returns its test
-predictions or evaluation rows; ``save_*`` and ``append_training_log`` keep
-models with their feature order, scaling and metrics.
+predictions or evaluation rows and saves its models in the run log.
 """
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass, field
-
-from pyspark import StorageLevel
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +15,14 @@ from pyspark.sql import functions as F
 
 from matchframe.functions.football import goal_range
 from matchframe.operators import ml
+from matchframe.plans.model_runs import Trained, runs_for
 from matchframe.plans.prematch import ELO_FEATURES, FEATURES, load_prematch, time_split
+from matchframe.sources.tables import read_table
 
 
-@dataclass
-class Trained:
-    """A fitted model with what scoring needs: feature order, scaling, metrics."""
-    models: dict
-    features: tuple
-    scaler: dict
-    predictions: DataFrame
-    metrics: dict = field(default_factory=dict)
-    settings: dict = field(default_factory=dict)
-
-
-def split_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The pre-match frame with the time split, kept in memory for the fits that follow."""
-    return time_split(load_prematch(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+def split_frame(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The pre-match frame with the time split, laid out for the fits that follow."""
+    return ml.laid_out(time_split(load_prematch(spark, root, as_of)))
 
 
 def _prepared(split: DataFrame, features, stats=None):
@@ -57,34 +43,44 @@ OUTCOME_PRESETS = {"logistic": {}, "random_forest": {"trees": 200, "depth": 15,
                    "boosted": {"rounds": 100, "depth": 5, "step": 0.1}}
 
 
-def fit_outcome(split: DataFrame, features=FEATURES, learner: str = "logistic") -> Trained:
-    """Three-class H/D/A model on standardised features, trained on the split's training part."""
+PROBABILITIES = ("prob_home", "prob_draw", "prob_away")
+
+
+def fit_outcome(split: DataFrame, features=FEATURES, learner: str = "logistic", **settings) -> Trained:
+    """Three-class H/D/A model on standardised features, trained on the split's training part; ``settings`` go before the learner's presets."""
     features = tuple(features)
     ready, stats = _prepared(split, features)
     ready = ready.withColumn("label", ml.outcome_index())
     train, test = ready.filter(F.col("part") == "train"), ready.filter(F.col("part") == "test")
-    params = OUTCOME_PRESETS[learner]
+    params = {**OUTCOME_PRESETS[learner], **settings}
     if learner == "boosted":
         # gradient-boosted trees are binary in MLlib: one model per class, probabilities renormalised
         fits = [lambda k=k: ml.classifier("boosted", label=f"is_{k}", **params).fit(
             train.withColumn(f"is_{k}", (F.col("label") == k).cast("double"))) for k in range(3)]
         models = dict(zip(ml.OUTCOME_LABELS, ml.fit_all(fits)))
-        scored = test
+    else:
+        if learner == "logistic" and "reg" not in params:
+            params["reg"] = choose_penalty(train)
+        model = ml.classifier(learner, **params).fit(train)
+        models = {"outcome": model}
+    preds = outcome_probabilities(models, test).select("match_id", F.col("outcome").alias("actual"), "predicted", *PROBABILITIES)
+    return Trained(models, features, stats, preds, settings={"learner": learner, **params})
+
+
+def outcome_probabilities(models: dict, ready: DataFrame) -> DataFrame:
+    """Assembled rows with the probability of each outcome and the likeliest one (ties to H, then D)."""
+    if "outcome" in models:
+        scored = ml.probabilities(models["outcome"].transform(ready))
+    else:  # one model per outcome
+        scored = ready
         for i, lab in enumerate(ml.OUTCOME_LABELS):
             out = models[lab].transform(scored).withColumn(f"_p{i}", ml.vector_to_array("probability")[1])
             scored = out.drop("rawPrediction", "probability", "prediction")
         total = F.col("_p0") + F.col("_p1") + F.col("_p2")
         scored = scored.withColumn("p", F.array(*[F.col(f"_p{i}") / total for i in range(3)]))
-    else:
-        if learner == "logistic":
-            params = {**params, "reg": choose_penalty(train)}
-        model = ml.classifier(learner, **params).fit(train)
-        models = {"outcome": model}
-        scored = ml.probabilities(model.transform(test))
-    preds = scored.select("match_id", F.col("outcome").alias("actual"), _argmax_label(F.col("p")).alias("predicted"),
-                          F.col("p")[0].alias("prob_home"), F.col("p")[1].alias("prob_draw"),
-                          F.col("p")[2].alias("prob_away"))
-    return Trained(models, features, stats, preds, settings={"learner": learner, **params})
+    # a model that has seen fewer outcomes gives the others no chance
+    chances = [F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)).alias(c) for i, c in enumerate(PROBABILITIES)]
+    return scored.select("*", *chances).withColumn("predicted", _argmax_label([F.col(c) for c in PROBABILITIES]))
 
 
 PENALTIES = (1e-3, 1e-2, 3e-2, 1e-1, 3e-1, 1.0)
@@ -93,7 +89,7 @@ PENALTIES = (1e-3, 1e-2, 3e-2, 1e-1, 3e-1, 1.0)
 def choose_penalty(train: DataFrame, penalties=PENALTIES, validate_share: float = 0.1) -> float:
     """L2 strength of the logistic outcome model chosen on the latest tenth of the training rows
     (time order), the rest fitting; ties go to the stronger penalty."""
-    inner = time_split(train.drop("part", "_pos"), 1.0 - validate_share)
+    inner = ml.laid_out(time_split(train.drop("part", "_pos"), 1.0 - validate_share))
     fit_rows, val_rows = inner.filter(F.col("part") == "train"), inner.filter(F.col("part") == "test")
 
     def score(reg):
@@ -107,31 +103,26 @@ def choose_penalty(train: DataFrame, penalties=PENALTIES, validate_share: float
 
 def train_outcome_classifier(spark: SparkSession, root: str, learner: str = "logistic") -> DataFrame:
     """Test predictions of the three-class outcome model (time-ordered 80/20 split)."""
-    return fit_outcome(split_frame(spark, root), learner=learner).predictions
-
-
-def accuracy(preds: DataFrame, actual="actual", predicted="predicted") -> float:
-    return preds.agg(F.avg((F.col(actual) == F.col(predicted)).cast("double"))).first()[0]
+    split = split_frame(spark, root)
+    t = fit_outcome(split, learner=learner)
+    t.metrics = outcome_metrics(t.predictions)
+    runs_for(spark, root).save({"outcome": t}, split)
+    return t.predictions
 
 
-def save_trained(t: Trained, path: str) -> None:
-    """Save every model with its feature order, scaling and metrics (JSON beside the models)."""
-    for name, model in t.models.items():
-        model.write().overwrite().save(f"{path}/{name}")
-    meta = {"features": list(t.features), "scaler": {k: list(v) for k, v in t.scaler.items()},
-            "metrics": t.metrics, "settings": t.settings}
-    spark = t.predictions.sparkSession
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").text(f"{path}/meta")
+def outcome_metrics(preds: DataFrame) -> dict:
+    """Accuracy, macro precision, recall and F1 and each outcome's F1 of test predictions; an undefined ratio is 0."""
+    n = {(r[0], r[1]): r[2] for r in preds.groupBy("actual", "predicted").count().collect()}
 
+    def ratio(a, b):
+        return a / b if b else 0.0
 
-def append_training_log(spark: SparkSession, path: str, model_name: str, t: Trained, train_rows: int,
-                        test_rows: int, importances: dict | None = None) -> None:
-    """Append one row per training run: sizes, settings and metrics, settings and importances as JSON."""
-    row = (model_name, int(train_rows), int(test_rows), len(t.features), json.dumps(t.settings),
-           json.dumps(t.metrics), json.dumps(importances or {}))
-    spark.createDataFrame([row], "model_name string, train_rows long, test_rows long, n_features int, "
-                                 "hyperparameters string, metrics string, feature_importances string"
-                          ).withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(path)
+    hits = {o: n.get((o, o), 0) for o in ml.OUTCOME_LABELS}
+    precision = {o: ratio(hits[o], sum(c for (_, p), c in n.items() if p == o)) for o in hits}
+    recall = {o: ratio(hits[o], sum(c for (a, _), c in n.items() if a == o)) for o in hits}
+    f1 = {o: ratio(2 * precision[o] * recall[o], precision[o] + recall[o]) for o in hits}
+    return {"accuracy": ratio(sum(hits.values()), sum(n.values())), "precision_macro": sum(precision.values()) / 3, "recall_macro": sum(recall.values()) / 3,
+            "f1_score_macro": sum(f1.values()) / 3, "home_win_f1": f1["H"], "draw_f1": f1["D"], "away_win_f1": f1["A"]}
 
 
 # --- goal markets -------------------------------------------------------------------------
@@ -174,7 +165,17 @@ def fit_markets(split: DataFrame, features=FEATURES, trees=200, depth=15, leaf=5
 
 def train_market_classifiers(spark: SparkSession, root: str) -> DataFrame:
     """Per goal market and test match: actual, predicted class and its probability."""
-    return fit_markets(split_frame(spark, root)).predictions
+    return save_markets(spark, root).predictions
+
+
+def save_markets(spark: SparkSession, root: str, as_of=None, **sizes) -> Trained:
+    """Train the market classifiers on the feed as known at ``as_of`` and save them."""
+    split = split_frame(spark, root, as_of)
+    t = fit_markets(split, **sizes)
+    right = t.predictions.groupBy("target").agg(F.avg((F.col("actual") == F.col("predicted")).cast("double"))).collect()
+    t.metrics = {f"accuracy_{target}": share for target, share in right}
+    runs_for(spark, root).save({"goal_markets": t}, split)
+    return t
 
 
 # --- goal regressors ----------------------------------------------------------------------
@@ -207,7 +208,9 @@ def apply_goal_models(t: Trained, ready: DataFrame) -> DataFrame:
 
 def train_goal_forest(spark: SparkSession, root: str) -> DataFrame:
     """Test-set actual and predicted home, away and total goals of the goal forests."""
-    t = fit_goal_forest(split_frame(spark, root))
+    split = split_frame(spark, root)
+    t = fit_goal_forest(split)
+    runs_for(spark, root).save({"goal_forest": t}, split)
     scored = apply_goal_models(t, t.predictions.filter(F.col("part") == "test"))
     return scored.select("match_id", F.col("home_goals").cast("int").alias("actual_home"),
                          F.col("away_goals").cast("int").alias("actual_away"),
@@ -220,7 +223,8 @@ FEATURE_SETS = {"with_elo": FEATURES, "without_elo": tuple(c for c in FEATURES i
 
 def train_goal_boosted(spark: SparkSession, root: str, rounds=300, depth=6, step=0.1, subsample=0.8) -> DataFrame:
     """Boosted home and away goal regressors with and without Elo inputs; test predictions."""
-    split = _goal_frame(split_frame(spark, root))
+    base = split_frame(spark, root)
+    split = _goal_frame(base)
     prepared = {name: _prepared(split, feats) for name, feats in FEATURE_SETS.items()}
     jobs, keys = [], []
     for name, (ready, _) in prepared.items():
@@ -238,14 +242,25 @@ def train_goal_boosted(spark: SparkSession, root: str, rounds=300, depth=6, step
         parts.append(s.select("match_id", F.lit(name).alias("feature_set"),
                               F.col("home_goals").cast("int").alias("actual_home"),
                               F.col("away_goals").cast("int").alias("actual_away"), "pred_home", "pred_away"))
-    return parts[0].unionByName(parts[1])
+    preds = parts[0].unionByName(parts[1])
+    errors = {r["feature_set"]: r for r in boosted_mae(preds).collect()}
+    settings = {"rounds": rounds, "depth": depth, "step": step, "subsample": subsample}
+    runs_for(spark, root).save({f"goals_boosted_{name}": Trained(
+        {side: models[name, side] for side in ("home", "away")}, FEATURE_SETS[name], stats, settings=settings,
+        metrics={f"{side}_mae": errors[name][f"{side}_mae"] for side in ("home", "away", "overall")}) for name, (_, stats) in prepared.items()}, base)
+    return preds
 
 
 def boosted_mae(preds: DataFrame) -> DataFrame:
-    """Test MAE per feature set of the boosted goal regressors."""
-    return preds.groupBy("feature_set").agg(
-        F.avg(F.abs(F.col("pred_home") - F.col("actual_home"))).alias("home_mae"),
-        F.avg(F.abs(F.col("pred_away") - F.col("actual_away"))).alias("away_mae"))
+    """Test rows and MAE per feature set, on predicted goals clipped at 0 and rounded half to even."""
+    errors = [F.avg(F.abs(F.bround(F.greatest(f"pred_{side}", F.lit(0.0)), 0) - F.col(f"actual_{side}"))).alias(f"{side}_mae") for side in ("home", "away")]
+    return preds.groupBy("feature_set").agg(F.count(F.lit(1)).alias("test_rows"), *errors).withColumn(
+        "overall_mae", (F.col("home_mae") + F.col("away_mae")) / 2)
+
+
+def boosted_goal_mae(spark: SparkSession, root: str) -> DataFrame:
+    """Test error of the boosted goal regressors with and without Elo inputs, side by side."""
+    return boosted_mae(train_goal_boosted(spark, root))
 
 
 # --- ensemble -----------------------------------------------------------------------------
@@ -266,35 +281,48 @@ def ensemble_split(df: DataFrame) -> DataFrame:
     return inner.drop("_pos").unionByName(s.filter(F.col("part") == "test").drop("_pos"))
 
 
-def fit_ensemble(spark: SparkSession, root: str):
-    split = ensemble_split(load_prematch(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+def fit_ensemble(spark: SparkSession, root: str, as_of=None, members=None) -> tuple[Trained, DataFrame]:
+    """Fit every member for both sides; the models and the laid-out rows."""
+    members = members or ENSEMBLE_MEMBERS
+    split = ml.laid_out(ensemble_split(load_prematch(spark, root, as_of)))
     ready, stats = _prepared(_goal_frame(split), FEATURES)
     train = ready.filter(F.col("part") == "train")
-    keys = [(side, m) for side in ("home", "away") for m in ENSEMBLE_MEMBERS]
-    fits = [lambda s=s, m=m: ENSEMBLE_MEMBERS[m](f"{s}_goals_d", f"pred_{s}_{m}").fit(train) for s, m in keys]
-    models = dict(zip(keys, ml.fit_all(fits)))
-    return Trained({f"{s}_{m}": v for (s, m), v in models.items()}, FEATURES, stats, ready), models
-
-
-def _ensemble_rows(ready: DataFrame, models: dict, part: str) -> DataFrame:
-    s = ready.filter(F.col("part") == part)
-    for model in models.values():
+    keys = [(side, m) for side in ("home", "away") for m in members]
+    fits = [lambda s=s, m=m: members[m](f"{s}_goals_d", f"pred_{s}_{m}").fit(train) for s, m in keys]
+    return Trained({f"{s}_{m}": v for (s, m), v in zip(keys, ml.fit_all(fits))}, FEATURES, stats, ready, settings={"members": list(members)}), split
+
+
+def save_ensemble(spark: SparkSession, root: str, as_of=None, members=None) -> Trained:
+    """Train the goal ensemble on the feed as known at ``as_of`` and save it with its errors on validation and test rows."""
+    t, split = fit_ensemble(spark, root, as_of, members)
+    for part, rounded in (("validate", False), ("test", True)):
+        for r in ensemble_metrics(ensemble_rows(t, part), rounded).collect():
+            t.metrics[f"{part}_mae_{r['side']}_{r['member']}"] = r["mae"]
+    runs_for(spark, root).save({"goal_ensemble": t}, split)
+    return t
+
+
+def ensemble_rows(t: Trained, part: str) -> DataFrame:
+    """Per match of a part, side and member (plus their mean): actual and raw predicted goals."""
+    members = t.settings["members"]
+    s = t.predictions.filter(F.col("part") == part)
+    for model in t.models.values():
         s = model.transform(s)
     rows = []
     for side in ("home", "away"):
-        members = [F.struct(F.lit(m).alias("member"), F.col(f"pred_{side}_{m}").alias("predicted"))
-                   for m in ENSEMBLE_MEMBERS]
-        mean = sum(F.col(f"pred_{side}_{m}") for m in ENSEMBLE_MEMBERS) / len(ENSEMBLE_MEMBERS)
-        members.append(F.struct(F.lit("ensemble").alias("member"), mean.alias("predicted")))
-        rows.append(s.select("match_id", F.lit(side).alias("side"), F.col(f"{side}_goals").cast("int").alias("actual"),
-                             F.inline(F.array(*members))))
+        each = [F.struct(F.lit(m).alias("member"), F.col(f"pred_{side}_{m}").alias("predicted")) for m in members]
+        each.append(F.struct(F.lit("ensemble").alias("member"), ensemble_mean(side, members).alias("predicted")))
+        rows.append(s.select("match_id", F.lit(side).alias("side"), F.col(f"{side}_goals").cast("int").alias("actual"), F.inline(F.array(*each))))
     return rows[0].unionByName(rows[1])
 
 
+def ensemble_mean(side: str, members):
+    return sum(F.col(f"pred_{side}_{m}") for m in members) / len(members)
+
+
 def train_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Per test match, side and member (plus their mean): actual and raw predicted goals."""
-    t, models = fit_ensemble(spark, root)
-    return _ensemble_rows(t.predictions, models, "test")
+    return ensemble_rows(save_ensemble(spark, root), "test")
 
 
 def ensemble_metrics(rows: DataFrame, rounded: bool) -> DataFrame:
@@ -305,41 +333,93 @@ def ensemble_metrics(rows: DataFrame, rounded: bool) -> DataFrame:
 
 # --- per-league and universal models ------------------------------------------------------
 
-def train_league_models(spark: SparkSession, root: str, leagues=None, min_train_rows: int = 50,
-                        learner: str = "logistic") -> DataFrame:
-    """Per-league outcome models and a universal one with league flags, on one stratified split."""
-    base = ml.stratified_split(load_prematch(spark, root), "outcome").persist(StorageLevel.MEMORY_AND_DISK)
-    league_ids = [r[0] for r in spark.read.parquet(f"{root.rstrip('/')}/leagues.parquet")
-                  .select("league_id").orderBy("league_id").collect()]
-    flags = {f"league_{lid}": (F.col("league_id") == lid).cast("double") for lid in league_ids}
-    uni = base.withColumns(flags)
-    uni_features = FEATURES + tuple(flags)
-    train_counts = {r["league_id"]: r["n"] for r in base.filter(F.col("part") == "train")
-                    .groupBy("league_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = [lid for lid in (leagues or league_ids) if train_counts.get(lid, 0) >= min_train_rows]
-
-    def fit(df, feats):
-        ready, _ = _prepared(df, feats)
-        ready = ready.withColumn("label", ml.outcome_index())
-        train = ready.filter(F.col("part") == "train")
-        params = dict(OUTCOME_PRESETS[learner])
-        if learner == "logistic":
-            params["reg"] = choose_penalty(train)
-        model = ml.classifier(learner, **params).fit(train)
-        return model.transform(ready.filter(F.col("part") == "test"))
+def league_frame(spark: SparkSession, root: str, as_of=None) -> tuple[DataFrame, list]:
+    """Pre-match rows with a stratified split and one 0/1 flag per league, and the leagues' ids."""
+    base = ml.stratified_split(load_prematch(spark, root, as_of), "outcome")
+    leagues = [r[0] for r in read_table(spark, root, "leagues").select("league_id").where("league_id is not null").distinct().orderBy("league_id").collect()]
+    return ml.laid_out(base.withColumns(league_flags(leagues))), leagues
+
 
-    fits = [lambda lid=lid: fit(base.filter(F.col("league_id") == lid), FEATURES) for lid in wanted]
-    fits.append(lambda: fit(uni, uni_features))
-    scored = ml.fit_all(fits)
-    parts = [s.withColumn("model", F.lit("league")) for s in scored[:-1]] + [scored[-1].withColumn("model", F.lit("universal"))]
+def league_flags(leagues) -> dict:
+    """One column per league; an unseen league has 0 in all of them."""
+    return {f"league_{lid}": F.coalesce((F.col("league_id") == lid).cast("double"), F.lit(0.0)) for lid in leagues}
+
+
+def save_league_models(spark: SparkSession, root: str, as_of=None, leagues=None, min_train_rows: int = 50, learner: str = "logistic") -> dict[str, Trained]:
+    """Fit one outcome model per league with enough training rows and a universal one; save them with their test accuracy."""
+    frame, known = league_frame(spark, root, as_of)
+    counts = {r[0]: r[1] for r in frame.filter(F.col("part") == "train").groupBy("league_id").count().collect()}
+    wanted = [lid for lid in (leagues or known) if counts.get(lid, 0) >= min_train_rows]
+    fits = [lambda lid=lid: fit_outcome(frame.filter(F.col("league_id") == lid), learner=learner) for lid in wanted]
+    fits.append(lambda: fit_outcome(frame, features=FEATURES + tuple(league_flags(known)), learner=learner))
+    trained = dict(zip([*(f"outcome_league_{lid}" for lid in wanted), "outcome_universal"], ml.fit_all(fits)))
+    for t, found in zip(trained.values(), ml.fit_all([lambda t=t: outcome_metrics(t.predictions) for t in trained.values()])):
+        t.metrics = found
+        t.predictions = t.predictions.join(frame.select("match_id", "league_id"), "match_id")
+    runs_for(spark, root).save(trained, frame)
+    return trained
+
+
+def train_league_models(spark: SparkSession, root: str, leagues=None, min_train_rows: int = 50, learner: str = "logistic") -> DataFrame:
+    """Accuracy per league of its own outcome model and of the universal one, on the same test rows."""
     out = None
-    for p in parts:
-        one = p.select("league_id", "model", (F.col("prediction") == F.col("label")).cast("long").alias("ok"))
+    for name, t in save_league_models(spark, root, None, leagues, min_train_rows, learner).items():
+        kind = "universal" if name == "outcome_universal" else "league"
+        one = t.predictions.select("league_id", F.lit(kind).alias("model"), (F.col("predicted") == F.col("actual")).cast("long").alias("ok"))
         out = one if out is None else out.unionByName(one)
     agg = out.groupBy("league_id", "model").agg(F.count(F.lit(1)).alias("rows"), F.sum("ok").alias("correct"))
     return agg.select("league_id", "model", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
 
 
+def compare_outcome_models(spark: SparkSession, root: str) -> DataFrame:
+    """Three kinds of outcome model on all leagues together, each saved and logged, ranked by test accuracy."""
+    frame, leagues = league_frame(spark, root)
+    kinds = {"logistic_regression": "logistic", "random_forest": "random_forest", "gradient_boosting": "boosted"}
+    features = FEATURES + tuple(league_flags(leagues))
+    trained = dict(zip(kinds, ml.fit_all([lambda k=k: fit_outcome(frame, features, k) for k in kinds.values()])))
+    for t, found in zip(trained.values(), ml.fit_all([lambda t=t: outcome_metrics(t.predictions) for t in trained.values()])):
+        t.metrics = found
+    runs_for(spark, root).save(trained, frame)
+    total, train = frame.agg(F.count(F.lit(1)), F.count_if(F.col("part") == "train")).first()
+    metrics = ("accuracy", "precision_macro", "recall_macro", "f1_score_macro", "home_win_f1", "draw_f1", "away_win_f1")
+    ranked = sorted(trained, key=lambda name: (-trained[name].metrics["accuracy"], name))
+    rows = [(name, total, train, total - train, *[float(trained[name].metrics[m]) for m in metrics], k, k == 1) for k, name in enumerate(ranked, 1)]
+    return spark.createDataFrame(rows, "model_name string, total_samples long, train_samples long, test_samples long, "
+                                 + ", ".join(f"{m} double" for m in metrics) + ", rank int, best boolean")
+
+
+# --- walking forward ----------------------------------------------------------------------
+
+def walk_forward_backtest(spark: SparkSession, root: str, least_rows: int = 50, trees: int = 100, depth: int = 8, leaf: int = 5) -> DataFrame:
+    """Every match predicted by a forest trained on all matches of earlier months, for months with ``least_rows`` earlier matches."""
+    frame = ml.laid_out(load_prematch(spark, root).withColumn("month", F.trunc(F.to_date("kickoff"), "month")))
+    sizes = sorted((r["month"], r["count"]) for r in frame.where("month is not null").groupBy("month").count().collect())
+    months, before = [], 0
+    for month, n in sizes:
+        if before >= least_rows:
+            months.append((month, before))
+        before += n
+    params = {"trees": trees, "depth": depth, "leaf": leaf}
+
+    def judge(month, rows):
+        part = F.when(F.col("month") < F.lit(month), "train").when(F.col("month") == F.lit(month), "test")
+        preds = fit_outcome(frame.withColumn("part", part).where("part is not null"), learner="random_forest", **params).predictions
+        return preds.select("match_id", F.lit(month).alias("month"), F.lit(rows).cast("long").alias("train_rows"), "actual", "predicted", *PROBABILITIES)
+
+    parts = ml.fit_all([lambda m=m, n=n: judge(m, n) for m, n in months])
+    out = spark.createDataFrame([], "match_id long, month date, train_rows long, actual string, predicted string, prob_home double, prob_draw double, prob_away double")
+    for part in parts:
+        out = out.unionByName(part)
+    return out
+
+
+def backtest_accuracy(predictions: DataFrame) -> DataFrame:
+    """Matches predicted, right ones and accuracy per month, and overall in the row without a month."""
+    right = (F.col("actual") == F.col("predicted")).cast("long")
+    return (predictions.rollup("month").agg(F.count(F.lit(1)).alias("matches"), F.sum(right).alias("correct"))
+            .withColumn("accuracy", F.col("correct") / F.col("matches")))
+
+
 # --- stacking -----------------------------------------------------------------------------
 
 def train_stacked_outcome(spark: SparkSession, root: str) -> DataFrame:
@@ -366,24 +446,26 @@ def grid_search(spark: SparkSession, root: str, folds: int = 3, parallelism: int
     split = split_frame(spark, root)
     train = split.filter(F.col("part") == "train")
     folded = ml.stratified_folds(train, "outcome", folds)
-    ready, _ = _prepared(folded.withColumn("part", F.lit("train")), FEATURES)
+    ready, _ = _prepared(ml.laid_out(folded).withColumn("part", F.lit("train")), FEATURES)
     ready = ready.withColumn("label", ml.outcome_index()).withColumn("fold", (F.col("fold") - 1).cast("int"))
     rf = ml.classifier("random_forest")
     grid = (ParamGridBuilder().addGrid(rf.numTrees, list(GRID["trees"])).addGrid(rf.maxDepth, list(GRID["depth"]))
             .addGrid(rf.minInstancesPerNode, list(GRID["leaf"])).build())
     cv = CrossValidator(estimator=rf, estimatorParamMaps=grid, numFolds=folds, foldCol="fold", parallelism=parallelism,
                         evaluator=MulticlassClassificationEvaluator(metricName="accuracy"), seed=ml.SEED)
-    model = cv.fit(ready)
-    rows = [(pm[rf.numTrees], pm[rf.maxDepth], pm[rf.minInstancesPerNode], float(m))
-            for pm, m in zip(grid, model.avgMetrics)]
+    means = cv.fit(ready).avgMetrics
+    rows = [(pm[rf.numTrees], pm[rf.maxDepth], pm[rf.minInstancesPerNode], float(m)) for pm, m in zip(grid, means)]
     best = max(rows, key=lambda r: (r[3], -r[0], -r[1], -r[2]))
+    t = fit_outcome(split, learner="random_forest", **dict(zip(GRID, best)))
+    t.metrics = {**outcome_metrics(t.predictions), "mean_fold_accuracy": best[3]}
+    runs_for(spark, root).save({"outcome_tuned": t}, split)
     out = [(a, b, c, m, (a, b, c) == best[:3]) for a, b, c, m in rows]
     return spark.createDataFrame(out, "num_trees int, max_depth int, min_rows_per_leaf int, mean_accuracy double, chosen boolean")
 
 
 def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
     """Stratified five-fold accuracy of a forest (100 trees, depth 10), with mean +/- two deviations."""
-    base = ml.stratified_folds(load_prematch(spark, root), "outcome", folds).persist(StorageLevel.MEMORY_AND_DISK)
+    base = ml.laid_out(ml.stratified_folds(load_prematch(spark, root), "outcome", folds))
     ready = ml.assemble(base, FEATURES).withColumn("label", ml.outcome_index())
 
     def one(k):
@@ -436,12 +518,3 @@ def retrain_top_features(spark: SparkSession, root: str, top: int = 10) -> DataF
                               F.sum((F.col("actual") == F.col("predicted")).cast("long")).alias("c")).first()
         rows.append((name, len(t.features), int(r["n"]), int(r["c"]), r["c"] / r["n"] if r["n"] else 0.0))
     return spark.createDataFrame(rows, "model string, features int, test_rows bigint, correct bigint, accuracy double")
-
-
-def load_trained(spark: SparkSession, path: str, kinds: dict) -> tuple:
-    """Load models saved by ``save_trained``: ``kinds`` maps model name to its MLlib model class.
-    Returns (models, features, scaler, metrics)."""
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    loaded = {name: cls.load(f"{path}/{name}") for name, cls in kinds.items()}
-    scaler = {k: tuple(v) for k, v in meta["scaler"].items()}
-    return loaded, tuple(meta["features"]), scaler, meta["metrics"]

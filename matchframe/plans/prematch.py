@@ -16,7 +16,7 @@ from matchframe.operators.elo import elo_ratings
 from matchframe.operators.head_to_head import head_to_head_features
 from matchframe.operators.history import team_history, to_match_rows
 from matchframe.operators.indexing import shared, with_ordered_index
-from matchframe.sources.fixture_feed import played_matches
+from matchframe.sources.fixture_feed import feed_as_of, played_matches
 from matchframe.sources.tables import read_table
 
 FORM_FEATURES = tuple(f"{s}_{c}" for s in ("home", "away")
@@ -49,8 +49,9 @@ def prematch_frame(played: DataFrame) -> DataFrame:
     return frame.select(*base.columns, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
 
 
-def load_prematch(spark: SparkSession, root: str) -> DataFrame:
-    return prematch_frame(shared(played_matches(read_table(spark, root, "fixture_feed"))))
+def load_prematch(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The frame of the landed fixture feed, as known at ``as_of``."""
+    return prematch_frame(shared(played_matches(feed_as_of(read_table(spark, root, "fixture_feed"), as_of))))
 
 
 def time_split(df: DataFrame, train_share: float = 0.8, order=("kickoff", "match_id")) -> DataFrame:

@@ -19,7 +19,8 @@ from matchframe.operators.elo import elo_ratings
 from matchframe.operators.indexing import shared
 from matchframe.operators.ledger import scoreline_columns
 from matchframe.plans import models
-from matchframe.plans.prematch import FEATURES, load_prematch
+from matchframe.plans.model_runs import runs_for
+from matchframe.plans.prematch import FEATURES
 from matchframe.sources.fixture_feed import feed_as_of, played_matches, unplayed_fixtures
 from matchframe.sources.tables import read_table
 
@@ -112,91 +113,87 @@ def _fixture_h2h(played: DataFrame, fx: DataFrame, n: int = 5) -> DataFrame:
 def _fixtures(spark, root, as_of):
     return fixture_features(feed_as_of(read_table(spark, root, "fixture_feed"), as_of))
 
-def _ready(t: models.Trained, df: DataFrame) -> DataFrame:
-    return ml.assemble(ml.standardise(df, t.scaler), t.features)
 
-def outcome_prediction(spark: SparkSession, root: str, as_of=None, learner: str = "logistic") -> DataFrame:
-    """Home, draw and away probabilities for unplayed fixtures: the fixture's league model when one
-    was trained (50 or more training rows), else the universal model with league flags."""
-    fx = _fixtures(spark, root, as_of)
-    if fx.isEmpty():
-        return spark.createDataFrame([], "match_id long, model_used string, prob_home double, prob_draw double, "
-                                         "prob_away double, predicted string, confidence double")
-    train = load_prematch(spark, root).withColumn("part", F.lit("train"))
-    league_ids = [r[0] for r in read_table(spark, root, "leagues").select("league_id").collect()]
-    flags = {f"league_{lid}": (F.col("league_id") == lid).cast("double") for lid in league_ids}
-    counts = {r[0]: r[1] for r in train.groupBy("league_id").count().collect()}
-    wanted = [lid for lid, c in counts.items() if c >= 50]
-    fits = [lambda lid=lid: models.fit_outcome(train.filter(F.col("league_id") == lid), learner=learner) for lid in wanted]
-    uni_features = FEATURES + tuple(flags)
-    fits.append(lambda: models.fit_outcome(train.withColumns(flags), features=uni_features, learner=learner))
-    trained = ml.fit_all(fits)
-    parts = []
-    for lid, t in zip(wanted, trained[:-1]):
-        s = t.models["outcome"].transform(_ready(t, fx.filter(F.col("league_id") == lid)))
-        parts.append(ml.probabilities(s).withColumn("model_used", F.lit("league")))
-    uni = trained[-1]
-    rest = fx.filter(~F.col("league_id").isin(wanted)) if wanted else fx
-    s = uni.models["outcome"].transform(_ready(uni, rest.withColumns(flags)))
-    parts.append(ml.probabilities(s).withColumn("model_used", F.lit("universal")))
-    out = None
-    for p in parts:
-        one = p.select("match_id", "model_used", F.col("p")[0].alias("prob_home"), F.col("p")[1].alias("prob_draw"),
-                       F.col("p")[2].alias("prob_away"))
-        out = one if out is None else out.unionByName(one)
-    h, d, a = F.col("prob_home"), F.col("prob_draw"), F.col("prob_away")
-    pred = F.when((h >= d) & (h >= a), "H").when(d >= a, "D").otherwise("A")
-    return out.withColumn("predicted", pred).withColumn("confidence", F.greatest(h, d, a))
+def saved_models(spark: SparkSession, root: str, first: str, train, as_of=None) -> dict:
+    """Log rows by model name, as they stood at ``as_of``.  Scoring never fits: where no run of model ``first`` is in the log yet, the
+    training job ``train`` runs once on what was known then, and later calls load what it saved."""
+    runs = {r["model_name"]: r for r in runs_for(spark, root).as_of(as_of).collect()}
+    if first not in runs:
+        train(spark, root, as_of)
+        runs = {r["model_name"]: r for r in runs_for(spark, root).as_of(as_of).collect()}
+    return runs
+
+
+def outcome_prediction(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Home, draw and away probabilities for unplayed fixtures from the saved outcome models: the fixture's league model when there is one,
+    else the universal model."""
+    return score_outcomes(spark, root, _fixtures(spark, root, as_of), as_of)
+
+
+def score_outcomes(spark: SparkSession, root: str, fixtures: DataFrame, as_of=None) -> DataFrame:
+    """``outcome_prediction`` of the given fixture features."""
+    out = spark.createDataFrame([], "match_id long, model_used string, prob_home double, prob_draw double, prob_away double, predicted string, confidence double")
+    fixtures = shared(fixtures)
+    if fixtures.isEmpty():
+        return out
+    runs = saved_models(spark, root, "outcome_universal", models.save_league_models, as_of)
+    own = {int(name.rsplit("_", 1)[1]): r for name, r in runs.items() if name.startswith("outcome_league_") and r["cutoff"] is not None
+           and r["logged_at"] >= runs["outcome_universal"]["logged_at"]}  # league models of the same training job
+    playing = {r[0] for r in fixtures.select("league_id").distinct().collect()}
+    wanted = [lid for lid in own if lid in playing]
+    loaded = ml.fit_all([lambda r=r: runs_for(spark, root).load(r) for r in [*(own[lid] for lid in wanted), runs["outcome_universal"]]])
+    flags = models.league_flags([int(f.rsplit("_", 1)[1]) for f in loaded[-1].features if f.startswith("league_")])
+    rest = fixtures.filter(~F.coalesce(F.col("league_id").isin(wanted), F.lit(False)))
+    parts = [(t, fixtures.filter(F.col("league_id") == lid), "league") for lid, t in zip(wanted, loaded)]
+    for t, rows, used in [*parts, (loaded[-1], rest.withColumns(flags), "universal")]:
+        scored = models.outcome_probabilities(t.models, t.ready(rows))
+        out = out.unionByName(scored.select("match_id", F.lit(used).alias("model_used"), *models.PROBABILITIES, "predicted",
+                                            F.greatest(*models.PROBABILITIES).alias("confidence")))
+    return out
+
 
 def market_prediction(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """For unplayed fixtures, each binary goal market's label, yes percentage and confidence."""
+    """For unplayed fixtures, each binary goal market's label, yes percentage and confidence, from the saved market classifiers."""
     fx = _fixtures(spark, root, as_of)
-    schema = "match_id long, target string, label int, yes_pct double, confidence double"
+    out = spark.createDataFrame([], "match_id long, target string, label int, yes_pct double, confidence double")
     if fx.isEmpty():
-        return spark.createDataFrame([], schema)
-    t = models.fit_markets(load_prematch(spark, root).withColumn("part", F.lit("train")))
-    ready = _ready(t, fx)
-    out = None
+        return out
+    t = runs_for(spark, root).load(saved_models(spark, root, "goal_markets", models.save_markets, as_of)["goal_markets"])
+    ready = t.ready(fx)
     for target in ("over_1_5", "over_2_5", "btts"):
         s = ml.probabilities(t.models[target].transform(ready))
         yes = F.col("p")[1]
-        one = s.select("match_id", F.lit(target).alias("target"), (yes >= 0.5).cast("int").alias("label"),
-                       (100 * yes).alias("yes_pct"), (100 * F.greatest(yes, 1 - yes)).alias("confidence"))
-        out = one if out is None else out.unionByName(one)
+        out = out.unionByName(s.select("match_id", F.lit(target).alias("target"), (yes >= 0.5).cast("int").alias("label"),
+                                       (100 * yes).alias("yes_pct"), (100 * F.greatest(yes, 1 - yes)).alias("confidence")))
     return out
 
+
 def predict_fixtures(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Unplayed fixtures scored by the goal ensemble (mean of its members), with scorelines."""
-    feed = feed_as_of(read_table(spark, root, "fixture_feed"), as_of)
-    fx = fixture_features(feed)
-    schema = ("match_id long, home_team string, away_team string, match_date timestamp_ntz, home_goals_raw double, "
-              "away_goals_raw double, home_goals int, away_goals int, outcome string, confidence double")
+    """Unplayed fixtures scored by the saved goal ensemble (mean of its members), with scorelines."""
+    fx = _fixtures(spark, root, as_of)
     if fx.isEmpty():
-        return spark.createDataFrame([], schema)
-    t, members = models.fit_ensemble(spark, root)
-    s = _ready(t, fx)
-    for m in members.values():
+        return spark.createDataFrame([], "match_id long, home_team string, away_team string, match_date timestamp_ntz, home_goals_raw double, "
+                                         "away_goals_raw double, home_goals int, away_goals int, outcome string, confidence double")
+    t = runs_for(spark, root).load(saved_models(spark, root, "goal_ensemble", models.save_ensemble, as_of)["goal_ensemble"])
+    s = t.ready(fx)
+    for m in t.models.values():
         s = m.transform(s)
-    mean = {side: sum(F.col(f"pred_{side}_{m}") for m in models.ENSEMBLE_MEMBERS) / len(models.ENSEMBLE_MEMBERS)
-            for side in ("home", "away")}
     teams = read_table(spark, root, "teams").select("team_id", "team_name")
-    s = (s.withColumns({"home_goals_raw": mean["home"], "away_goals_raw": mean["away"]})
+    s = (s.withColumns({f"{side}_goals_raw": models.ensemble_mean(side, t.settings["members"]) for side in ("home", "away")})
          .join(teams.select(F.col("team_id").alias("home_team_id"), F.col("team_name").alias("home_team")), "home_team_id", "left")
          .join(teams.select(F.col("team_id").alias("away_team_id"), F.col("team_name").alias("away_team")), "away_team_id", "left"))
     s = scoreline_columns(s)
     return s.select("match_id", "home_team", "away_team", F.col("fixture_date").alias("match_date"), "home_goals_raw",
                     "away_goals_raw", "home_goals", "away_goals", "outcome", "confidence")
 
+
 def explain_predictions(spark: SparkSession, root: str, as_of=None, top: int = 10) -> DataFrame:
-    """For each scored fixture, the ten features with the largest importance x |value|."""
+    """For each scored fixture, the ten features with the largest importance x |value|; importances are those of the saved goal ensemble."""
     fx = _fixtures(spark, root, as_of)
-    schema = "match_id long, rank int, feature string, value double, importance double, impact double"
     if fx.isEmpty():
-        return spark.createDataFrame([], schema)
-    t = models.fit_outcome(load_prematch(spark, root).withColumn("part", F.lit("train")), learner="random_forest")
-    imp = models._importance_rows(t.models["outcome"], t.features)
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.lit(w).alias("importance"))
-                      for f, w in imp])
+        return spark.createDataFrame([], "match_id long, rank int, feature string, value double, importance double, impact double")
+    weights = saved_models(spark, root, "goal_ensemble", models.save_ensemble, as_of)["goal_ensemble"]["importances"]
+    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value"), F.lit(w).alias("importance")) for f, w in weights.items()])
     long = fx.select("match_id", F.inline(pairs)).withColumn("impact", F.col("importance") * F.abs("value"))
     w = Window.partitionBy("match_id").orderBy(F.desc("impact"), F.asc("feature"))
     return (long.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from matchframe.operators.ml import select_features
 from matchframe.operators.elo import elo_ratings
+from matchframe.operators.head_to_head import head_to_head
 from matchframe.operators.names import apply_aliases
 from matchframe.sources import season_files as sf
 
@@ -49,28 +50,21 @@ def test_select_features_drops_results_and_post_match(spark):
     assert out.select("elo_diff").first()[0] == 0
 
 
-def test_model_round_trip_gives_equal_predictions(spark, root, scratch_dir):
-    from pyspark.ml.classification import LogisticRegressionModel
-    from matchframe.operators import ml
-    from matchframe.plans import models
-    split = models.split_frame(spark, root)
-    t = models.fit_outcome(split)
-    path = os.path.join(scratch_dir, "outcome")
-    models.save_trained(t, path)
-    loaded, feats, scaler, _ = models.load_trained(spark, path, {"outcome": LogisticRegressionModel})
-    ready = ml.assemble(ml.standardise(split.filter(F.col("part") == "test"), scaler), feats)
-    a = loaded["outcome"].transform(ready).select("match_id", ml.vector_to_array("probability").alias("p"))
-    b = ml.probabilities(t.models["outcome"].transform(ready)).select("match_id", "p")
-    assert feats == t.features
-    assert a.exceptAll(b).count() == 0
-
-
 def test_split_elo_keeps_matches_without_a_home_team(spark):
-    """Five made-up matches, one without a home team, rate alike with and without the split."""
-    rows = [(1, 1, 2, 2, 0), (2, None, 2, 1, 1), (3, 3, 4, 0, 1), (4, 2, 1, 3, 1), (5, 4, 3, 2, 2)]
+    """Seven made-up matches, one without a home team and two without a league, rate alike with and without the split."""
+    rows = [(1, 1, 2, 2, 0), (2, None, 2, 1, 1), (3, 3, 4, 0, 1), (4, 2, 1, 3, 1), (5, 4, 3, 2, 2), (6, 1, 2, 0, 0), (7, 2, 1, 1, 0)]
     matches = spark.createDataFrame(rows, "match_id long, home_team_id long, away_team_id long, home_goals int, away_goals int")
-    matches = matches.selectExpr("*", "7L AS league_id", "2024 AS season",
+    matches = matches.selectExpr("*", "if(match_id > 5, null, 7L) AS league_id", "2024 AS season",
                                  "timestamp'2024-01-01 15:00:00' + make_interval(0, 0, 0, cast(match_id as int)) AS kickoff")
     rated = [sorted((r["match_id"], round(r["home_elo_after"], 6), round(r["away_elo_after"], 6))
                     for r in elo_ratings(matches, split_above=bound).collect()) for bound in (100, 1)]
-    assert len(rated[0]) == 5 and rated[0] == rated[1]
+    assert len(rated[0]) == 7 and rated[0] == rated[1]
+
+
+def test_head_to_head_takes_text_keys(spark):
+    """Made-up matches of teams known by name; one opponent is unknown."""
+    rows = [(1, "B", "A", 2, 0), (2, "A", "B", 1, 1), (3, "A", None, 3, 0), (4, None, "A", 0, 1), (5, "A", "B", 0, 1)]
+    matches = spark.createDataFrame(rows, "match_id long, home_team_id string, away_team_id string, home_goals int, away_goals int")
+    matches = matches.withColumn("kickoff", F.expr("timestamp'2024-01-01' + make_interval(0, 0, 0, cast(match_id as int))"))
+    got = {r["match_id"]: tuple(r)[1:5] for r in head_to_head(matches).collect()}
+    assert got == {1: (0, 0, 0, 0), 2: (1, 0, 0, 1), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0), 5: (2, 0, 1, 1)}

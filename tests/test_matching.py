@@ -94,3 +94,24 @@ def test_names_are_matched_among_any_number_of_teams(spark):
     assert (got["Club 7A120"]["team_id"], got["Club 7A120"]["method"]) == (0x7A120, "exact")
     assert (got["club 7A12x"]["team_id"], got["club 7A12x"]["method"]) == (0x7A12, "fuzzy")
     assert (got["&"]["team_id"], got["&"]["method"], got["&"]["score"]) == (None, "unmatched", 0.0)
+
+
+def test_results_of_both_sources_are_compared(spark):
+    """Made-up matches with every way in which two sources can differ."""
+    files = spark.createDataFrame([("2024-01-01", "A", "B", 1, 0), ("2024-01-02", "B", "A", 2, 2), ("2024-01-03", "A", "X", 0, 0), ("2024-01-04", "A", "B", 3, 3)],
+                                  "match_date string, home_team string, away_team string, home_goals int, away_goals int").withColumn("match_date", F.to_date("match_date"))
+    teams = spark.createDataFrame([("A", 1), ("B", 2)], "source_name string, team_id long")
+    feed = spark.createDataFrame([(10, "2024-01-01", 1, 2, 1, 0), (11, "2024-01-01", 1, 2, 5, 5), (12, "2024-01-02", 2, 1, 2, 1), (13, "2024-01-09", 2, None, 0, 0)],
+                                 "match_id long, match_date string, home_team_id long, away_team_id long, home_goals int, away_goals int").withColumn("match_date", F.to_date("match_date"))
+    rows = matching.compare_results(files, teams, feed).collect()
+    assert sorted((r["status"], str(r["match_id"]), str(r["home_team"]), str(r["feed_home_goals"])) for r in rows) == [
+        ("agree", "10", "A", "1"), ("differ", "12", "B", "2"), ("missing_in_feed", "None", "A", "None"), ("missing_in_files", "11", "None", "5"),
+        ("missing_in_files", "13", "None", "0"), ("unmapped", "None", "A", "None")]
+
+
+def test_every_match_of_both_sources_appears(spark, root):
+    from matchframe.plans import season, store
+    rows = matching.reconcile_results(spark, root)
+    assert rows.where("home_team is not null").count() == season.ingest_season_files(spark, root).count()
+    assert rows.where("match_id is not null").select("match_id").distinct().count() == store.ingest_fixture_feed_job(spark, root).count()
+    assert rows.where("status = 'agree'").count() > 0

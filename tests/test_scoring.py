@@ -34,20 +34,6 @@ def test_fixture_features_equal_training_features(spark, root):
     assert a.exceptAll(b).count() == 0
 
 
-def test_explain_ranks_by_impact(spark, root):
-    ex = scoring.explain_predictions(spark, root, as_of=AS_OF)
-    rows = ex.collect()
-    assert rows
-    by = {}
-    for x in rows:
-        assert x["impact"] >= 0
-        by.setdefault(x["match_id"], []).append(x)
-    for items in by.values():
-        items.sort(key=lambda x: x["rank"])
-        assert [x["rank"] for x in items] == list(range(1, len(items) + 1)) and len(items) <= 10
-        assert all(items[i]["impact"] >= items[i + 1]["impact"] for i in range(len(items) - 1))
-
-
 def test_outcome_and_market_laws(spark, root):
     out = scoring.outcome_prediction(spark, root, as_of=AS_OF).collect()
     assert out
