@@ -64,7 +64,7 @@ def classifier(kind: str, label: str = "label", **params):
     if kind == "random_forest":
         return RandomForestClassifier(labelCol=label, numTrees=params.get("trees", 200),
                                       maxDepth=params.get("depth", 15), minInstancesPerNode=params.get("leaf", 5),
-                                      featureSubsetStrategy="sqrt", seed=SEED, maxMemoryInMB=1024)
+                                      featureSubsetStrategy="sqrt", seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True)
     if kind == "boosted":
         return GBTClassifier(labelCol=label, maxIter=params.get("rounds", 100), maxDepth=params.get("depth", 5),
                              stepSize=params.get("step", 0.1), seed=SEED)
@@ -74,7 +74,7 @@ def classifier(kind: str, label: str = "label", **params):
 def forest_regressor(label: str, trees=200, depth=15, leaf=5, prediction="prediction"):
     return RandomForestRegressor(labelCol=label, predictionCol=prediction, numTrees=trees, maxDepth=depth,
                                  minInstancesPerNode=leaf, featureSubsetStrategy="all", seed=SEED,
-                                 maxMemoryInMB=1024)
+                                 maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def boosted_regressor(label: str, rounds=300, depth=6, step=0.1, subsample=0.8, feature_share=None,

@@ -39,7 +39,12 @@ def rolling_form(spark: SparkSession, root: str) -> DataFrame:
 
 def form_totals(spark: SparkSession, root: str) -> DataFrame:
     """Each side's played, points, W/D/L, goal sums and means, win rate and points per game over its last five."""
-    hist = team_history(load_played(spark, root))
+    return totals_before(load_played(spark, root))
+
+
+def totals_before(played: DataFrame) -> DataFrame:
+    """``form_totals`` of the given played matches."""
+    hist = team_history(played)
     cols = {"played": "n5", "points": "pts5", "wins": "win5", "draws": "draw5", "losses": "loss5",
             "goals_scored": "gf5", "goals_conceded": "ga5", "avg_scored": "avg_scored",
             "avg_conceded": "avg_conceded", "win_rate": "win_rate", "ppg": "ppg"}

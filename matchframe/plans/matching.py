@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.elo import elo_ratings
+from matchframe.operators.head_to_head import head_to_head_features
 from matchframe.operators.history import team_rows
 from matchframe.operators.indexing import shared
 from matchframe.operators.names import resolve_names
 from matchframe.operators.odds import consensus_prices, odds_features
 from matchframe.plans import store
 from matchframe.plans.features import features_goals
+from matchframe.plans.form import totals_before
+from matchframe.plans.players import IMPACT_COLUMNS, impact_of
 from matchframe.sources import feeds
 from matchframe.sources import season_files as sf
 from matchframe.sources.feeds import ODDS_BODY_SCHEMA
-from matchframe.sources.fixture_feed import feed_as_of, played_matches, unplayed_fixtures
+from matchframe.sources.fixture_feed import feed_as_of, finished_objects, played_from, played_matches, stored_from, unplayed_fixtures
 from matchframe.sources.tables import read_table
 
 
@@ -96,12 +99,12 @@ def odds_match_rate(with_odds: DataFrame) -> DataFrame:
                          (F.count_if("has_odds") / F.count(F.lit(1))).alias("match_rate"))
 
 
-def training_dataset(spark: SparkSession, root: str, start_date=None, end_date=None, leagues=None,
-                     player_impact: DataFrame | None = None) -> DataFrame:
+def training_dataset(spark: SparkSession, root: str, start_date=None, end_date=None, leagues=None) -> DataFrame:
     """Finished matches with an outcome, left-joined to both sides' stored form, the head-to-head
-    record, weather and (when given) player impact; optional inclusive dates and league list."""
-    from matchframe.plans.form import form_totals, head_to_head_report
-    m = store.ingest_fixture_feed_job(spark, root).filter(F.col("outcome").isNotNull())
+    record, weather and player impact; optional inclusive dates and league list."""
+    objects = shared(finished_objects(read_table(spark, root, "fixture_feed")))
+    played = shared(played_from(objects))
+    m = stored_from(objects).filter(F.col("outcome").isNotNull())
     d = F.to_date("fixture_date")
     if start_date:
         m = m.filter(d >= F.lit(start_date).cast("date"))
@@ -109,21 +112,14 @@ def training_dataset(spark: SparkSession, root: str, start_date=None, end_date=N
         m = m.filter(d <= F.lit(end_date).cast("date"))
     if leagues:
         m = m.filter(F.col("league_id").isin(list(leagues)))
-    form = form_totals(spark, root)
-    h2h = head_to_head_report(spark, root)
     weather = store.ingest_weather_feed(spark, root).select("match_id", "temperature", "humidity", "wind_speed",
                                                             "precipitation", "weather_condition")
-    out = m.join(form, "match_id", "left").join(h2h, "match_id", "left").join(weather, "match_id", "left")
-    if player_impact is not None:
-        pi = player_impact.select("team_id", "match_id", "impact")
-        out = (out.join(pi.select(F.col("team_id").alias("home_team_id"), "match_id",
-                                  F.col("impact").alias("home_player_impact")), ["home_team_id", "match_id"], "left")
-               .join(pi.select(F.col("team_id").alias("away_team_id"), "match_id",
-                               F.col("impact").alias("away_player_impact")), ["away_team_id", "match_id"], "left"))
-    else:
-        out = out.withColumns({"home_player_impact": F.lit(None).cast("double"),
-                               "away_player_impact": F.lit(None).cast("double")})
-    return out
+    out = m.join(totals_before(played), "match_id", "left").join(head_to_head_features(played), "match_id", "left").join(weather, "match_id", "left")
+    impact = shared(impact_of(spark, root, objects))
+    for side in ("home", "away"):
+        mine = impact.select("match_id", F.col("team_id").alias(f"{side}_team_id"), *[F.col(c).alias(f"{side}_{c}") for c in IMPACT_COLUMNS])
+        out = out.join(mine, ["match_id", f"{side}_team_id"], "left")
+    return out.select(*m.columns, *[c for c in out.columns if c not in m.columns])
 
 
 def match_documents(spark: SparkSession, root: str, starters_with_stats: int = 3) -> DataFrame:
@@ -232,14 +228,19 @@ def odds_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def _training_dataset_sql() -> str:
     from matchframe.plans.form import FORM_TOTALS_SQL, HEAD_TO_HEAD_SQL
+    from matchframe.plans.players import PLAYER_IMPACT_FEATURES_SQL
     from matchframe.plans.store import INGEST_FIXTURE_FEED_SQL, INGEST_WEATHER_FEED_SQL
+    impact = ",\n  ".join(f"{side[0]}i.{c} AS {side}_{c}" for side in ("home", "away") for c in IMPACT_COLUMNS)
     return f"""
+WITH impact AS MATERIALIZED ({PLAYER_IMPACT_FEATURES_SQL})
 SELECT m.*, f.* EXCLUDE (match_id), h.* EXCLUDE (match_id), w.temperature, w.humidity, w.wind_speed, w.precipitation,
-  w.weather_condition, CAST(NULL AS DOUBLE) AS home_player_impact, CAST(NULL AS DOUBLE) AS away_player_impact
+  w.weather_condition, {impact}
 FROM ({INGEST_FIXTURE_FEED_SQL}) m
 LEFT JOIN ({FORM_TOTALS_SQL}) f ON f.match_id = m.match_id
 LEFT JOIN ({HEAD_TO_HEAD_SQL}) h ON h.match_id = m.match_id
 LEFT JOIN ({INGEST_WEATHER_FEED_SQL}) w ON w.match_id = m.match_id
+LEFT JOIN impact hi ON hi.match_id = m.match_id AND hi.team_id = m.home_team_id
+LEFT JOIN impact ai ON ai.match_id = m.match_id AND ai.team_id = m.away_team_id
 WHERE m.outcome IS NOT NULL"""
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchframe.operators.indexing import shared
-from matchframe.plans.store import active_injuries
+from matchframe.plans.store import injured_on_match_day
 from matchframe.sources import feeds
-from matchframe.sources.fixture_feed import ingest_fixture_feed
+from matchframe.sources.fixture_feed import finished_objects, latest_finished, stored_from
 from matchframe.sources.store import write_table
 from matchframe.sources.tables import read_table
 
@@ -74,10 +74,15 @@ def player_impact(matches: DataFrame, starters: DataFrame, injured: DataFrame, s
 
 def player_impact_features(spark: SparkSession, root: str) -> DataFrame:
     """Per match and side: missing key players, defenders, midfielders and forwards, and mean ratings of those missing and those starting."""
-    matches = shared(ingest_fixture_feed(read_table(spark, root, "fixture_feed"))
-                     .select("match_id", F.to_date("fixture_date").alias("match_date"), "season", "home_team_id", "away_team_id"))
+    return impact_of(spark, root, shared(finished_objects(read_table(spark, root, "fixture_feed"))))
+
+
+def impact_of(spark: SparkSession, root: str, objects: DataFrame) -> DataFrame:
+    """``player_impact_features`` of parsed finished fixtures."""
+    matches = shared(stored_from(objects).select("match_id", F.to_date("fixture_date").alias("match_date"), "season", "home_team_id", "away_team_id"))
     starters = shared(feeds.stored_lineups(read_table(spark, root, "lineup_feed")).select("match_id", "team_id", "player_id"))
-    return player_impact(matches, starters, active_injuries(spark, root), feeds.player_season_stats(read_table(spark, root, "player_feed")))
+    injured = injured_on_match_day(latest_finished(objects, ("match_date", "home_team_id", "away_team_id")), read_table(spark, root, "injury_feed"))
+    return player_impact(matches, starters, injured, feeds.player_season_stats(read_table(spark, root, "player_feed")))
 
 
 def write_player_impact(spark: SparkSession, root: str, path: str) -> None:

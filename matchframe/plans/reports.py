@@ -491,6 +491,13 @@ def season_matches(spark: SparkSession, root: str, league_id: int, season: int)
             .orderBy("fixture_date", "match_id"))
 
 
+def latest_season_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every league's most recent season of the store, in date order."""
+    m = named_matches(spark, root)
+    latest = m.groupBy("league_id").agg(F.max("season").alias("season"))
+    return m.join(latest, ["league_id", "season"], "left_semi").orderBy("league_id", "fixture_date", "match_id")
+
+
 def union_leagues(frames: dict) -> DataFrame:
     """Stack per-league frames by column name (gaps as nulls) with a league tag, in time order."""
     out = None
@@ -506,3 +513,7 @@ SELECT s.match_id, s.fixture_date, s.league_id, l.league_name, s.season, s.home_
   s.away_team_id, a.team_name AS away_team, s.home_goals, s.away_goals, s.outcome
 FROM stored s JOIN leagues l ON l.league_id = s.league_id JOIN teams h ON h.team_id = s.home_team_id
 JOIN teams a ON a.team_id = s.away_team_id""")
+
+LATEST_SEASON_MATCHES_SQL = f"""
+WITH named AS ({NAMED_MATCHES_SQL})
+SELECT n.* FROM named n JOIN (SELECT league_id, max(season) AS season FROM named GROUP BY league_id) l ON l.league_id = n.league_id AND l.season = n.season"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.sources import feeds
 from matchframe.sources.fixture_feed import (fixture_objects, fixture_teams, ingest_fixture_feed,
@@ -183,29 +184,30 @@ def write_validation(spark: SparkSession, root: str, out_dir: str) -> None:
 
 
 def active_injuries(spark: SparkSession, root: str) -> DataFrame:
-    """For every stored match, the players of either team with an injury active on match day.
+    """For every stored match, the players of either team with an injury active on match day."""
+    m = stored_matches(read_table(spark, root, "fixture_feed"), ("match_date", "home_team_id", "away_team_id", "home_goals", "away_goals"))
+    return injured_on_match_day(m, read_table(spark, root, "injury_feed"))
 
-    Repeated listings are first reduced per (team, player, day); the join to
-    matches is on team id with a date range condition, so work is spread by team.
+
+def injured_on_match_day(matches: DataFrame, injury_feed: DataFrame) -> DataFrame:
+    """Players of either side reported injured up to the day of each match, with their latest report.
+
+    Responses name no return date, so an injury lasts.  Matches meet one row per injured player of the team; the report that
+    counted on match day is then looked up in each player's own time line, so work grows with the result and not with
+    every earlier report.
     """
-    inj = feeds.injury_rows(read_table(spark, root, "injury_feed"))
-    daily = inj.groupBy("team_id", "player_id", "injury_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min("player_name").alias("player_name"),
-        F.min(F.struct("injury_type", "injury_reason")).alias("tr"),
-        F.max("expected_return_date").alias("expected_return_date"))
-    m = stored_matches(read_table(spark, root, "fixture_feed"),
-                       ("match_date", "home_team_id", "away_team_id", "home_goals", "away_goals"))
-    sides = m.select("match_id", "match_date", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct()
-    j = sides.join(daily, "team_id").filter(
-        (F.col("injury_date") <= F.col("match_date"))
-        & (F.col("expected_return_date").isNull() | (F.col("expected_return_date") >= F.col("match_date"))))
-    agg = j.groupBy("match_id", "team_id", "player_id").agg(
-        F.max_by(F.struct("player_name", "tr"), "injury_date").alias("last"),
-        F.max("injury_date").alias("latest_report"), F.sum("n").alias("reports"))
-    return agg.select("match_id", "team_id", "player_id", F.col("last.player_name").alias("player_name"),
-                      F.col("last.tr.injury_type").alias("injury_type"),
-                      F.col("last.tr.injury_reason").alias("injury_reason"), "latest_report",
-                      F.col("reports").cast("bigint"))
+    daily = feeds.injury_rows(injury_feed).groupBy("team_id", "player_id", "injury_date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("player_name").alias("player_name"), F.min(F.struct("injury_type", "injury_reason")).alias("tr"))
+    daily = shared(daily)
+    sides = matches.select("match_id", "match_date", F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")).distinct()
+    first = daily.groupBy("team_id", "player_id").agg(F.min("injury_date").alias("since"))
+    days = sides.join(first, "team_id").filter(F.col("match_date") >= F.col("since")).select("team_id", "player_id", F.col("match_date").alias("day"), "match_id")
+    reports = daily.select("team_id", "player_id", F.col("injury_date").alias("day"), F.struct("injury_date", "player_name", "tr").alias("report"), "n")
+    line = Window.partitionBy("team_id", "player_id").orderBy("day", F.col("match_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = reports.unionByName(days, allowMissingColumns=True).withColumns(
+        {"report": F.last("report", ignorenulls=True).over(line), "reports": F.sum("n").over(line)}).filter(F.col("match_id").isNotNull())
+    return known.select("match_id", "team_id", "player_id", "report.player_name", "report.tr.injury_type", "report.tr.injury_reason",
+                        F.col("report.injury_date").alias("latest_report"), F.col("reports").cast("bigint"))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -133,12 +133,23 @@ def stored_matches(feed: DataFrame, fields=MATCH_FIELDS) -> DataFrame:
     return m.withColumn("outcome", outcome_letter("home_goals", "away_goals"))
 
 
+def finished_objects(feed: DataFrame) -> DataFrame:
+    """What stored and played matches are made from; keep it when a job needs both, so that bodies are parsed once."""
+    return fixture_objects(feed).filter(F.col("match_status") == "FT").select(*FETCH_ORDER, "match_id", *MATCH_FIELDS)
+
+
 def played_matches(feed: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
     """Stored matches whose latest finished state has both goals: the history of every feature."""
     return (stored_matches(feed, fields)
             .filter(F.col("home_goals").isNotNull() & F.col("away_goals").isNotNull()))
 
 
+def played_from(objects: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
+    """``played_matches`` of finished fixture objects."""
+    m = latest_finished(objects, fields).withColumn("outcome", outcome_letter("home_goals", "away_goals"))
+    return m.filter(F.col("outcome").isNotNull())
+
+
 def unplayed_fixtures(feed: DataFrame) -> DataFrame:
     """Fixtures whose latest object of any status is NS (not started)."""
     latest = _pick(fixture_objects(feed), MATCH_FIELDS, latest=True)
@@ -152,7 +163,11 @@ def ingest_fixture_feed(feed: DataFrame) -> DataFrame:
     latest finished fetch; date, round, venue and teams from its earliest one.
     Rerunning over the same fetches yields the same rows.
     """
-    ft = fixture_objects(feed).filter(F.col("match_status") == "FT")
+    return stored_from(finished_objects(feed))
+
+
+def stored_from(ft: DataFrame) -> DataFrame:
+    """``ingest_fixture_feed`` of finished fixture objects."""
     order = F.struct(*FETCH_ORDER)
     result = F.struct("league_id", "season", "home_goals", "away_goals", "home_halftime_goals",
                       "away_halftime_goals", "match_status")

@@ -37,3 +37,19 @@ def test_matches_reference(spark, root, duck, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_on_odd_rows(spark, odd_root, odd_duck, job, sql):
     assert_same(job(spark, odd_root), odd_duck, sql)
+
+
+def test_seasons_are_picked_per_league(spark, root, duck):
+    from tests.compare import assert_same
+    latest = reports.latest_season_matches(spark, root)
+    assert assert_same(latest, duck, reports.LATEST_SEASON_MATCHES_SQL) > 0
+    league, season = latest.select("league_id", "season").first()
+    one = reports.season_matches(spark, root, league, season).collect()
+    assert one == [r for r in latest.collect() if r["league_id"] == league] == sorted(one, key=lambda r: (r["fixture_date"], r["match_id"]))
+
+
+def test_leagues_stack_by_column_name(spark):
+    """Made-up leagues with different columns."""
+    frames = {"A": spark.createDataFrame([("2024-01-02", 1)], "match_date string, shots int"), "B": spark.createDataFrame([(7, "2024-01-01")], "fouls int, match_date string")}
+    rows = reports.union_leagues(frames).select("match_date", "league", "shots", "fouls").collect()
+    assert [tuple(r) for r in rows] == [("2024-01-01", "B", None, 7), ("2024-01-02", "A", 1, None)]
