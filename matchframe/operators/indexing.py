@@ -18,13 +18,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def local_folder(spark: SparkSession, name: str) -> str:
+    """A folder below the warehouse for sessions that name no shared one; only a local session may do so."""
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/" + name
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``); when the session names none,
     a folder below its warehouse location is set, as a local session needs."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_matchframe_checkpoints"
+        path = local_folder(spark, "_matchframe_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return sc.getCheckpointDir()

@@ -495,7 +495,7 @@ def latest_season_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every league's most recent season of the store, in date order."""
     m = named_matches(spark, root)
     latest = m.groupBy("league_id").agg(F.max("season").alias("season"))
-    return m.join(latest, ["league_id", "season"], "left_semi").orderBy("league_id", "fixture_date", "match_id")
+    return m.join(latest, ["league_id", "season"], "left_semi").select(*m.columns).orderBy("league_id", "fixture_date", "match_id")
 
 
 def union_leagues(frames: dict) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.sources import feeds
+from matchframe.sources.bucket_store import BucketedTable
 from matchframe.sources.fixture_feed import (fixture_objects, fixture_teams, ingest_fixture_feed,
                                              stored_matches)
-from matchframe.sources.store import insert_if_absent, next_ids, upsert, write_table
+from matchframe.sources.store import insert_if_absent, next_ids, write_table
 from matchframe.sources.tables import read_table
 
 
@@ -23,19 +24,19 @@ MATCH_MUTABLE = ("home_goals", "away_goals", "home_halftime_goals", "away_halfti
                  "outcome", "outcome_numeric")
 
 
+def fixture_tables(spark: SparkSession, store_dir: str) -> tuple[BucketedTable, BucketedTable]:
+    """Teams and matches of the store below ``store_dir``."""
+    return BucketedTable(spark, f"{store_dir}/teams", ["team_id"]), BucketedTable(spark, f"{store_dir}/matches", ["match_id"])
+
+
 def load_fixture_feed(spark: SparkSession, feed: DataFrame, store_dir: str) -> None:
     """Upsert teams and matches from a batch of fixture fetches into the store below ``store_dir``.
 
-    Each table is rewritten to a new version folder; rerunning the same fetches
-    leaves both tables unchanged.
+    Only buckets with new or changed rows are written; rerunning the same fetches writes nothing.
     """
-    teams_path, matches_path = f"{store_dir}/teams", f"{store_dir}/matches"
-    existing_teams = _maybe_read(spark, teams_path)
-    existing_matches = _maybe_read(spark, matches_path)
-    teams = upsert(existing_teams, fixture_teams(feed), ["team_id"], ["team_name", "logo_url"])
-    matches = upsert(existing_matches, ingest_fixture_feed(feed), ["match_id"], MATCH_MUTABLE)
-    _replace(spark, teams, teams_path)
-    _replace(spark, matches, matches_path)
+    teams, matches = fixture_tables(spark, store_dir)
+    teams.upsert(fixture_teams(feed), ["team_name", "logo_url"])
+    matches.upsert(ingest_fixture_feed(feed), MATCH_MUTABLE)
 
 
 def _maybe_read(spark, path):
@@ -45,18 +46,6 @@ def _maybe_read(spark, path):
     return spark.read.parquet(path) if exists else None
 
 
-def _replace(spark, df, path):
-    """Write a new version beside the current one, then read it back as the current table.
-
-    The merged frame reads the current table, so it is materialised to a new
-    folder first; the version folders live under the store path.
-    """
-    import uuid
-    version = f"{path}.v-{uuid.uuid4().hex}"
-    write_table(df, version)
-    write_table(spark.read.parquet(version), path)
-
-
 def ingest_lineup_feed(spark: SparkSession, root: str) -> DataFrame:
     """Stored lineups: one row per starter per match, the earliest fetch winning."""
     return feeds.stored_lineups(read_table(spark, root, "lineup_feed"))

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchframe.operators.indexing import local_folder
 from matchframe.sources.tables import table_path
 
 
@@ -37,11 +38,11 @@ def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_t
 
 
 def stream_root(spark: SparkSession) -> str:
-    """Folder for stream checkpoints and stores: the cluster's ``spark.checkpoint.dir``, else the
-    session's warehouse folder (a shared location on a cluster)."""
+    """Folder for stream checkpoints and stores: the cluster's ``spark.checkpoint.dir``, else, in a local session, a
+    folder below its warehouse."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_matchframe_streams"
+        path = local_folder(spark, "_matchframe_streams")
     return path.rstrip("/")
 
 

@@ -74,9 +74,10 @@ def test_upsert_is_idempotent(spark, root, scratch_dir):
     from matchframe.sources.tables import read_table
     feed = read_table(spark, root, "fixture_feed")
     store.load_fixture_feed(spark, feed, scratch_dir)
-    first = spark.read.parquet(f"{scratch_dir}/matches").orderBy("match_id").collect()
+    matches = store.fixture_tables(spark, scratch_dir)[1]
+    first = matches.read().orderBy("match_id").collect()
     store.load_fixture_feed(spark, feed, scratch_dir)
-    second = spark.read.parquet(f"{scratch_dir}/matches").orderBy("match_id").collect()
+    second = matches.read().orderBy("match_id").collect()
     assert first == second and len(first) > 0
 
 
