@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators.indexing import shared
 from matchframe.plans.feed_sql import with_fixture_ctes
 from matchframe.plans.ratings import TEAM_SNAPSHOT_SQL, current_form
-from matchframe.sources.fixture_feed import feed_as_of, played_matches, unplayed_fixtures
+from matchframe.sources.bucket_store import BucketedTable
+from matchframe.sources.fixture_feed import feed_as_of, fixture_objects, played_matches, unplayed_fixtures
 from matchframe.sources.tables import read_table
 
 PRICES = ("home", "draw", "away")
@@ -77,6 +78,40 @@ def unknown_team_fixtures(spark: SparkSession, root: str, as_of=None) -> DataFra
             .agg(F.array_sort(F.collect_set("team_id")).alias("unknown_teams")))
 
 
+STATE = ("status", "kickoff", "home_goals", "away_goals")
+
+
+def fixture_states(feed: DataFrame) -> DataFrame:
+    """What each fetch said of each fixture: one row per match_id, fetched_at and fetch_id, the last listing of a body counting."""
+    seen = fixture_objects(feed).groupBy("match_id", "fetched_at", "fetch_id").agg(
+        F.max_by(F.struct(F.col("match_status").alias("status"), *STATE[1:]), "pos").alias("s"))
+    return seen.select("match_id", "fetched_at", "fetch_id", "s.*")
+
+
+def history_of(states: DataFrame) -> DataFrame:
+    """Versions of every fixture: runs of successive fetches with the same state, and the time in which each was the latest known."""
+    line = Window.partitionBy("match_id").orderBy("fetched_at", "fetch_id")
+    state = F.struct(*STATE)
+    first = states.withColumn("before", F.lag(state).over(line)).where(F.col("before").isNull() | ~F.col("before").eqNullSafe(state))
+    return first.select("match_id", F.row_number().over(line).alias("version"), *STATE, F.col("fetched_at").alias("known_from"),
+                        F.lead("fetched_at").over(line).alias("known_to"))
+
+
+def fixture_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state that a fixture has passed through, with the period in which it was the latest known."""
+    return history_of(fixture_states(all_fixtures(spark, root)))
+
+
+def update_history(spark: SparkSession, feed: DataFrame, store_dir: str) -> DataFrame:
+    """Add fetches to the stored states below ``store_dir`` and return the history as it now is.
+
+    Fetches may come late or again: a late one takes its place in the time line, a repeated one changes nothing.
+    """
+    states = BucketedTable(spark, f"{store_dir}/fixture_states", ["match_id", "fetched_at", "fetch_id"])
+    states.upsert(fixture_states(feed))
+    return history_of(states.read())
+
+
 # Both feeds read as one by the same statements.
 BOTH_FEEDS = "FROM (SELECT fetch_id, fetched_at, body FROM fixture_feed UNION ALL SELECT fetch_id, fetched_at, body FROM upcoming_feed)"
 
@@ -102,3 +137,16 @@ SELECT l.match_id, x.gf_l5 AS home_gf_l3, x.ga_l5 AS home_ga_l3, x.gf_l5 AS home
   x.gf_l5 / greatest(y.ga_l5, 0.5) AS home_attack_vs_away_defense, y.gf_l5 / greatest(x.ga_l5, 0.5) AS away_attack_vs_home_defense
 FROM latest l JOIN snapshot x ON x.team_id = l.home_team_id JOIN snapshot y ON y.team_id = l.away_team_id LEFT JOIN whole w ON w.match_id = l.match_id""").replace(
     "FROM fixture_feed", BOTH_FEEDS, 1)
+
+# Versions of every fixture, stated in DuckDB SQL over the landed tables.
+FIXTURE_HISTORY_SQL = with_fixture_ctes(""",
+seen AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id, fetched_at, fetch_id ORDER BY pos DESC) AS rn FROM fixture_objects) WHERE rn = 1
+),
+marked AS (
+  SELECT *, row(match_status, kickoff, home_goals, away_goals) IS DISTINCT FROM lag(row(match_status, kickoff, home_goals, away_goals)) OVER w AS starts,
+    row_number() OVER w AS place FROM seen WINDOW w AS (PARTITION BY match_id ORDER BY fetched_at, fetch_id)
+)
+SELECT match_id, CAST(row_number() OVER w AS INTEGER) AS version, match_status AS status, kickoff, home_goals, away_goals, fetched_at AS known_from,
+  lead(fetched_at) OVER w AS known_to
+FROM marked WHERE starts OR place = 1 WINDOW w AS (PARTITION BY match_id ORDER BY fetched_at, fetch_id)""").replace("FROM fixture_feed", BOTH_FEEDS, 1)

@@ -11,7 +11,7 @@ from tests.compare import assert_same
 
 @pytest.mark.parametrize("job, sql", [
     (fixtures.fixture_market_features, fixtures.FIXTURE_MARKET_FEATURES_SQL), (players.player_impact_features, players.PLAYER_IMPACT_FEATURES_SQL),
-    (ledger.probability_quality, ledger.PROBABILITY_QUALITY_SQL)])
+    (ledger.probability_quality, ledger.PROBABILITY_QUALITY_SQL), (fixtures.fixture_history, fixtures.FIXTURE_HISTORY_SQL)])
 def test_job_equals_reference(spark, root, duck, odd_root, odd_duck, job, sql):
     assert assert_same(job(spark, root), duck, sql) > 0
     assert_same(job(spark, odd_root), odd_duck, sql)
@@ -72,3 +72,19 @@ def test_auc_counts_all_pairs_with_ties(spark):
     good, bad = [p for p, y in plain if y], [p for p, y in plain if not y]
     want = sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / len(good) / len(bad)
     assert abs(ledger.probability_scores(rows).first()["auc"] - want) < 1e-12
+
+
+def test_history_is_the_same_whatever_order_fetches_arrive_in(spark, root, scratch_dir):
+    feed = fixtures.all_fixtures(spark, root)
+    late, early = feed.where("fetch_id % 3 = 0"), feed.where("fetch_id % 3 <> 0")
+    fixtures.update_history(spark, early, scratch_dir)
+    fixtures.update_history(spark, late, scratch_dir)
+    got = fixtures.update_history(spark, late, scratch_dir)
+    whole = fixtures.fixture_history(spark, root)
+    assert got.exceptAll(whole).count() == whole.exceptAll(got).count() == 0
+    # at any time the open versions are what the latest fetches said
+    then = "2024-03-01 00:00:00"
+    known = whole.where(f"known_from <= timestamp_ntz'{then}' and (known_to is null or known_to > timestamp_ntz'{then}')")
+    last = fixtures.fixture_states(fixtures.all_fixtures(spark, root, then)).groupBy("match_id").agg(
+        F.max_by(F.struct(*fixtures.STATE), F.struct("fetched_at", "fetch_id")).alias("s")).select("match_id", "s.*")
+    assert last.count() > 0 and last.exceptAll(known.select("match_id", *fixtures.STATE)).count() == 0 == known.count() - last.count()
