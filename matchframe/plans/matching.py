@@ -60,9 +60,14 @@ def season_odds_by_team(spark: SparkSession, root: str) -> DataFrame:
 def reconcile_results(spark: SparkSession, root: str) -> DataFrame:
     """Every match of the season files beside the feed match it meets, and every feed match that none of them meets, with how they compare."""
     files = shared(sf.season_matches(read_table(spark, root, "season_rows")).select("match_date", "home_team", "away_team", "home_goals", "away_goals"))
+    return beside_feed(spark, root, files, store.ingest_fixture_feed_job(spark, root))
+
+
+def beside_feed(spark: SparkSession, root: str, files: DataFrame, matches: DataFrame) -> DataFrame:
+    """``reconcile_results`` of given file matches and stored ``matches``."""
     names = files.select(F.explode(F.array("home_team", "away_team")).alias("source_name"))
     teams = shared(resolve_names(names, read_table(spark, root, "teams")).where("team_id is not null").select("source_name", "team_id"))
-    feed = store.ingest_fixture_feed_job(spark, root).select(
+    feed = matches.select(
         "match_id", F.to_date("fixture_date").alias("match_date"), "home_team_id", "away_team_id", "home_goals", "away_goals")
     return compare_results(files, teams, shared(feed))
 

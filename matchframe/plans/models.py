@@ -32,8 +32,9 @@ def _prepared(split: DataFrame, features, stats=None):
     return ready, stats
 
 
-def _argmax_label(p):
-    h, d, a = p[0], p[1], p[2]
+def likeliest(chances):
+    """The outcome with the largest of three probability columns, ties to H, then D."""
+    h, d, a = map(F.col, chances)
     return F.when((h >= d) & (h >= a), "H").when(d >= a, "D").otherwise("A")
 
 
@@ -80,7 +81,7 @@ def outcome_probabilities(models: dict, ready: DataFrame) -> DataFrame:
         scored = scored.withColumn("p", F.array(*[F.col(f"_p{i}") / total for i in range(3)]))
     # a model that has seen fewer outcomes gives the others no chance
     chances = [F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)).alias(c) for i, c in enumerate(PROBABILITIES)]
-    return scored.select("*", *chances).withColumn("predicted", _argmax_label([F.col(c) for c in PROBABILITIES]))
+    return scored.select("*", *chances).withColumn("predicted", likeliest(PROBABILITIES))
 
 
 PENALTIES = (1e-3, 1e-2, 3e-2, 1e-1, 3e-1, 1.0)

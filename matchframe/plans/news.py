@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchframe.operators import text
+from matchframe.plans.feed_sql import with_fixture_ctes
+from matchframe.plans.fixtures import BOTH_FEEDS, all_fixtures
 from matchframe.sources.feeds import PLAYER_BODY_SCHEMA
+from matchframe.sources.fixture_feed import latest_states
 from matchframe.sources.tables import read_table
 
 
@@ -106,6 +109,44 @@ def recent_player_news(spark: SparkSession, root: str, days: int = 7) -> DataFra
                          "title", "fetched_at")
 
 
+CATEGORIES = ("Transfer", "Injury", "Performance", "Tactical", "General")
+
+
+def news_before(fixtures: DataFrame, teams: DataFrame, headlines: DataFrame) -> DataFrame:
+    """What was written about each side of a fixture in the seven days before kick-off.
+
+    ``fixtures`` holds match_id, kickoff and both team ids, ``teams`` the name searched for, ``headlines`` the extracted entries.
+    A headline seen on several pages counts once.  Sides without news keep a row of zeros without a sentiment.
+
+    Fixtures and headlines meet by team and calendar week, a headline standing in its own week and the next one, so a
+    team that fills the news is compared week by week and not over its whole history.
+    """
+    def week(time):
+        return F.floor(F.datediff(F.to_date(time), F.lit("1970-01-01").cast("date")) / 7)
+
+    def name(column):
+        return F.lower(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+    sides = fixtures.select("match_id", F.col("kickoff").cast("timestamp_ntz").alias("kickoff"),
+                            F.explode(F.array_distinct(F.array_compact(F.array("home_team_id", "away_team_id")))).alias("team_id"))
+    named = sides.join(teams.select("team_id", name("team_name").alias("name")), "team_id").withColumn("week", week("kickoff"))
+    pages = headlines.select("source", "title", "link", "fetched_at", name("team_name").alias("name"),
+                             F.explode(F.array(week("fetched_at"), week("fetched_at") + 1)).alias("week"))
+    recent = (F.col("fetched_at") < F.col("kickoff")) & (F.col("fetched_at") >= F.col("kickoff") - F.expr("INTERVAL 7 DAYS"))
+    once = named.join(pages, ["name", "week"]).where(recent).select("match_id", "team_id", "source", "title", "link").distinct()
+    scored = once.select("match_id", "team_id", text.news_category("title").alias("category"), text.sentiment_score("title").alias("score"))
+    counts = scored.groupBy("match_id", "team_id").agg(
+        F.count(F.lit(1)).alias("headlines"), *[F.count_if(F.col("category") == c).alias(c.lower()) for c in CATEGORIES], F.avg("score").alias("sentiment"))
+    found = sides.select("match_id", "team_id").join(counts, ["match_id", "team_id"], "left")
+    return found.select("match_id", "team_id", *[F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("headlines", *map(str.lower, CATEGORIES))], "sentiment")
+
+
+def news_before_match(spark: SparkSession, root: str) -> DataFrame:
+    """News of each side in the week before every fixture, played or not: how much, on what and in what tone."""
+    fixtures = latest_states(all_fixtures(spark, root), ("kickoff", "home_team_id", "away_team_id"))
+    return news_before(fixtures, read_table(spark, root, "teams"), text.extract_headlines(_pages(spark, root)))
+
+
 # --- Reference SQL (DuckDB, RE2 regular expressions) -------------------------------------------
 
 _UNESCAPE = ("replace(replace(replace(replace(replace(replace({x}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
@@ -274,3 +315,24 @@ r AS (SELECT *, row_number() OVER (PARTITION BY team_name, source ORDER BY fetch
 SELECT team_name, source, CAST(rnk AS INTEGER) AS rank, title, link, date_text, sentiment, {_label('sentiment')} AS sentiment_label,
   category, category = 'Injury' AS is_injury, fetched_at AS scraped_at
 FROM r WHERE rnk <= 5"""
+
+# News of each side before every fixture: each side is compared with all headlines of its team.
+NEWS_BEFORE_MATCH_SQL = with_fixture_ctes(f""",
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, fetch_id DESC, pos DESC) AS rn FROM fixture_objects) WHERE rn = 1
+),
+sides AS (
+  SELECT match_id, kickoff, home_team_id AS team_id FROM latest WHERE home_team_id IS NOT NULL
+  UNION SELECT match_id, kickoff, away_team_id FROM latest WHERE away_team_id IS NOT NULL
+),
+scored_headlines AS ({_SCORED} SELECT * FROM scored),
+found AS (
+  SELECT DISTINCT s.match_id, s.team_id, h.source, h.title, h.link, h.category, h.sentiment
+  FROM sides s JOIN teams t ON t.team_id = s.team_id
+  JOIN scored_headlines h ON lower(regexp_replace(h.team_name, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(t.team_name, '^\\s+|\\s+$', '', 'g'))
+    AND h.fetched_at < s.kickoff AND h.fetched_at >= s.kickoff - INTERVAL 7 DAY
+)
+SELECT s.match_id, s.team_id, CAST(count(f.match_id) AS INTEGER) AS headlines,
+  {", ".join(f"CAST(count(*) FILTER (WHERE f.category = '{c}') AS INTEGER) AS {c.lower()}" for c in CATEGORIES)}, avg(f.sentiment) AS sentiment
+FROM sides s LEFT JOIN found f ON f.match_id = s.match_id AND f.team_id = s.team_id GROUP BY s.match_id, s.team_id""").replace(
+    "FROM fixture_feed", BOTH_FEEDS, 1)

@@ -150,10 +150,14 @@ def played_from(objects: DataFrame, fields=HISTORY_FIELDS) -> DataFrame:
     return m.filter(F.col("outcome").isNotNull())
 
 
+def latest_states(feed: DataFrame, fields=MATCH_FIELDS) -> DataFrame:
+    """Every fixture as its latest fetch has it, whatever its status."""
+    return _pick(fixture_objects(feed), fields, latest=True)
+
+
 def unplayed_fixtures(feed: DataFrame) -> DataFrame:
     """Fixtures whose latest object of any status is NS (not started)."""
-    latest = _pick(fixture_objects(feed), MATCH_FIELDS, latest=True)
-    return latest.filter(F.col("match_status") == "NS")
+    return latest_states(feed).filter(F.col("match_status") == "NS")
 
 
 def ingest_fixture_feed(feed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ CASES = [
     (news.news_sentiment, news.NEWS_SENTIMENT_SQL),
     (news.ingest_news_pages, news.INGEST_NEWS_PAGES_SQL),
     (news.team_news_feed, news.TEAM_NEWS_FEED_SQL),
+    (news.news_before_match, news.NEWS_BEFORE_MATCH_SQL),
 ]
 
 
@@ -78,3 +79,17 @@ def test_team_news_feed_caps_per_source(spark, root):
     feed = news.team_news_feed(spark, root)
     assert feed.groupBy("team_name", "source").count().agg(F.max("count")).first()[0] <= 5
     assert feed.count() > 0
+
+
+def test_news_before_a_match_ends_at_kick_off_and_spans_a_week(spark):
+    import datetime
+    kickoff = datetime.datetime(2025, 1, 8, 15)
+    ages = {"just before": datetime.timedelta(seconds=1), "a week": datetime.timedelta(days=7), "older": datetime.timedelta(days=7, seconds=1),
+            "at kick-off": datetime.timedelta(0)}
+    # made-up headlines: one for each age, and a copy of the first on another page with a differently written team name
+    rows = [("wire", title, None, kickoff - age, "Ayr ") for title, age in ages.items()] + [("wire", "just before", None, kickoff - datetime.timedelta(days=2), " AYR")]
+    headlines = spark.createDataFrame(rows, "source string, title string, link string, fetched_at timestamp_ntz, team_name string")
+    fixtures = spark.createDataFrame([(1, kickoff, 7, 8), (2, kickoff, 7, 7), (3, None, 7, None)], "match_id long, kickoff timestamp_ntz, home_team_id long, away_team_id long")
+    teams = spark.createDataFrame([(7, "ayr"), (8, "Bray")], "team_id long, team_name string")
+    got = {(r["match_id"], r["team_id"]): (r["headlines"], r["general"], r["sentiment"]) for r in news.news_before(fixtures, teams, headlines).collect()}
+    assert got == {(1, 7): (2, 2, 0.0), (1, 8): (0, 0, None), (2, 7): (2, 2, 0.0), (3, 7): (0, 0, None)}
