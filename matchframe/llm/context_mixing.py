@@ -16,6 +16,8 @@ back those that it asked for.  What the model knows grows with the corpus and is
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -30,13 +32,15 @@ BLOCK_TEXT = 16 << 20      # text whose distinct words are kept together
 REACH = (1, 3)             # bytes that the shorter contexts see
 ORDERS = len(REACH) + 1    # these and the word so far
 LEAN = (1, 2, 2)           # sightings that the next shorter context's opinion is worth
-PAIRS = ORDERS + 1         # kind of the keys of word pairs, after those of words and of the contexts
+PAIRS = ORDERS             # kind of the keys of word pairs, after those of the contexts
+PAIR_BITS = 12             # bits of a pair's key beyond those that number the corpus: one new pair in 4,096 is taken for another
 PRIORS = 2.0 ** np.arange(20)  # sightings that a word's own probability may be worth after another word
 GATES = 8                  # mixer weights: four levels of sightings, with and without both bits seen
 LEVELS = 24                # steps of the correcting map
 CHUNK = 1 << 15            # bytes predicted at a time
 BUCKET_KEYS = 1 << 20      # words or contexts that a task sums at a time, about
 END = np.uint64(1)         # stands for the end of a text
+SPACE, STOP = 32, 255      # bytes that end a word and a text; no byte inside a word is like them
 
 
 # --- the model -------------------------------------------------------------------------------------------
@@ -207,7 +211,7 @@ def _packed(values: np.ndarray) -> bytes:
     """Compressed array, bytes of equal weight together."""
     import zstandard
 
-    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def _packed_keys(keys: np.ndarray) -> bytes:
@@ -229,13 +233,18 @@ def _unpacked(data: bytes, kind) -> np.ndarray:
 def _digested(batches):
     """mapInArrow function: one row per block with its texts as references to its distinct words.
 
-    A word is stored lower-cased with the space that ends it; the end of a text is the word ``\\0``.
+    A word is stored lower-cased with the space that ends it; the end of a text is a word of one byte, STOP.  Frequent
+    words have low numbers, which take less room.
     """
     part = TaskContext.get().partitionId()
     for n, block in enumerate(blocks(batches, max_bytes=BLOCK_TEXT)):
         data, offsets = flat_text(block.column("text"))
         starts, ends, counts = word_spans(data, offsets, SPACED_WORD)
-        hashes, sample, word = np.unique(np.r_[END, span_hashes(data, starts, ends, FOLDED)], return_index=True, return_inverse=True)
+        _, sample, word = np.unique(np.r_[END, span_hashes(data, starts, ends, FOLDED)], return_index=True, return_inverse=True)
+        common = np.argsort(-np.bincount(word), kind="stable")
+        number = np.empty_like(common)
+        number[common] = np.arange(len(common))
+        sample, word = sample[common], number[word]
         end_word, word = word[0], word[1:]
         texts = np.arange(block.num_rows)
         refs = np.full(len(word) + len(texts), end_word, np.uint32)
@@ -245,46 +254,50 @@ def _digested(batches):
         refs[inside] = word
         learn = ~np.asarray(block.column("held_out").to_pylist(), bool)
         learned = np.repeat(learn, counts + 1)
-        times = np.bincount(refs[learned], minlength=len(hashes))
+        times = np.bincount(refs[learned], minlength=len(sample))
         lengths = np.r_[0, ends - starts][sample]
-        flat = np.full(int(lengths.sum()) + len(lengths), 32, np.uint8)
+        flat = np.full(int(lengths.sum()) + len(lengths), SPACE, np.uint8)
         last = np.cumsum(lengths + 1) - 1
         inside = np.ones(len(flat), bool)
         inside[last] = False
         text = data[ragged(np.r_[0, starts][sample], lengths)]
         flat[inside] = np.where((text >= 65) & (text <= 90), text + 32, text)
-        flat[last[end_word]] = 0
+        flat[last[end_word]] = STOP
         yield pa.RecordBatch.from_arrays(
             [*[pa.array([x], pa.int64()) for x in ((part << 32) + n, int(times.sum()), len(flat))],
              pa.array([prior_fit(refs, learned, times)], pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("id")),
              pa.array([(~learn).tolist()], pa.list_(pa.bool_())),
              *[pa.array([x], pa.binary()) for x in (
-                 _packed(counts.astype("<u4") + np.uint32(1)), _packed(refs), _packed_keys(hashes), _packed(times.astype("<u4")),
+                 _packed(counts.astype("<u4") + np.uint32(1)), _packed(refs), _packed(times.astype("<u4")),
                  _packed((lengths + 1).astype("<u4")), _packed(flat))]],
-            ["block", "learned", "spelt", "priors", "ids", "held", "tokens", "refs", "hashes", "times", "lengths", "letters"])
+            ["block", "learned", "spelt", "priors", "ids", "held", "tokens", "refs", "times", "lengths", "letters"])
 
 
-def _keys(row: dict):
-    """Sorted distinct keys of a block with their counts in it: its words, each context's keys, its word pairs."""
+def _keys(row: dict, pair_mask: np.uint64):
+    """Sorted distinct keys of a block with their counts in it: each context's keys, its word pairs."""
     times, lengths = _unpacked(row["times"], "<u4"), _unpacked(row["lengths"], "<u4").astype(np.int64)
-    yield _unpacked_keys(row["hashes"]), times
     words = Spelling(_unpacked(row["letters"], "u1"), lengths)
     weight = words.weights(times)
     for keys, which in zip(words.keys, words.which):
         yield keys, np.bincount(which, weight, len(keys)).astype("<u4")
     learned = np.repeat(~np.array(row["held"], bool), _unpacked(row["tokens"], "<u4"))
-    keys, which = np.unique(pair_keys(_unpacked(row["refs"], "<u4"), _unpacked(row["letters"], "u1"), lengths), return_inverse=True)
+    keys, which = np.unique(pair_keys(_unpacked(row["refs"], "<u4"), _unpacked(row["letters"], "u1"), lengths) & pair_mask, return_inverse=True)
     yield keys, np.bincount(which, learned, len(keys)).astype("<u4")
 
 
-def _dealer(buckets: int):
+def pair_mask(tokens: int) -> np.uint64:
+    """The leading bits of a pair's hash that tell the pairs of so many tokens apart."""
+    return np.uint64(2**64 - 2**max(0, 64 - PAIR_BITS - tokens.bit_length()))
+
+
+def _dealer(buckets: int, mask: np.uint64):
     """mapInArrow function: a block's keys and counts by kind and bucket."""
     edges = np.array([b * 2**64 // buckets for b in range(buckets)], np.uint64)
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                for kind, (keys, times) in enumerate(_keys(row)):
+                for kind, (keys, times) in enumerate(_keys(row, mask)):
                     bounds = np.searchsorted(keys, edges).tolist() + [len(keys)]
                     spans = [(b, x, y) for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if x < y]
                     yield pa.RecordBatch.from_arrays(
@@ -296,25 +309,32 @@ def _dealer(buckets: int):
 
 
 def _totalled(table: pa.Table) -> pa.Table:
-    """applyInArrow function of a bucket: each block's keys with their counts in the whole corpus."""
+    """applyInArrow function of a bucket: each block's keys with their counts in the whole corpus.
+
+    The longest context spans the word, so what ended a word there is the word's own count, which is returned in full.
+    """
+    kind = table.column("kind")[0].as_py()
     sent = [_unpacked_keys(x.as_py()) for x in table.column("keys")]
     times = np.concatenate([_unpacked(x.as_py(), "<u4") for x in table.column("times")])
     keys, which = np.unique(np.concatenate(sent), return_inverse=True)
     total = np.bincount(which, times, len(keys)).astype("<i8")
-    found = bit_counts(keys, total) if 0 < table.column("kind")[0].as_py() < PAIRS else total[None]
+    found = bit_counts(keys, total) if kind < PAIRS else total[None]
+    ended = np.isin(keys & np.uint64(255), (SPACE, STOP)) & (kind == ORDERS - 1)
     ends = np.cumsum([len(x) for x in sent]).tolist()
     first = np.zeros(len(sent), np.int64)
-    first[0] = (total > 0).sum()
+    first[0] = (total[ended] > 0).sum()
+    spans = [which[a:b] for a, b in zip([0, *ends], ends)]
     return pa.table([*(table.column(c) for c in ("kind", "bucket", "block")),
-                     pa.array([_packed(found[:, which[a:b]].reshape(-1)) for a, b in zip([0, *ends], ends)], pa.binary()), pa.array(first)],
-                    ["kind", "bucket", "block", "totals", "distinct"])
+                     pa.array([_packed(found[:, x].reshape(-1)) for x in spans], pa.binary()),
+                     pa.array([_packed(total[x[ended[x]]]) for x in spans], pa.binary()), pa.array(first)],
+                    ["kind", "bucket", "block", "totals", "words", "distinct"])
 
 
-def _received(table: pa.Table, kind: int) -> np.ndarray:
-    """Counts in the whole corpus of a block's keys of one kind, in the order of the keys."""
+def _received(table: pa.Table, kind: int, column: str = "totals") -> np.ndarray:
+    """Counts in the whole corpus of a block's keys of one kind, in the order of the keys; column ``words``: of its words alone."""
     rows = sorted((b, n) for n, (k, b) in enumerate(zip(table.column("kind").to_pylist(), table.column("bucket").to_pylist())) if k == kind)
-    value, height = ("<f4", 9) if 0 < kind < PAIRS else ("<i8", 1)
-    return np.concatenate([_unpacked(table.column("totals")[n].as_py(), value).reshape(height, -1) for _, n in rows], axis=1)
+    value, height = ("<f4", 9) if kind < PAIRS and column == "totals" else ("<i8", 1)
+    return np.concatenate([_unpacked(table.column(column)[n].as_py(), value).reshape(height, -1) for _, n in rows], axis=1)
 
 
 def _tuned(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -324,15 +344,33 @@ def _tuned(left: pa.Table, right: pa.Table) -> pa.Table:
     lengths, seen = lengths.astype(np.int64), float(times.sum())
     if seen:
         words = Spelling(letters, lengths)
-        own.learn(words, words.weights(times), [_received(right, 1 + n) for n in range(ORDERS)])
+        own.learn(words, words.weights(times), [_received(right, n) for n in range(ORDERS)])
     values = np.r_[own.weights.reshape(-1).astype(np.float64) * seen, own.map.reshape(-1), seen]
     return pa.table([pa.array(np.arange(len(values)), pa.int32()), pa.array(values)], ["i", "value"])
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession):
+    """Frames made inside drop their shuffle files when their job ends, not when the driver next collects garbage.
+
+    Only for frames that one job reads: a second one would have to shuffle again.
+    """
+    option = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(option, None)
+    spark.conf.set(option, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(option)
+        else:
+            spark.conf.set(option, before)
+
+
 def train_mixer(store: DataFrame, totals: DataFrame) -> Mixer:
     """Fit the mixer to all words of the store that are not held out: the mean of the blocks' mixers."""
     sums = (store.select("block", "times", "lengths", "letters").groupBy("block")
-            .cogroup(totals.where(F.col("kind").between(1, ORDERS)).groupBy("block"))
+            .cogroup(totals.where(F.col("kind") < PAIRS).select("kind", "bucket", "block", "totals").groupBy("block"))
             .applyInArrow(_tuned, "i int, value double").groupBy("i").agg(F.sum("value").alias("value")).toPandas())
     model = Mixer()
     values = sums.sort_values("i")["value"].to_numpy()
@@ -353,25 +391,27 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
     id_type = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    blobs = ["tokens", "refs", "hashes", "times", "lengths", "letters"]
+    blobs = ["tokens", "refs", "times", "lengths", "letters"]
     store = shared(texts.mapInArrow(_digested, f"block bigint, learned bigint, spelt bigint, priors array<double>, ids array<{id_type}>, held array<boolean>, "
                                     + ", ".join(f"{c} binary" for c in blobs)))
     learned, spelt, *fits = (x or 0 for x in store.agg(F.sum("learned"), F.sum("spelt"), *[F.sum(F.col("priors")[i]) for i in range(len(PRIORS))]).first())
-    prior = PRIORS[int(np.argmax(fits))]
-    totals = shared(store.drop("ids", "learned", "spelt", "priors").mapInArrow(
-        _dealer(1 + spelt // BUCKET_KEYS), "kind int, bucket int, block bigint, keys binary, times binary")
-        .groupBy("kind", "bucket").applyInArrow(_totalled, "kind int, bucket int, block bigint, totals binary, distinct bigint"))
-    distinct = totals.where("kind = 0").agg(F.sum("distinct")).first()[0] or 0
-    model = train_mixer(store, totals)
+    prior, mask = PRIORS[int(np.argmax(fits))], pair_mask(int(learned))
+    with brief_shuffles(docs.sparkSession):
+        totals = shared(store.drop("ids", "learned", "spelt", "priors").mapInArrow(
+            _dealer(1 + spelt // BUCKET_KEYS, mask), "kind int, bucket int, block bigint, keys binary, times binary")
+            .groupBy("kind", "bucket").applyInArrow(_totalled, "kind int, bucket int, block bigint, totals binary, words binary, distinct bigint"))
+        model = train_mixer(store, totals)
+    distinct = totals.agg(F.sum("distinct")).first()[0] or 0
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         row = {c: left.column(c)[0] for c in left.column_names}
         tokens, refs, lengths, letters = (_unpacked(row[c].as_py(), k) for c, k in
                                           (("tokens", "<u4"), ("refs", "<u4"), ("lengths", "<u4"), ("letters", "u1")))
-        seen = _received(right, 0)[0]
         lengths, ends = lengths.astype(np.int64), np.cumsum(tokens.astype(np.int64))
-        spelt_out = model.log10(Spelling(letters, lengths), [_received(right, 1 + n) for n in range(ORDERS)])
-        pairs = _received(right, PAIRS)[0][np.unique(pair_keys(refs, letters, lengths), return_inverse=True)[1]]
+        words = Spelling(letters, lengths)
+        seen = _received(right, ORDERS - 1, "words")[0][np.unique(words.node[np.cumsum(lengths) - 1], return_inverse=True)[1]]
+        spelt_out = model.log10(words, [_received(right, n) for n in range(ORDERS)])
+        pairs = _received(right, PAIRS)[0][np.unique(pair_keys(refs, letters, lengths) & mask, return_inverse=True)[1]]
         own = spelt_out[refs] + np.log10(prior)
         together = np.where(pairs > 0, np.log10(np.maximum(pairs, 1) + 10**own), own) - np.log10(seen[np.roll(refs, 1)] + prior)
         values = np.stack([np.log10((seen + 1) / (learned + distinct + 1)), seen > 0, lengths], axis=1)
@@ -381,7 +421,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id") -> DataFrame:
                          pa.array(sums[:, 0]), pa.array(score), pa.array(-score / np.log10(2) / sums[:, 2])],
                         ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
-    result = store.drop("hashes", "times", "learned", "spelt", "priors").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
+    result = store.drop("times", "learned", "spelt", "priors").groupBy("block").cogroup(totals.drop("distinct").groupBy("block")).applyInArrow(
         scored, f"id {id_type}, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double")
     return result.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(int(learned)).cast("long").alias("train_tokens"), "base_score", "score", "bits_per_byte")
