@@ -1,11 +1,11 @@
 """Text quality rules whose cutoffs adapt to each language and source.
 
-Every text gets a few ratios (symbols, repeated lines, repeated word
-windows, words repeated in a row, word length).  Fixed
+Every text gets a few ratios (symbols, repeated lines, words repeated in a
+row, word length).  Fixed
 cutoffs fit one kind of source and fail another, so the cutoffs are read from the data: each
 (language, source) group keeps a mergeable quantile sketch of every ratio, a cutoff lies a multiple of
-the spread between the middle and the upper quartile above that quartile, and the texts are joined
-with their group's cutoffs.  Sketches merge before the shuffle, so a source with a third of all rows
+the spread between the middle and the upper quartile above that quartile (and a little at least, as texts of an even
+group hardly differ), and the texts are joined with their group's cutoffs.  Sketches merge before the shuffle, so a source with a third of all rows
 costs no task more than its own texts.  All of it is DataFrame expressions; nothing leaves the JVM.
 """
 
@@ -23,9 +23,8 @@ WINDOW_WORDS = 8       # words in a window whose repetition counts
 LEAST_WORDS = 20       # shorter texts fail
 REPEATED_PERCENT = 30  # texts with a larger share of repeated words fail
 
-# ratio -> least cutoff: a group of uniformly clean texts must not lose its upper tail
-LEAST_CUTOFF = {"symbol_ratio": 0.05, "dup_line_ratio": 0.3, "repeat_ratio": 0.3, "stutter_ratio": 0.2,
-                "chars_per_word": 15.0}
+# ratio -> least distance of its cutoff above the upper quartile: a group of uniformly clean texts must not lose its upper tail
+LEAST_DISTANCE = {"symbol_ratio": 0.05, "dup_line_ratio": 0.3, "stutter_ratio": 0.1, "chars_per_word": 4.0}
 SPREADS = 3.0          # distance of a cutoff above the upper quartile, in quartile spreads
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -67,7 +66,6 @@ def text_metrics(docs: DataFrame, keep: list[str]) -> DataFrame:
         *keep, *COUNTS,
         F.when(some, F.col("n_symbols") / F.col("word_chars")).alias("symbol_ratio"),
         F.when(some, F.col("n_dup_lines") / F.col("n_lines")).alias("dup_line_ratio"),
-        F.when(some, F.col("n_repeat_words") / F.col("n_words")).alias("repeat_ratio"),
         F.when(some, F.col("n_stutters") / F.col("n_words")).alias("stutter_ratio"),
         F.when(some, F.col("word_chars") / F.col("n_words")).alias("chars_per_word"))
 
@@ -75,14 +73,13 @@ def text_metrics(docs: DataFrame, keep: list[str]) -> DataFrame:
 def group_cutoffs(metrics: DataFrame) -> DataFrame:
     """One row per (lang, source) with the cutoff of every ratio, from merged KLL quantile sketches."""
     sketches = metrics.groupBy("lang", "source").agg(
-        *[F.expr(f"kll_sketch_agg_double({r})").alias(r) for r in LEAST_CUTOFF])
+        *[F.expr(f"kll_sketch_agg_double({r})").alias(r) for r in LEAST_DISTANCE])
 
     def cutoff(ratio: str):
         middle, upper = (F.expr(f"kll_sketch_get_quantile_double({ratio}, {q}D)") for q in (0.5, 0.75))
-        fence = upper + F.lit(SPREADS) * (upper - middle)
-        return F.greatest(F.lit(LEAST_CUTOFF[ratio]), fence).alias(f"max_{ratio}")
+        return (upper + F.greatest(F.lit(SPREADS) * (upper - middle), F.lit(LEAST_DISTANCE[ratio]))).alias(f"max_{ratio}")
 
-    return sketches.select("lang", "source", *[cutoff(r) for r in LEAST_CUTOFF])
+    return sketches.select("lang", "source", *[cutoff(r) for r in LEAST_DISTANCE])
 
 
 def judged(metrics: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -98,7 +95,7 @@ def judged(metrics: DataFrame, cutoffs: DataFrame) -> DataFrame:
     failed = ((F.col("n_words") < LEAST_WORDS)
               | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words")))
     within = F.lit(True)
-    for ratio in LEAST_CUTOFF:
+    for ratio in LEAST_DISTANCE:
         within = within & F.coalesce(F.col(ratio) <= F.col(f"max_{ratio}"), F.lit(True))
     return joined.select("m.*", failed.alias("base_failed"), (~failed & within).alias("kept"))
 

@@ -204,3 +204,16 @@ def test_likelihood_depends_on_the_order_of_words(spark):
     got = {r["doc_id"]: r for r in context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 100).collect()}
     assert got[100]["base_score"] == pytest.approx(got[101]["base_score"])
     assert got[100]["score"] > got[101]["score"] + 3
+
+
+def test_quality_cutoffs_follow_each_source(spark):
+    def text(letters, n):  # made-up words of some length, none next to itself
+        return " ".join(chr(97 + k % 26) * letters for k in range(n, n + 24))
+
+    rows = [(n, text(14 + n % 2, n), "en", "compounds") for n in range(60)]
+    rows += [(100 + n, text(5 + n % 2, n), "en", "plain") for n in range(60)] + [(200, text(14, 0), "en", "plain")]
+    report = quality_rules.quality_report(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    # no fixed cutoff would keep the long words of one source and refuse them in the other
+    assert [r["doc_id"] for r in report if not r["kept"]] == [200]
+    empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    assert quality_rules.quality_report(empty).count() == quality_rules.keep_good_texts(empty).count() == 0
