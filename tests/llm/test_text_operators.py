@@ -166,6 +166,19 @@ def test_toxicity_is_learned(spark):
     assert np.mean([(r["score"] >= 0.3) == (r["doc_id"] % 4 == 0) for r in scored]) > 0.95
 
 
+def test_toxicity_counts_every_labelled_text(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SHARD_TEXTS", 4000)
+    seen = []
+    start = toxicity.Classifier.start_from_odds
+    monkeypatch.setattr(toxicity.Classifier, "start_from_odds", lambda self, words, total: (seen.append(total.sum()), start(self, words, total))[1])
+    frame = spark.range(14_000).selectExpr("id as doc_id", "concat('w', id % 97, ' w', id % 89, ' w', id % 83, if(id % 10 = 0, ' vilephrase', ' w1')) as text", "'en' as lang", "int(id % 10 = 0) as toxic")
+    model, thresholds = toxicity.train(frame, frame.select("doc_id", "toxic"))
+    fitted = frame.where(F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(5)) != 0).count()
+    assert seen == [fitted] and fitted > 11_000
+    scored = toxicity.score_texts(frame, model, thresholds)
+    assert scored.where((F.col("score") >= 0.3) != (F.col("doc_id") % 10 == 0)).count() < 140
+
+
 def test_likelihood_counts_words_of_the_whole_corpus(docs):
     held = F.col("doc_id") % 3 == 0
     rows = [(r["doc_id"], [*words(r["text"]), None]) for r in docs.collect()]
