@@ -82,6 +82,18 @@ def test_compared_models_are_saved_logged_and_ranked(spark, landed, scratch_dir,
     assert runs.as_of("2024-02-01").count() == 0
 
 
+def test_grid_search_grows_one_forest_per_fold_and_leaf_size(spark, landed, scratch_dir, monkeypatch):
+    monkeypatch.setattr(models, "runs_for", lambda spark, root: ModelRuns(spark, scratch_dir))
+    monkeypatch.setattr(models, "GRID", {"trees": (4, 8), "depth": (2, 5), "leaf": (1, 3)})
+    grown, fit = [], models.Forest.fit
+    monkeypatch.setattr(models.Forest, "fit", lambda self, train: (grown.append((self.trees, self.depth, self.leaf)), fit(self, train))[1])
+    rows = models.grid_search(spark, "x", folds=2).collect()
+    assert grown[:-1] == [(8, 5, 1)] * 2 + [(8, 5, 3)] * 2
+    chosen = [r for r in rows if r["chosen"]]
+    assert len(rows) == len({r[:3] for r in rows}) == 8 and len(chosen) == 1 and grown[-1] == chosen[0][:3]
+    assert chosen[0]["mean_accuracy"] == max(r["mean_accuracy"] for r in rows) > 0.6
+
+
 def test_outcome_metrics_equal_plain_counts(spark):
     pairs = [("H", "H")] * 5 + [("H", "D")] * 2 + [("D", "H")] * 3 + [("A", "A")] * 4 + [("A", "H")]
     got = models.outcome_metrics(spark.createDataFrame(pairs, "actual string, predicted string"))
