@@ -201,7 +201,8 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Classifier, dict]:
     """
     usable = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     kind = dict(docs.dtypes)["doc_id"]
-    rows = shared(docs.where("text is not null").select("doc_id", "text", "lang").mapInArrow(_buckets_of, f"doc_id {kind}, lang string, words binary").join(usable, "doc_id"))
+    rows = shared(docs.where("text is not null").select("doc_id", "text", "lang").mapInArrow(_buckets_of, f"doc_id {kind}, lang string, words binary")
+                  .join(usable.hint("merge"), "doc_id"))  # as many labels as texts: too many to send to every task
     order = F.xxhash64(F.lit(5), "doc_id")
     fitted, held = rows.where(F.pmod(order, F.lit(5)) != 0), rows.where(F.pmod(order, F.lit(5)) == 0)
     model = Classifier()
@@ -228,7 +229,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Classifier, dict]:
             total = total + n * np.frombuffer(part.as_py(), np.float32).astype(np.float64)
         return pa.table({"slice": table.column("slice")[:1], "weights": [(total / texts.sum()).astype(np.float32).tobytes()]})
 
-    copies = (fitted.select(F.pmod(F.shiftright(order, 8), F.lit(shards)).alias("shard"), order.alias("order"), "words", "toxic").repartition(shards, "shard")
+    copies = (fitted.select(F.pmod(F.shiftright(order, 8), F.lit(shards)).alias("shard"), order.alias("order"), "words", "toxic").repartition(8 * shards, "shard")
               .groupBy("shard").applyInArrow(fit, "slice int, texts long, weights binary"))
     slices = copies.groupBy("slice").applyInArrow(average, "slice int, weights binary").collect()
     model.set_weights(np.concatenate([np.frombuffer(r["weights"], np.float32) for r in sorted(slices, key=lambda r: r["slice"])]))
