@@ -56,3 +56,32 @@ def test_saved_forests_predict_alike(rows, scratch_dir):
     model = Forest("label", 5, 6, 2).fit(rows)
     model.save(f"{scratch_dir}/forest")
     assert predictions(ForestModel.load(f"{scratch_dir}/forest"), rows) == predictions(model, rows)
+
+
+def test_shallow_forests_over_many_rows_bring_no_rows_together(rows, monkeypatch):
+    train, test = rows.where("match_id % 4 > 0"), rows.where("match_id % 4 = 0")
+    monkeypatch.setattr(forest, "MANY_ROWS", 1000, raising=False)
+    monkeypatch.setattr(forest, "GROUP_ROWS", 300)
+    moved, subtrees = [], Forest._subtrees
+    monkeypatch.setattr(Forest, "_subtrees", lambda *args: moved.append(subtrees(*args)) or moved[-1])
+    for classify in (True, False):
+        model = Forest("label", 30, 6, 3, classify=classify).fit(train)
+        assert model.transform(test).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0] < 0.25
+        assert predictions(Forest("label", 30, 6, 3, classify=classify).fit(train.repartition(5)), test) == predictions(model, test)
+        assert all((t["value"].sum(axis=1) > 0.999).all() for t in model.trees if classify)  # every node has its shares
+    assert moved == [[]] * 4
+
+
+def test_sums_of_whole_and_broken_labels_are_exact():
+    """Checked against plain sums; the rows are random numbers made up for the test."""
+    rng = np.random.default_rng(3)
+    x, node, weight = rng.integers(0, forest.BINS, (4, 500)).astype(np.uint8), rng.integers(0, 3, 500), rng.integers(1, 5, 500).astype(float)
+    columns = np.array([[0, 2], [1, 3], [3, 0]])
+    for y, classes in ((rng.integers(0, 3, 500), 3), (rng.integers(0, 9, 500).astype(float), 0), (rng.integers(-9, 9, 500) / 4, 0)):
+        found = forest.histograms(x, node, columns, y, weight, classes)
+        for n in range(3):
+            for j, f in enumerate(columns[n]):
+                for b in range(forest.BINS):
+                    at = (node == n) & (x[f] == b)
+                    wanted = [weight[at].sum(), *([weight[at & (y == k)].sum() for k in range(3)] if classes else [(weight * y)[at].sum()])]
+                    assert found[n, j, :, b].tolist() == wanted
