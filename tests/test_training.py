@@ -150,3 +150,10 @@ def test_title_chances_equal_full_enumeration(spark):
     assert all(abs(rows[t]["title_chance"] - want[t]) < 0.02 for t in points) and abs(sum(r["title_chance"] for r in rows.values()) - 1) < 1e-6
     assert rows[4]["title_chance"] == rows[5]["title_chance"] == 0
     assert abs(rows[1]["expected_points"] - (9 + 3 * 0.5 + 0.3)) < 1e-9
+
+
+def test_training_rows_are_dealt_to_several_tasks_by_their_number_alone(spark):
+    for size, parts in ((2_000, 1), (60_000, 3)):
+        rows = ml.laid_out(spark.range(size).withColumnRenamed("id", "match_id"))
+        assert (rows.rdd.getNumPartitions(), rows.count()) == (parts, size)
+        rows.unpersist()
