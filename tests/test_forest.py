@@ -85,3 +85,16 @@ def test_sums_of_whole_and_broken_labels_are_exact():
                     at = (node == n) & (x[f] == b)
                     wanted = [weight[at].sum(), *([weight[at & (y == k)].sum() for k in range(3)] if classes else [(weight * y)[at].sum()])]
                     assert found[n, j, :, b].tolist() == wanted
+
+
+@pytest.mark.parametrize("classes", [0, 2, 3])
+def test_nodes_of_few_rows_are_split_as_by_histograms(monkeypatch, classes):
+    """The rows are random numbers made up for the test."""
+    rng = np.random.default_rng(4)
+    x, y, weight = rng.integers(0, forest.BINS, (6, 900)).astype(np.uint8), rng.integers(0, classes or 9, 900).astype(float), rng.integers(1, 6, 900)
+    for leaf, wanted in ((1, 3), (4, 6)):
+        sorted_rows = forest.grow(x, y, weight, classes, 12, leaf, wanted, (1, 2))
+        monkeypatch.setattr(forest, "FEW", 0)
+        by_bins = forest.grow(x, y, weight, classes, 12, leaf, wanted, (1, 2))
+        monkeypatch.undo()
+        assert len(by_bins["child"]) > 50 and all((sorted_rows[name] == by_bins[name]).all() for name in by_bins)
