@@ -98,3 +98,11 @@ def test_nodes_of_few_rows_are_split_as_by_histograms(monkeypatch, classes):
         by_bins = forest.grow(x, y, weight, classes, 12, leaf, wanted, (1, 2))
         monkeypatch.undo()
         assert len(by_bins["child"]) > 50 and all((sorted_rows[name] == by_bins[name]).all() for name in by_bins)
+
+
+def test_few_rows_reach_each_task_once_and_grow_the_same_trees(rows, monkeypatch):
+    settings = Forest("label", 30, 8, 3, classify=True)
+    together = settings.fit(rows)
+    monkeypatch.setattr(Forest, "_whole_trees", Forest._subtrees)
+    for a, b in zip(together.trees, settings.fit(rows).trees):
+        assert all((a[name] == b[name]).all() for name in a)
